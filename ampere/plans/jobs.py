@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampere import MEASURES, SERIES_KEYS, TARGET
-from ampere.operators import clean
+from ampere import SET_KEYS
+from ampere.operators import calendar, clean, evaluate, history
 from ampere.session import run_dir
 from ampere.sources import meter
 from ampere.sources.tables import read_table
@@ -103,3 +104,198 @@ def limited_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         TARGET, F.when(F.col("is_filled") == 1, F.lit(None).cast("double")).otherwise(F.col(TARGET))
     )
     return clean.limited_fill(hourly.select(*SERIES_KEYS, "datetime", TARGET))
+
+
+# ---------------------------------------------------------------- hourly features
+
+def _features(spark, data_dir, fn, cols, **kw) -> DataFrame:
+    out = fn(hourly_series(spark, data_dir), **kw)
+    return out.select(*SERIES_KEYS, "datetime", *cols)
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, calendar.calendar_features, list(calendar.calendar_columns()))
+
+
+def cyclical_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, calendar.cyclical_encoding, list(calendar.cyclical_columns()))
+
+
+def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = calendar.holiday_flags(hourly_series(spark, data_dir), read_table(spark, data_dir, "holiday_dates"))
+    return out.select(*SERIES_KEYS, "datetime", "is_holiday", "is_day_before_holiday", "is_day_after_holiday")
+
+
+def load_period_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, calendar.load_period_flags, list(calendar.LOAD_PERIODS))
+
+
+def period_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = [w[1] for w in calendar.DAY_WINDOWS] + [f"{w[0]}_position" for w in calendar.DAY_WINDOWS] + [
+        "hour_of_day_position", "morning_ramp_hour", "evening_ramp_hour"]
+    return _features(spark, data_dir, calendar.period_position, cols)
+
+
+def per_meter_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, history.per_meter_load, list(history.per_meter_columns()))
+
+
+def export_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, history.export_state, ["is_net_export", "is_net_import", "export_level", "abs_net_load"])
+
+
+DELAYED_LAG_COLUMNS = (
+    [f"lossadjustedload_lag_{n}h" for n in (336, 360, 504, 672)]
+    + [f"is_net_export_lag_{n}h" for n in (336, 360, 504, 672)]
+    + [f"is_net_import_lag_{n}h" for n in (336, 360, 504, 672)]
+    + [f"load_per_meter_lag_{n}h" for n in (336, 504)]
+    + [f"gen_per_meter_lag_{n}h" for n in (336, 504)]
+)
+
+
+def delayed_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, history.delayed_lags, DELAYED_LAG_COLUMNS)
+
+
+def same_weekday_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, history.same_weekday_lags, [f"load_same_dow_hour_{w}w" for w in (2, 3, 4, 5)])
+
+
+def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, history.weekly_growth, ["load_growth_w2w", "load_growth_prev_w2w"])
+
+
+def delayed_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, history.delayed_moving_average, ["load_ma_7d", "load_ma_7d_lag_3w"])
+
+
+def measure_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = [f"{c}_lag_{d}d" for c in history.MEASURE_LAG_COLUMNS for d in (14, 21, 28, 35)]
+    return _features(spark, data_dir, history.measure_lags, cols)
+
+
+def daily_gen_load_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, history.daily_gen_load_ratio, ["daily_gen_load_ratio"])
+
+
+def daily_duck_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, history.daily_duck_ratio, ["duck_curve_ratio"])
+
+
+def solar_generation_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(
+        spark, data_dir, history.solar_generation_ratios,
+        ["gen_load_ratio", "is_high_gen_period", "cons_to_gen_ratio", "generation_ratio"],
+    )
+
+
+def meter_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = ["gen_meter_ratio"]
+    for c in ("metercount", "loadmetercount", "genmetercount"):
+        cols += [f"dow_{c}", f"{c}_ma7d", f"{c}_ratio_to_ma"]
+    return _features(spark, data_dir, history.meter_count_features, cols)
+
+
+def export_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(
+        spark, data_dir, history.export_probability,
+        ["historical_export_probability_by_hour", "historical_export_probability_by_hour_dow"],
+    )
+
+
+def transition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(
+        spark, data_dir, history.transition_frequency,
+        ["historical_transition_frequency_by_hour", "high_transition_probability_hour"],
+    )
+
+
+# ---------------------------------------------------------------- forecast evaluation
+
+def scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest scores as scored sets: one row per set and hour with actual y and prediction p."""
+    return evaluate.scored_sets(read_table(spark, data_dir, "backtest_scores"))
+
+
+def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.error_metrics(scored(spark, data_dir))
+
+
+def scaled_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.scaled_error(scored(spark, data_dir))
+
+
+def transition_weighted_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.transition_weighted_error(scored(spark, data_dir))
+
+
+def metrics_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.metrics_by_period(scored(spark, data_dir))
+
+
+def metrics_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.metrics_by_day_type(scored(spark, data_dir))
+
+
+def metrics_by_load_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.metrics_by_load_level(scored(spark, data_dir))
+
+
+def time_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.time_weighted_metrics(scored(spark, data_dir))
+
+
+def commercial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.commercial_metrics(scored(spark, data_dir))
+
+
+def ramp_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.ramp_errors(scored(spark, data_dir))
+
+
+def solar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.solar_metrics(scored(spark, data_dir))
+
+
+def duck_curve_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.duck_curve_hourly_metrics(scored(spark, data_dir))
+
+
+def evening_peak_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.evening_peak_accuracy(scored(spark, data_dir))
+
+
+def midday_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.midday_stability(scored(spark, data_dir))
+
+
+def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.weighted_score(evaluate.metrics_by_period(scored(spark, data_dir)))
+
+
+def hourly_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.hourly_error_profile(scored(spark, data_dir))
+
+
+def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.error_histogram(scored(spark, data_dir))
+
+
+def error_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.error_heatmap(scored(spark, data_dir))
+
+
+def recent_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.recent_residuals(scored(spark, data_dir))
+
+
+def ensemble_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.ensemble_blend(scored(spark, data_dir))
+
+
+def performance_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = evaluate.error_metrics(scored(spark, data_dir))
+    tier = evaluate.performance_tier(F.col("mape"), F.col("load_segment") == "SOLAR")
+    return m.select(*SET_KEYS, F.col("mape").alias("metric"), tier.alias("tier")).withColumn(
+        "recommendation", evaluate.recommendation(F.col("tier"))
+    )

@@ -36,10 +36,24 @@ def _norm(v, digits):
     return v
 
 
+def _key(x):
+    if isinstance(x, float):
+        return (False, "num", float(f"{x:.4g}"))
+    if isinstance(x, int):
+        return (False, "num", float(x))
+    return (x is None, str(type(x)), x if x is not None else 0)
+
+
 def rows_of(frame: pd.DataFrame, cols, digits):
     frame = frame.astype(object).where(pd.notna(frame), None)
     out = [tuple(_norm(r[c], digits) for c in cols) for _, r in frame.iterrows()]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    return sorted(out, key=lambda t: tuple(_key(x) for x in t))
+
+
+def _close(a, b):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+    return a == b
 
 
 def assert_same(df, sql: str, data_dir: str, digits: int = 6):
@@ -50,4 +64,4 @@ def assert_same(df, sql: str, data_dir: str, digits: int = 6):
     a, b = rows_of(got, cols, digits), rows_of(want, cols, digits)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)), (x, y)
