@@ -56,26 +56,35 @@ def final_cutoff(per_hour: DataFrame, as_of, delay_days: int = DELAY_DAYS, keys=
     )
 
 
+def with_final_cutoff(per_hour: DataFrame, as_of, delay_days: int = DELAY_DAYS, keys=SERIES_KEYS) -> DataFrame:
+    """Attach each series' cutoff to its series-hour rows.
+
+    ``per_hour`` holds at most two rows (Initial, Final) per series and hour,
+    so a series partition is bounded by its time span. Computing the cutoff as
+    a window also leaves the rows hash-partitioned by series, which the hourly
+    sum and the gap fill that follow reuse without another shuffle.
+    """
+    limit = F.date_sub(_date(as_of), delay_days)
+    final_date = F.when((F.col("submission") == "Final") & (F.col("tradedate") <= limit), F.col("tradedate"))
+    return per_hour.withColumn("cutoff_date", F.max(final_date).over(Window.partitionBy(*keys)))
+
+
 def stitch_submissions(
-    per_hour: DataFrame, cutoff: DataFrame, as_of, delay_days: int = DELAY_DAYS,
-    history_days: int = HISTORY_DAYS, keys=SERIES_KEYS,
+    per_hour: DataFrame, as_of, delay_days: int = DELAY_DAYS, history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Final rows up to the cutoff, Initial rows after it up to ``as_of - D``; Initial only without a Final.
 
     This is a UNION ALL split at one date: a day missing from Final is not
-    filled from Initial. The cutoff table has one row per series and is
-    broadcast by adaptive execution when it is small.
+    filled from Initial. ``per_hour`` must carry ``cutoff_date``.
     """
     upper = F.date_sub(_date(as_of), delay_days)
     lower = F.date_sub(upper, history_days)
-    j = per_hour.join(cutoff, list(keys), "left")
     keep_final = (F.col("submission") == "Final") & (F.col("tradedate") <= F.col("cutoff_date"))
     keep_initial = (F.col("submission") == "Initial") & (
         F.col("cutoff_date").isNull() | (F.col("tradedate") > F.col("cutoff_date"))
     )
-    return j.where((keep_final | keep_initial) & (F.col("tradedate") <= upper) & (F.col("tradedate") >= lower)).drop(
-        "cutoff_date"
-    )
+    keep = (keep_final | keep_initial) & (F.col("tradedate") <= upper) & (F.col("tradedate") >= lower)
+    return per_hour.where(keep).drop("cutoff_date")
 
 
 def hourly_rollup(rows: DataFrame, keys=SERIES_KEYS) -> DataFrame:
@@ -113,15 +122,21 @@ def gap_fill_interpolate(hourly: DataFrame, keys=SERIES_KEYS, measures=MEASURES)
 
 
 def build_hourly_series(typed: DataFrame, as_of=DEFAULT_AS_OF, delay_days: int = DELAY_DAYS) -> tuple[DataFrame, DataFrame]:
-    """Typed valid submissions to (dense hourly series, per-series cutoff)."""
+    """Typed valid submissions to (dense hourly series, per-series cutoff).
+
+    Re-delivered copies need not be removed first: they share a natural key
+    and collapse in ``latest_per_natural_key``. Raw rows are shuffled once;
+    the series-hour rows are shuffled once more, by series.
+    """
     latest = latest_per_natural_key(typed.where(F.col("rategroup").isNotNull()))
-    # Pre-aggregate rate groups to series-hours before anything else is joined.
+    # Pre-aggregate rate groups to series-hours; this reuses the shuffle above.
     per_hour = latest.groupBy(*SERIES_KEYS, "tradedate", "hour", "submission").agg(
         *[F.sum(m).alias(m) for m in MEASURES],
         F.first("datetime").alias("datetime"),
     )
-    cutoff = final_cutoff(per_hour, as_of, delay_days)
-    stitched = stitch_submissions(per_hour, cutoff, as_of, delay_days)
+    with_cutoff = with_final_cutoff(per_hour, as_of, delay_days)
+    cutoff = with_cutoff.groupBy(*SERIES_KEYS).agg(F.max("cutoff_date").alias("cutoff_date"))
+    stitched = stitch_submissions(with_cutoff, as_of, delay_days)
     hourly = hourly_rollup(stitched)
     return gap_fill_interpolate(hourly), cutoff
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampere import MEASURES, SERIES_KEYS, TARGET
-from ampere import SET_KEYS
-from ampere.operators import calendar, clean, evaluate, history
+from ampere import FORECAST_KEYS, SET_KEYS
+from ampere.operators import calendar, clean, evaluate, history, quality, report
 from ampere.session import run_dir
+from ampere.sources import forecasts as forecast_store
 from ampere.sources import meter
 from ampere.sources.tables import read_table
 
@@ -29,7 +30,7 @@ def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_series(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """The dense, gap-filled hourly series of every (area, profile, segment)."""
-    hourly, _ = clean.build_hourly_series(typed_readings(spark, data_dir), as_of)
+    hourly, _ = clean.build_hourly_series(meter.valid_rows(read_table(spark, data_dir, "meter_readings")), as_of)
     return hourly
 
 
@@ -45,7 +46,7 @@ def meter_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def hourly_series_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=AS_OF) -> DataFrame:
     """Stitch Final and Initial rows per series and write the dense hourly series and the cutoffs."""
     target = run_dir(spark, "hourly_series_build", out_dir)
-    hourly, cutoff = clean.build_hourly_series(typed_readings(spark, data_dir), as_of)
+    hourly, cutoff = clean.build_hourly_series(meter.valid_rows(read_table(spark, data_dir, "meter_readings")), as_of)
     cutoff.write.mode("overwrite").parquet(f"{target}/cutoff")
     hourly.select(*HOURLY_COLUMNS).write.mode("overwrite").partitionBy("loadprofile", "segment").parquet(
         f"{target}/hourly"
@@ -299,3 +300,124 @@ def performance_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select(*SET_KEYS, F.col("mape").alias("metric"), tier.alias("tier")).withColumn(
         "recommendation", evaluate.recommendation(F.col("tier"))
     )
+
+
+# ---------------------------------------------------------------- published forecasts and reports
+
+def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean forecast rows (one per hour, run and series) derived from the raw forecast table."""
+    return forecast_store.clean_forecasts(read_table(spark, data_dir, "load_forecasts"))
+
+
+def forecast_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean forecast table partitioned by profile, segment and day, run_id last."""
+    target = run_dir(spark, "forecast_publish", out_dir)
+    return forecast_store.write_forecasts(spark, forecasts(spark, data_dir), f"{target}/forecasts")
+
+
+def forecast_actual_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.forecast_actual_join(forecasts(spark, data_dir), hourly_series(spark, data_dir))
+
+
+def hourly_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.hourly_forecast_metrics(forecast_actual_join(spark, data_dir))
+
+
+def time_period_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    paired = forecast_actual_join(spark, data_dir)
+    label = report.time_period_label(F.hour("forecast_datetime"), F.col("load_segment") == "SOLAR")
+    return paired.select(*FORECAST_KEYS, "forecast_datetime", label.alias("time_period"))
+
+
+def daily_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.daily_forecast_summary(hourly_forecast_metrics(spark, data_dir))
+
+
+def time_period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.time_period_performance(hourly_forecast_metrics(spark, data_dir))
+
+
+def monthly_performance_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.monthly_performance_trends(hourly_forecast_metrics(spark, data_dir))
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.segment_summary(hourly_forecast_metrics(spark, data_dir))
+
+
+def transition_region_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.transition_region_errors(hourly_forecast_metrics(spark, data_dir))
+
+
+def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.portfolio_kpis(segment_summary(spark, data_dir))
+
+
+def portfolio_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.portfolio_breakdowns(segment_summary(spark, data_dir))
+
+
+def monthly_portfolio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.monthly_portfolio_trend(monthly_performance_trends(spark, data_dir))
+
+
+def solar_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.solar_period_summary(time_period_performance(spark, data_dir))
+
+
+def ordered_report_slices(spark: SparkSession, data_dir: str, start: str = "2025-05-01", end: str = "2025-06-30") -> DataFrame:
+    return report.ordered_report_slices(daily_forecast_summary(spark, data_dir), start, end)
+
+
+def recent_forecasts(spark: SparkSession, data_dir: str, now: str = "2025-07-15 00:00:00") -> DataFrame:
+    return report.recent_forecasts(forecasts(spark, data_dir), now)
+
+
+# ---------------------------------------------------------------- data quality and monitoring
+
+def forecast_health(spark: SparkSession, data_dir: str, day: str = "2025-07-01") -> DataFrame:
+    series = hourly_series(spark, data_dir).where(F.col("loadprofile").isin("RES", "MEDCI", "SMLCOM")).select(
+        "service_area", F.col("loadprofile").alias("load_profile"), F.col("segment").alias("load_segment")
+    ).distinct()
+    return quality.forecast_health(forecasts(spark, data_dir), series, day)
+
+
+def incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.incomplete_days(hourly_series(spark, data_dir))
+
+
+def spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.spike_days(hourly_series(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_scores(meter.type_readings(read_table(spark, data_dir, "meter_readings")))
+
+
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validation_report(typed_readings(spark, data_dir))
+
+
+def daily_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.daily_model_performance(forecast_actual_join(spark, data_dir))
+
+
+def rmse_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rmse_drift(daily_model_performance(spark, data_dir))
+
+
+def performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.performance_alerts(daily_model_performance(spark, data_dir))
+
+
+def forecast_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.forecast_row_counts(read_table(spark, data_dir, "load_forecasts"))
+
+
+def submission_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.submission_arrival_lag(typed_readings(spark, data_dir))
+
+
+def final_revision_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = meter.valid_rows(read_table(spark, data_dir, "meter_readings")).where(F.col("rategroup").isNotNull())
+    return quality.final_revision_delta(clean.latest_per_natural_key(typed))

@@ -74,6 +74,11 @@ def valid_readings(raw: DataFrame) -> DataFrame:
     return typed.where(F.col("reject_reason").isNull()).dropDuplicates(["reading_id"]).select(*TYPED_COLUMNS)
 
 
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """Typed valid submissions with re-delivered copies still present (for steps that collapse them anyway)."""
+    return type_readings(raw).where(F.col("reject_reason").isNull()).select(*TYPED_COLUMNS)
+
+
 def quarantined_readings(raw: DataFrame) -> DataFrame:
     typed = type_readings(raw)
     return typed.where(F.col("reject_reason").isNotNull()).select(
