@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ampere import MEASURES, SERIES_KEYS, TARGET
 from ampere import FORECAST_KEYS, SET_KEYS
-from ampere.operators import calendar, clean, evaluate, history, quality, report
+from ampere.operators import calendar, clean, evaluate, history, quality, report, solar, weather
 from ampere.session import run_dir
 from ampere.sources import forecasts as forecast_store
 from ampere.sources import meter
+from ampere.sources import weather as weather_store
 from ampere.sources.tables import read_table
 
 AS_OF = clean.DEFAULT_AS_OF
@@ -421,3 +422,84 @@ def submission_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_revision_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = meter.valid_rows(read_table(spark, data_dir, "meter_readings")).where(F.col("rategroup").isNotNull())
     return quality.final_revision_delta(clean.latest_per_natural_key(typed))
+
+
+# ---------------------------------------------------------------- weather and sun
+
+def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanded weather payloads: one row per site, kind and local hour."""
+    return weather_store.expand_payloads(read_table(spark, data_dir, "weather_payloads"))
+
+
+def weather_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Expand stored payloads and write the hourly weather table partitioned by site."""
+    target = run_dir(spark, "weather_ingest", out_dir)
+    return weather_store.write_hourly_weather(spark, hourly_weather(spark, data_dir), f"{target}/hourly_weather")
+
+
+def weather_splice(spark: SparkSession, data_dir: str, today: str = "2025-07-01") -> DataFrame:
+    return weather.weather_splice(hourly_weather(spark, data_dir), today)
+
+
+def weather_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.weather_fill(hourly_weather(spark, data_dir))
+
+
+def weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = weather.weather_join(
+        hourly_series(spark, data_dir), read_table(spark, data_dir, "service_areas"), hourly_weather(spark, data_dir)
+    )
+    return out.select(*SERIES_KEYS, "datetime", "site_id", TARGET, *weather_store.WEATHER_VARIABLES)
+
+
+def weather_day_complete(spark: SparkSession, data_dir: str, day: str = "2025-07-01") -> DataFrame:
+    return weather.weather_day_complete(hourly_weather(spark, data_dir), day)
+
+
+def _archive(spark, data_dir):
+    return weather.archive(hourly_weather(spark, data_dir))
+
+
+def daily_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = weather.daily_temperature_range(_archive(spark, data_dir))
+    return out.select("site_id", "datetime", "daily_min_temp", "daily_max_temp", "daily_temp_range")
+
+
+def radiation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = weather.radiation_features(_archive(spark, data_dir))
+    return out.select("site_id", "datetime", "total_radiation", "solar_potential", "solar_daylight", "direct_diffuse_ratio")
+
+
+DERIVED_WEATHER = [
+    "temperature_difference", "heating_degree_hours", "cooling_degree_hours", "direct_radiation_ratio",
+    "radiation_ratio", "morning_temp", "evening_temp", "solar_window_cloudcover",
+]
+WEATHER_INTERACTIONS = [
+    "wind_heating_effect", "wind_cooling_effect", "humidity_cooling_impact", "evening_humidity_discomfort",
+    "solar_temp_impact",
+]
+
+
+def weather_derived(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.weather_derived(_archive(spark, data_dir)).select("site_id", "datetime", *DERIVED_WEATHER)
+
+
+def weather_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = weather.weather_interactions(weather.weather_derived(_archive(spark, data_dir)))
+    return out.select("site_id", "datetime", *WEATHER_INTERACTIONS)
+
+
+def weather_average_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = weather.weather_average_fallback(_archive(spark, data_dir).select("site_id", "datetime", *weather_store.WEATHER_VARIABLES))
+    return out.select("site_id", "datetime", *weather_store.WEATHER_VARIABLES, "used_fallback")
+
+
+def solar_position_table(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2025-06-30") -> DataFrame:
+    hours = solar.site_hours(solar.sites(read_table(spark, data_dir, "service_areas")), start, end)
+    out = solar.solar_position(hours)
+    return out.select("site_id", "datetime", "solar_zenith", "solar_azimuth", "solar_elevation", "solar_daylight")
+
+
+def clear_sky_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = solar.clear_sky(solar_position_table(spark, data_dir))
+    return out.select("site_id", "datetime", "clear_sky_radiation", "clear_sky_potential")
