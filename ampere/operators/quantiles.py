@@ -1,11 +1,12 @@
-"""Exact grouped percentiles (linear interpolation) that never gather a whole group in one task.
+"""Exact grouped percentiles (linear interpolation) that never gather a large group in one task.
 
 ``percentile`` buffers every value of a group, which is fine for an hourly
 series (bounded by its time span) but not for raw readings, where one area
-may hold a third of all rows. ``grouped_percentiles`` narrows each group to a
-small band of candidate values with ``percentile_approx`` and finds the exact
-ranks inside that band only. Groups smaller than ``small_group`` rows keep all
-their values as candidates.
+may hold a third of all rows. ``grouped_percentiles`` ranks small groups
+directly (one sort per group, all requested percentiles at once). Large
+groups are first narrowed to a thin band of candidate values around each
+requested percentile with ``percentile_approx``; exact ranks are then found
+inside the bands only, offset by the count of values below each band.
 """
 
 from __future__ import annotations
@@ -14,62 +15,67 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _interpolate(picked: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    per_p = picked.groupBy(*keys, "_i").agg(
+        F.max(F.when(F.col("_r") == F.col("_lo_pos"), F.col("_x"))).alias("_a"),
+        F.max(F.when(F.col("_r") == F.col("_hi_pos"), F.col("_x"))).alias("_b"),
+        F.first("_frac").alias("_frac"),
+    )
+    per_p = per_p.withColumn("_v", F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac"))
+    return per_p.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(name) for i, name in enumerate(names)]
+    )
+
+
+def _positions(probs: list[float]) -> F.Column:
+    return F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(p).alias("_p")) for i, p in enumerate(probs)])
+
+
 def grouped_percentiles(
     df: DataFrame,
     keys: list[str],
     value: str,
     probs: dict[str, float],
     accuracy: int = 10000,
-    small_group: int = 100000,
+    small_group: int = 200000,
 ) -> DataFrame:
     """One row per group with one column per name in ``probs``: the exact percentile of ``value``.
 
     Nulls are ignored; a group without values is absent.
     """
+    names = list(probs)
+    plist = [probs[n] for n in names]
     eps = 2.0 / accuracy
     base = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    names = list(probs)
-    for i, name in enumerate(names):
-        p = probs[name]
-        aggs.append(F.percentile_approx("_x", max(0.0, p - eps), accuracy).alias(f"_lo{i}"))
-        aggs.append(F.percentile_approx("_x", min(1.0, p + eps), accuracy).alias(f"_hi{i}"))
-    stats = base.groupBy(*keys).agg(*aggs)
-    bands = []
-    for i, name in enumerate(names):
-        p = probs[name]
-        small = F.col("_n") < small_group
-        bands.append(
-            F.struct(
-                F.lit(i).alias("_i"),
-                F.lit(p).alias("_p"),
-                F.when(small, F.lit(float("-inf"))).otherwise(F.col(f"_lo{i}")).alias("_lo"),
-                F.when(small, F.lit(float("inf"))).otherwise(F.col(f"_hi{i}")).alias("_hi"),
-            )
-        )
-    stats = stats.select(*keys, "_n", F.explode(F.array(*bands)).alias("_b")).select(*keys, "_n", "_b.*")
-    joined = base.join(stats, keys)
-    below = joined.groupBy(*keys, "_i").agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
-    cand = joined.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
+    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    joined = base.join(counts, keys)
+
+    def pos_cols(frame):
+        pos = F.col("_p") * (F.col("_n") - 1)
+        return frame.withColumns({"_lo_pos": F.floor(pos), "_hi_pos": F.ceil(pos), "_frac": pos - F.floor(pos)})
+
+    # Small groups: rank every value once.
+    small = joined.where(F.col("_n") < small_group)
+    ranked = small.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_x")) - 1)
+    ranked = pos_cols(ranked.withColumn("_q", F.explode(_positions(plist))).select("*", "_q.*"))
+    small_out = _interpolate(
+        ranked.where((F.col("_r") == F.col("_lo_pos")) | (F.col("_r") == F.col("_hi_pos"))), keys, names)
+
+    # Large groups: exact ranks inside thin bands around one sketch per group.
+    large = joined.where(F.col("_n") >= small_group)
+    edges = [x for p in plist for x in (max(0.0, p - eps), min(1.0, p + eps))]
+    sketch = large.groupBy(*keys).agg(F.percentile_approx("_x", edges, accuracy).alias("_edges"))
+    bands = F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(p).alias("_p"), F.col("_edges")[2 * i].alias("_blo"),
+                 F.col("_edges")[2 * i + 1].alias("_bhi"))
+        for i, p in enumerate(plist)
+    ])
+    banded = large.join(sketch, keys).withColumn("_b", F.explode(bands)).select(*keys, "_x", "_n", "_b.*")
+    below = banded.groupBy(*keys, "_i").agg(F.count_if(F.col("_x") < F.col("_blo")).alias("_below"))
+    cand = banded.where((F.col("_x") >= F.col("_blo")) & (F.col("_x") <= F.col("_bhi")))
     w = Window.partitionBy(*keys, "_i").orderBy("_x")
-    ranked = cand.withColumn("_rank", F.row_number().over(w) - 1).join(below, [*keys, "_i"])
-    pos = F.col("_p") * (F.col("_n") - 1)
-    ranked = ranked.withColumns(
-        {
-            "_r": F.col("_rank") + F.col("_below"),
-            "_lo_pos": F.floor(pos),
-            "_hi_pos": F.ceil(pos),
-            "_frac": pos - F.floor(pos),
-        }
-    )
-    picked = ranked.where((F.col("_r") == F.col("_lo_pos")) | (F.col("_r") == F.col("_hi_pos")))
-    per_p = picked.groupBy(*keys, "_i").agg(
-        F.max(F.when(F.col("_r") == F.col("_lo_pos"), F.col("_x"))).alias("_a"),
-        F.max(F.when(F.col("_r") == F.col("_hi_pos"), F.col("_x"))).alias("_b"),
-        F.first("_frac").alias("_frac"),
-    )
-    per_p = per_p.withColumn("_v", F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac"))
-    out = per_p.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(name) for i, name in enumerate(names)]
-    )
-    return out
+    cand = cand.withColumn("_rank", F.row_number().over(w) - 1).join(below, [*keys, "_i"])
+    cand = pos_cols(cand.withColumn("_r", F.col("_rank") + F.col("_below")))
+    large_out = _interpolate(
+        cand.where((F.col("_r") == F.col("_lo_pos")) | (F.col("_r") == F.col("_hi_pos"))), keys, names)
+    return small_out.unionByName(large_out)

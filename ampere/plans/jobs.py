@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ampere import MEASURES, SERIES_KEYS, TARGET
 from ampere import FORECAST_KEYS, SET_KEYS
-from ampere.operators import calendar, clean, evaluate, history, quality, report, solar, weather
+from ampere.operators import calendar, clean, evaluate, features, history, quality, report, sampling, selection, solar, weather
+from ampere.plans import forecast, training
 from ampere.session import run_dir
 from ampere.sources import forecasts as forecast_store
 from ampere.sources import meter
@@ -503,3 +504,101 @@ def solar_position_table(spark: SparkSession, data_dir: str, start: str = "2024-
 def clear_sky_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = solar.clear_sky(solar_position_table(spark, data_dir))
     return out.select("site_id", "datetime", "clear_sky_radiation", "clear_sky_potential")
+
+
+# ---------------------------------------------------------------- feature table and models
+
+def training_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the split, forecast-safe feature table and write it with run statistics."""
+    target = run_dir(spark, "training_feature_table", out_dir)
+    table = training.build_feature_table(spark, data_dir, target)
+    return training.write_feature_table(spark, table, target)
+
+
+def train_load_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: dict | None = None) -> DataFrame:
+    """Fit one boosted-tree model per segment group and return its predictions on the held-out hours."""
+    target = run_dir(spark, "train_load_model", out_dir)
+    table = training_feature_table(spark, data_dir, f"{target}/table")
+    return training.train_load_models(spark, table, target, params)
+
+
+def _train_split(spark, data_dir, out_dir=None):
+    target = run_dir(spark, "feature_selection", out_dir)
+    table = training_feature_table(spark, data_dir, target)
+    return table.where(F.col("split") == "train"), target
+
+
+def correlation_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, _ = _train_split(spark, data_dir)
+    return selection.correlation_selection(train, training.feature_columns(train))
+
+
+def mutual_information_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, _ = _train_split(spark, data_dir)
+    return selection.mutual_information_selection(train, training.feature_columns(train))
+
+
+def importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probe model per group: 100 trees, depth 4, rate 0.1."""
+    train, _ = _train_split(spark, data_dir)
+    feature_map = training.usable_features(train, training.feature_columns(train))
+    models = training.fit_groups(train, feature_map, {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1})
+    return selection.importance_selection(models, feature_map, spark)
+
+
+def consensus_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, _ = _train_split(spark, data_dir)
+    cols = training.feature_columns(train)
+    corr = selection.correlation_selection(train, cols)
+    mi = selection.mutual_information_selection(train, cols)
+    feature_map = training.usable_features(train, cols)
+    models = training.fit_groups(train, feature_map, {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1})
+    imp = selection.importance_selection(models, feature_map, spark)
+    return selection.consensus_selection([corr, mi, imp])
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: the top 40 numeric columns of the hourly series by |Pearson r| with the target."""
+    hourly = hourly_series(spark, data_dir)
+    cols = [c for c, t in hourly.dtypes if c not in (*SERIES_KEYS, "datetime", TARGET) and t in ("double", "int", "bigint")]
+    corr = selection.pairwise_correlations(hourly, [*cols, TARGET], SERIES_KEYS)
+    scores = corr.where(F.col("b") == TARGET).where(F.col("a") != TARGET).select(
+        *SERIES_KEYS, F.col("a").alias("feature"), F.abs("r").alias("score"))
+    return selection.top_by_score(scores, "score", 40, group_keys=SERIES_KEYS)
+
+
+def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.expanding_folds(hourly_series(spark, data_dir))
+
+
+def recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.recency_weights(hourly_series(spark, data_dir)).select(*SERIES_KEYS, "datetime", "weight")
+
+
+def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.stratified_sample(hourly_series(spark, data_dir))
+
+
+def forecast_safe_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All load features of the hourly series, projected onto those known 14 days ahead."""
+    df = training.load_features(hourly_series(spark, data_dir))
+    df = history.export_state(history.per_meter_load(df))
+    df = history.transition_frequency(history.meter_count_features(df))
+    return features.forecast_safe_projection(df)
+
+
+def align_model_features(spark: SparkSession, data_dir: str, forecast_date: str = "2025-07-15") -> DataFrame:
+    """The forecast day's rows with delayed lags, aligned to the default model feature list."""
+    hourly = hourly_series(spark, data_dir)
+    spine = forecast.forecast_spine(hourly, forecast_date)
+    rows = history.delayed_lags(forecast.with_history(hourly, spine, forecast_date)).where(F.col("_is_spine"))
+    rows = calendar.calendar_features(history.same_weekday_lags(rows))
+    return features.align_model_features(rows, features.DEFAULT_MODEL_FEATURES)
+
+
+def day_ahead_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       forecast_date: str | None = None, params: dict | None = None) -> DataFrame:
+    target = run_dir(spark, "day_ahead_forecast", out_dir)
+    out = forecast.day_ahead_forecast(spark, data_dir, target, forecast_date, params=params)
+    return out.select("service_area", "load_profile", "load_segment", "forecast_datetime", "run_id",
+                      "predicted_lossadjustedload", "model_version", "created_at", "year", "month", "day")

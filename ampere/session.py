@@ -22,6 +22,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.driver.memory"] = "8g"
     conf.update({k: str(v) for k, v in extra.items()})
     for key, value in conf.items():
         builder = builder.config(key, value)
