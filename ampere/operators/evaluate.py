@@ -344,3 +344,41 @@ def recommendation(tier: F.Column) -> F.Column:
     for name, rec in rules.TIER_RECOMMENDATIONS.items():
         expr = F.when(tier == name, rec) if expr is None else expr.when(tier == name, rec)
     return expr.otherwise(out)
+
+
+def _long(frame: DataFrame, section: str, slice_col: str | None, metrics: list[str], keys=SET_KEYS) -> DataFrame:
+    sl = F.col(slice_col).cast("string") if slice_col else F.lit("all")
+    staged = frame.select(*keys, F.lit(section).alias("section"), sl.alias("slice"),
+                          *[F.col(m).cast("double").alias(m) for m in metrics])
+    return staged.unpivot([*keys, "section", "slice"], metrics, "metric", "value")
+
+
+def evaluation_report(scored: DataFrame, keys=SET_KEYS) -> DataFrame:
+    """Profile, overall, period, day-type, load-level and time-weighted metrics for every set, plus solar
+    metrics for solar sets, commercial and ramp metrics for commercial sets, and ramp, evening-peak and
+    midday metrics for residential non-solar sets; one row per (set, section, slice, metric)."""
+    core = ["n", *CORE]
+    profile = scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.stddev_samp("y").alias("std"),
+        F.min("y").alias("min"), F.max("y").alias("max"),
+    )
+    parts = [
+        _long(profile, "profile", None, ["n", "mean", "std", "min", "max"], keys),
+        _long(error_metrics(scored, keys), "overall", None, ["n", *ALL_METRICS], keys),
+        _long(metrics_by_period(scored, keys=keys), "period", "period", [*core, "mean_y"], keys),
+        _long(metrics_by_day_type(scored, keys), "day_type", "day_type", core, keys),
+        _long(metrics_by_load_level(scored, keys=keys), "load_level", "bin", [*core, "mean_y", "min_y", "max_y"], keys),
+        _long(time_weighted_metrics(scored, keys), "time_weighted", "slice", ["n", "rmse", "mape"], keys),
+        _long(solar_metrics(scored, keys), "solar", "slice", core, keys),
+        _long(duck_curve_hourly_metrics(scored, keys).where(F.col("load_segment") == "SOLAR"), "duck_curve_hour", "hour", core, keys),
+        _long(commercial_metrics(scored, keys), "commercial", "slice", [*core, "mean_y", "peak", "max_abs_error"], keys),
+        _long(ramp_errors(scored, keys), "ramp", "ramp", ["mean_error", "max_error", "std_error"], keys),
+    ]
+    res_non_solar = scored.where(~F.col("load_profile").isin(*rules.COMMERCIAL_PROFILES) & (F.col("load_segment") != "SOLAR"))
+    parts.append(_long(evening_peak_accuracy(res_non_solar, keys), "evening_peak", None,
+                       [*core, "peak_error_pct", "timing_error_hours"], keys))
+    parts.append(_long(midday_stability(res_non_solar, keys), "midday", None, [*core, "std_actual", "std_pred", "std_gap"], keys))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

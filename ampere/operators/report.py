@@ -266,3 +266,22 @@ def recent_forecasts(published: DataFrame, now: str, days: int = 90) -> DataFram
     )
     order = [F.col("created_at").desc(), *[F.col(k).asc() for k in (*FORECAST_KEYS, "forecast_datetime", "run_id")]]
     return with_global_position(rows, order).drop("created_at")
+
+
+def dashboard_export(hourly_view: DataFrame, out_dir: str, recent_days: int = 30, recent_months: int = 12) -> DataFrame:
+    """Five CSV extracts with headers; returns the decision matrix."""
+    summary = segment_summary(hourly_view)
+    daily = daily_forecast_summary(hourly_view)
+    last_day = daily.agg(F.max("forecast_date")).scalar()
+    recent = daily.where(F.col("forecast_date") > F.date_sub(last_day, recent_days))
+    periods = time_period_performance(hourly_view)
+    monthly = monthly_performance_trends(hourly_view)
+    last_month = monthly.agg(F.max("year_month")).scalar()
+    first_month = F.date_format(F.add_months(F.to_date(F.concat(last_month, F.lit("-01"))), -(recent_months - 1)), "yyyy-MM")
+    months = monthly.where(F.col("year_month") >= first_month)
+    matrix = summary.select(*FORECAST_KEYS, "current_primary_metric", "current_performance_tier",
+                            "deployment_recommendation")
+    for name, frame in (("summary", summary), ("last_30_days", recent), ("periods", periods),
+                        ("last_12_months", months), ("decision_matrix", matrix)):
+        frame.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
+    return matrix

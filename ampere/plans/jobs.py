@@ -19,6 +19,7 @@ from ampere.sources import forecasts as forecast_store
 from ampere.sources import meter
 from ampere.sources import weather as weather_store
 from ampere.sources.tables import read_table
+from ampere.streaming import upsert
 
 AS_OF = clean.DEFAULT_AS_OF
 HOURLY_COLUMNS = [*SERIES_KEYS, "datetime", *MEASURES, "submission", "is_filled"]
@@ -602,3 +603,74 @@ def day_ahead_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = forecast.day_ahead_forecast(spark, data_dir, target, forecast_date, params=params)
     return out.select("service_area", "load_profile", "load_segment", "forecast_datetime", "run_id",
                       "predicted_lossadjustedload", "model_version", "created_at", "year", "month", "day")
+
+
+def meter_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge meter readings arriving as files into the current keyed submissions table (latest restatement wins)."""
+    target = run_dir(spark, "meter_stream_upsert", out_dir)
+    schema = read_table(spark, data_dir, "meter_readings").schema
+    return upsert.run_upsert(spark, data_dir, target, schema, file_glob="meter_readings*.parquet")
+
+
+def forecast_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      dates: tuple[str, ...] = ("2025-06-01", "2025-06-15", "2025-07-01"),
+                      params: dict | None = None) -> DataFrame:
+    """Re-run the day-ahead forecast for past dates, each from the history as it stood the day before."""
+    target = run_dir(spark, "forecast_backfill", out_dir)
+    return forecast.forecast_backfill(spark, data_dir, target, list(dates), f"{target}/model", params)
+
+
+def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every evaluation family of every scored set, as one long table of (section, slice, metric, value)."""
+    return evaluate.evaluation_report(scored(spark, data_dir))
+
+
+def dashboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the summary, last-30-days, period, last-12-months and decision-matrix extracts as CSV."""
+    target = run_dir(spark, "dashboard_export", out_dir)
+    hourly_view = hourly_forecast_metrics(spark, data_dir)
+    return report.dashboard_export(hourly_view, target)
+
+
+def cross_validate(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
+    """Per group and expanding fold (7-day gap): validation accuracy of the load model."""
+    table, _ = _feature_table(spark, data_dir)
+    return training.cross_validate(table, params)
+
+
+def _feature_table(spark, data_dir, name="model_search"):
+    target = run_dir(spark, name)
+    return training_feature_table(spark, data_dir, target), target
+
+
+# A compact search for scheduled runs: few, shallow trees keep each trial to minutes.
+QUICK_SPACE = {"maxIter": (10, 30, False), "maxDepth": (3, 5, False), "stepSize": (0.05, 0.3, True),
+               "subsamplingRate": (0.5, 1.0, False)}
+
+
+def hyperparameter_trials(spark: SparkSession, data_dir: str, n_trials: int = 3, space: dict | None = None) -> DataFrame:
+    table, _ = _feature_table(spark, data_dir)
+    return training.hyperparameter_trials(table.where(F.col("split") != "test"), n_trials, space or QUICK_SPACE)
+
+
+def tune_and_train(spark: SparkSession, data_dir: str, n_trials: int = 3, space: dict | None = None) -> DataFrame:
+    table, target = _feature_table(spark, data_dir)
+    return training.tune_and_train(table, target, n_trials, space or QUICK_SPACE)
+
+
+def shapley_selection(spark: SparkSession, data_dir: str, top_n: int = 40, params: dict | None = None) -> DataFrame:
+    """Rank features by estimated mean |Shapley value| of each group's load model on sampled training rows."""
+    target = run_dir(spark, "shapley_selection")
+    table = training_feature_table(spark, data_dir, f"{target}/table")
+    training.train_load_models(spark, table, target, params)
+    models, feature_map = training.load_models(spark, target)
+    train = table.where(F.col("split") == "train")
+    parts = []
+    for (profile, segment), model in models.items():
+        rows = train.where((F.col("loadprofile") == profile) & (F.col("segment") == segment))
+        vals = training.shapley_values(rows, model, feature_map[(profile, segment)])
+        parts.append(vals.withColumns({"loadprofile": F.lit(profile), "segment": F.lit(segment)}))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return selection.top_by_score(out.select("loadprofile", "segment", "feature", "mean_abs_shap"), "mean_abs_shap", top_n)

@@ -13,6 +13,7 @@ concurrently from a thread pool rather than one after another.
 from __future__ import annotations
 
 import json
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from ampere import SERIES_KEYS, TARGET
 from ampere.functions.expr import clip
 from ampere.functions.metrics import metric_aggs
-from ampere.operators import calendar, clean, features, history, solar, weather
+from ampere.operators import calendar, clean, features, history, sampling, solar, weather
 from ampere.sources import meter
 from ampere.sources import weather as weather_store
 from ampere.sources.tables import read_table
@@ -220,3 +221,168 @@ def load_models(spark: SparkSession, out_dir: str) -> tuple[dict[tuple, Pipeline
     models = {(r.loadprofile, r.segment): PipelineModel.load(r.model_path) for r in index}
     feats = {(r.loadprofile, r.segment): json.loads(r.features) for r in index}
     return models, feats
+
+
+# ---------------------------------------------------------------- folds, cross-validation and search
+
+def fold_rows(table: DataFrame, gap_days: int = 7, **fold_kw) -> DataFrame:
+    """Rows tagged with every expanding fold they train or validate in (``_fold``, ``_role``)."""
+    bounds = table.groupBy(*SERIES_KEYS).agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
+    folds = sampling.fold_table(bounds, **fold_kw)
+    j = table.join(folds, SERIES_KEYS)
+    gap_end = F.timestamp_add("DAY", F.lit(gap_days), F.col("train_end"))
+    role = (F.when(F.col("datetime") <= F.col("train_end"), "train")
+            .when((F.col("datetime") > gap_end) & (F.col("datetime") <= F.col("valid_end")), "valid"))
+    return j.withColumn("_role", role).where(F.col("_role").isNotNull()).withColumnRenamed("fold", "_fold")
+
+
+def cross_validate(table: DataFrame, params: dict | None = None, gap_days: int = 7, threads: int = 16) -> DataFrame:
+    """Fit the load model per group on each expanding fold and score the fold's validation rows.
+
+    One row per group and fold with RMSE, MAE, MAPE and R2. Training rows end
+    at least ``gap_days`` before the first validation row of their series.
+    """
+    spark = table.sparkSession
+    feature_map = usable_features(table, feature_columns(table))
+    rows = fold_rows(table.dropna(subset=[TARGET]), gap_days).checkpoint()
+    present = rows.select(*GROUP_KEYS, "_fold").distinct().collect()
+    jobs = [((r.loadprofile, r.segment), r._fold) for r in present if feature_map.get((r.loadprofile, r.segment))]
+
+    def run(job):
+        (profile, segment), fold = job
+        cols = feature_map[(profile, segment)]
+        mine = rows.where((F.col("loadprofile") == profile) & (F.col("segment") == segment) & (F.col("_fold") == fold))
+        train = mine.where(F.col("_role") == "train").dropna(subset=cols)
+        if train.isEmpty():
+            return None
+        model = gbt_pipeline(cols, params).fit(train)
+        return model.transform(mine.where(F.col("_role") == "valid")).select(*GROUP_KEYS, "_fold", TARGET, "prediction")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs) or 1))) as pool:
+        scored = [s for s in pool.map(run, jobs) if s is not None]
+    if not scored:
+        return spark.createDataFrame([], "loadprofile string, segment string, fold int, rmse double, mae double, "
+                                         "mape double, r2 double")
+    allp = scored[0]
+    for s in scored[1:]:
+        allp = allp.unionByName(s)
+    return allp.groupBy(*GROUP_KEYS, F.col("_fold").cast("int").alias("fold")).agg(
+        *metric_aggs(TARGET, "prediction", names=("rmse", "mae", "mape", "r2"), with_n=False))
+
+
+# Search space of the boosted-tree parameters: (low, high, log scale).
+SEARCH_SPACE = {
+    "maxIter": (50, 500, False),
+    "maxDepth": (3, 10, False),
+    "stepSize": (0.01, 0.2, True),
+    "subsamplingRate": (0.5, 1.0, False),
+}
+
+
+def candidate_params(n_trials: int, seed: int = 42, space: dict | None = None) -> list[dict]:
+    """A seeded list of parameter candidates drawn from the search space."""
+    import random
+
+    rng = random.Random(seed)
+    space = space or SEARCH_SPACE
+    out = []
+    for _ in range(n_trials):
+        p = {}
+        for name, (lo, hi, log) in space.items():
+            if isinstance(lo, int) and isinstance(hi, int):
+                p[name] = rng.randint(lo, hi)
+            elif log:
+                p[name] = math.exp(rng.uniform(math.log(lo), math.log(hi)))
+            else:
+                p[name] = rng.uniform(lo, hi)
+        p["seed"] = seed
+        out.append(p)
+    return out
+
+
+def hyperparameter_trials(table: DataFrame, n_trials: int = 4, space: dict | None = None, seed: int = 42) -> DataFrame:
+    """Fold-averaged accuracy of each seeded candidate per group; lower ``score`` (mean RMSE) is better."""
+    spark = table.sparkSession
+    results = []
+    for trial, params in enumerate(candidate_params(n_trials, seed, space)):
+        cv = cross_validate(table, params)
+        agg = cv.groupBy(*GROUP_KEYS).agg(
+            F.avg("rmse").alias("score"), F.avg("mape").alias("mean_mape"), F.stddev_pop("rmse").alias("std_rmse"),
+            F.stddev_pop("mape").alias("std_mape"), F.count(F.lit(1)).alias("n_folds"),
+        )
+        results.append(agg.withColumns({"trial": F.lit(trial), "params": F.lit(json.dumps(params))}))
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out if results else spark.createDataFrame([], "loadprofile string, segment string")
+
+
+def tune_and_train(table: DataFrame, out_dir: str, n_trials: int = 4, space: dict | None = None) -> DataFrame:
+    """Pick each group's best trial, refit it on train plus validation and report test accuracy."""
+    spark = table.sparkSession
+    trials = hyperparameter_trials(table.where(F.col("split") != "test"), n_trials, space)
+    trials.write.mode("overwrite").parquet(f"{out_dir}/trials")
+    best = spark.read.parquet(f"{out_dir}/trials").groupBy(*GROUP_KEYS).agg(
+        F.min_by(F.struct("trial", "params", "score"), "score").alias("b")).collect()
+    feature_map = usable_features(table, feature_columns(table))
+    rows = []
+    for r in best:
+        group = (r.loadprofile, r.segment)
+        cols = feature_map.get(group)
+        if not cols:
+            continue
+        params = json.loads(r.b.params)
+        mine = table.where((F.col("loadprofile") == group[0]) & (F.col("segment") == group[1]))
+        model = gbt_pipeline(cols, params).fit(mine.where(F.col("split") != "test").dropna(subset=[*cols, TARGET]))
+        model.write().overwrite().save(f"{out_dir}/models/{group[0]}_{group[1]}")
+        scored = model.transform(mine.where(F.col("split") == "test").dropna(subset=[TARGET]))
+        m = scored.agg(*metric_aggs(TARGET, "prediction", names=("rmse", "mae", "mape", "r2"))).first()
+        rows.append((*group, int(r.b.trial), r.b.params, float(r.b.score), int(m.n), m.rmse, m.mae, m.mape, m.r2))
+    schema = ("loadprofile string, segment string, best_trial int, params string, cv_score double, test_n bigint, "
+              "test_rmse double, test_mae double, test_mape double, test_r2 double")
+    return spark.createDataFrame(rows, schema)
+
+
+# ---------------------------------------------------------------- Shapley attribution
+
+def shapley_values(rows: DataFrame, model: PipelineModel, cols: list[str], max_rows: int = 2000,
+                   n_perms: int = 8, seed: int = 42) -> DataFrame:
+    """Mean absolute Shapley value per feature, estimated by sampling feature orders.
+
+    Up to ``max_rows`` rows are drawn by a seeded hash and median-filled. For
+    each drawn row and each of ``n_perms`` orders (with another drawn row as
+    the background), features are switched from background to row values one
+    at a time; each feature's contribution is the change in prediction at its
+    switch. All coalitions are scored in one distributed ``transform``.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    gbt = model.stages[-1]
+    n = rows.count()
+    frac = min(1.0, 3.0 * max_rows / max(n, 1))
+    order = F.xxhash64(F.lit(seed), *[F.col(k) for k in SERIES_KEYS], F.col("datetime"))
+    drawn = rows.withColumn("_o", order).where((F.abs(F.col("_o")) % 1000003) < frac * 1000003)
+    drawn = drawn.withColumn("_rid", F.row_number().over(Window.orderBy("_o")) - 1).where(F.col("_rid") < max_rows)
+    meds = drawn.agg(*[F.percentile(c, 0.5).alias(c) for c in cols]).first().asDict()
+    filled = drawn.select("_rid", F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(meds[c] or 0.0)) for c in cols]).alias("x"))
+    filled = filled.checkpoint()
+    m = filled.count()
+    background = filled.select(((F.col("_rid") + 1) % m).alias("_rid"), F.col("x").alias("z"))
+    pairs = filled.join(background, "_rid").withColumn("_perm", F.explode(F.sequence(F.lit(0), F.lit(n_perms - 1))))
+    k = len(cols)
+    idx = F.sequence(F.lit(0), F.lit(k - 1))
+    keyed = F.transform(idx, lambda i: F.struct(F.xxhash64(F.lit(seed), F.col("_rid"), F.col("_perm"), i).alias("h"), i.alias("f")))
+    ordered = F.transform(F.array_sort(keyed), lambda s: s["f"])
+    pairs = pairs.withColumn("_order", ordered)
+    ranks = F.transform(idx, lambda f: F.array_position(F.col("_order"), f) - 1)
+    pairs = pairs.withColumn("_rank", ranks).withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(k))))
+    vec = F.transform(idx, lambda f: F.when(F.col("_rank")[f] < F.col("_j"), F.col("x")[f]).otherwise(F.col("z")[f]))
+    coalitions = pairs.select("_rid", "_perm", "_j", "_order", array_to_vector(vec).alias("features"))
+    scored = gbt.transform(coalitions)
+    w = Window.partitionBy("_rid", "_perm").orderBy("_j")
+    deltas = scored.withColumn("_d", F.col("prediction") - F.lag("prediction").over(w)).where(F.col("_j") > 0)
+    deltas = deltas.withColumn("_f", F.col("_order")[F.col("_j") - 1])
+    per_row = deltas.groupBy("_rid", "_f").agg(F.avg("_d").alias("_phi"))
+    names = F.array(*[F.lit(c) for c in cols])
+    return per_row.groupBy("_f").agg(F.avg(F.abs("_phi")).alias("mean_abs_shap")).select(
+        F.element_at(names, F.col("_f") + 1).alias("feature"), "mean_abs_shap")
