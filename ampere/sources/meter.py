@@ -97,15 +97,26 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[
     seen = Observation("meter_ingest_read")
     kept = Observation("meter_ingest_written")
     rejected = Observation("meter_ingest_quarantined")
-    raw_seen = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
-    good = valid_readings(raw_seen).observe(kept, F.count(F.lit(1)).alias("rows"))
+    # One range exchange on (tradedate, reading_id) both removes re-delivered copies (copies share
+    # both values) and hands each task a contiguous run of days, so a task writes few date folders
+    # and a large day is split over several tasks by the sampled range bounds.
+    good = (
+        type_readings(raw)
+        .where(F.col("reject_reason").isNull())
+        .repartitionByRange("tradedate", "reading_id")
+        .dropDuplicates(["tradedate", "reading_id"])
+        .select(*TYPED_COLUMNS)
+        .observe(kept, F.count(F.lit(1)).alias("rows"))
+    )
     (
         good.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tradedate")
         .parquet(f"{out_dir}/typed")
     )
-    bad = quarantined_readings(raw).observe(rejected, F.count(F.lit(1)).alias("rows"))
+    # Rows read are counted here: the range exchange above samples its input in an extra pass.
+    raw_seen = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
+    bad = quarantined_readings(raw_seen).observe(rejected, F.count(F.lit(1)).alias("rows"))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     counts = {
         "rows_read": int(seen.get.get("rows", 0)),

@@ -229,3 +229,31 @@ def test_recency_weights_end_at_one(spark):
     rows = sampling.recency_weights(_series(spark, range(5))).orderBy("datetime").collect()
     assert rows[-1].weight == pytest.approx(1.0)
     assert rows[0].weight == pytest.approx(math.exp(-0.04))
+
+
+def test_ingest_writes_each_reading_once_and_quarantines_the_rest(spark, tmp_path):
+    d = dt.date(2025, 1, 1)
+    rows = [
+        raw_row(1, d, "07:00:00", 1.0),
+        raw_row(1, d, "07:00:00", 1.0),
+        raw_row(2, d + dt.timedelta(days=1), "7", 2.0),
+        raw_row(3, d, "?", 3.0),
+        raw_row(4, d, "", 4.0),
+        raw_row(5, d, "3", 5.0, sub="Revised"),
+    ]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    typed, counts = meter.ingest_readings(spark, raw, str(tmp_path / "ingest"))
+    assert counts == {"rows_read": 6, "rows_written": 2, "rows_quarantined": 3}
+    got = sorted((r.reading_id, r.tradedate, r.hour) for r in typed.collect())
+    assert got == [(1, d, 7), (2, d + dt.timedelta(days=1), 7)]
+    quarantine = spark.read.parquet(str(tmp_path / "ingest" / "quarantine"))
+    assert sorted(r.reading_id for r in quarantine.collect()) == [3, 4, 5]
+
+
+def test_ingest_matches_distinct_valid_readings_on_odd_tables(spark, odd, tmp_path):
+    raw = spark.read.parquet(f"{odd}/meter_readings.parquet")
+    typed, counts = meter.ingest_readings(spark, raw, str(tmp_path / "odd_ingest"))
+    expected = meter.type_readings(raw).where(F.col("reject_reason").isNull()).select("reading_id").distinct().count()
+    assert typed.count() == expected == counts["rows_written"]
+    assert typed.groupBy("reading_id").count().where(F.col("count") > 1).count() == 0
+    assert counts["rows_read"] == raw.count()
