@@ -269,7 +269,12 @@ def recent_forecasts(published: DataFrame, now: str, days: int = 90) -> DataFram
 
 
 def dashboard_export(hourly_view: DataFrame, out_dir: str, recent_days: int = 30, recent_months: int = 12) -> DataFrame:
-    """Five CSV extracts with headers; returns the decision matrix."""
+    """Five CSV extracts with headers; returns the decision matrix.
+
+    The hourly view is checkpointed once and feeds all five extracts. Each extract is written
+    sorted by series (and its day, period or month), as ordered part files from many tasks.
+    """
+    hourly_view = hourly_view.checkpoint()
     summary = segment_summary(hourly_view)
     daily = daily_forecast_summary(hourly_view)
     last_day = daily.agg(F.max("forecast_date")).scalar()
@@ -283,5 +288,6 @@ def dashboard_export(hourly_view: DataFrame, out_dir: str, recent_days: int = 30
                             "deployment_recommendation")
     for name, frame in (("summary", summary), ("last_30_days", recent), ("periods", periods),
                         ("last_12_months", months), ("decision_matrix", matrix)):
-        frame.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
+        order = [c for c in (*FORECAST_KEYS, "forecast_date", "time_period", "year_month") if c in frame.columns]
+        frame.orderBy(*order).write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
     return matrix

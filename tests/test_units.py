@@ -257,3 +257,19 @@ def test_ingest_matches_distinct_valid_readings_on_odd_tables(spark, odd, tmp_pa
     assert typed.count() == expected == counts["rows_written"]
     assert typed.groupBy("reading_id").count().where(F.col("count") > 1).count() == 0
     assert counts["rows_read"] == raw.count()
+
+
+def test_dashboard_export_writes_five_extracts_that_read_back(spark, data_root, tmp_path):
+    from ampere.plans import jobs
+
+    out = str(tmp_path / "dashboard")
+    matrix = jobs.dashboard_export(spark, f"{data_root}/sf0.001", out)
+    view = jobs.hourly_forecast_metrics(spark, f"{data_root}/sf0.001")
+    series = view.select("service_area", "load_profile", "load_segment").distinct().count()
+    read = {name: spark.read.option("header", True).csv(f"{out}/{name}")
+            for name in ("summary", "last_30_days", "periods", "last_12_months", "decision_matrix")}
+    assert read["summary"].count() == read["decision_matrix"].count() == matrix.count() == series
+    assert read["periods"].count() == view.select("service_area", "load_profile", "load_segment",
+                                                  "time_period").distinct().count()
+    assert read["last_30_days"].count() > 0 and read["last_12_months"].count() > 0
+    assert read["decision_matrix"].columns == matrix.columns
