@@ -223,3 +223,21 @@ floors AS (
 )
 SELECT reading_id, datetime, service_area, loadprofile, rategroup, metercount, submission, created, floor
 FROM floors WHERE loadprofile <> 'RES' OR metercount >= floor"""
+
+NET_LOAD_CROSSINGS_SQL = "WITH " + HOURLY_SERIES_CTE + """,
+staged AS (
+  SELECT service_area, loadprofile, segment, datetime, lossadjustedload AS y, is_filled,
+    lag(datetime) OVER w AS t1, lag(lossadjustedload) OVER w AS y1, lag(is_filled) OVER w AS f1,
+    lag(datetime, 2) OVER w AS t2, lag(lossadjustedload, 2) OVER w AS y2,
+    lead(datetime) OVER w AS tn, lead(lossadjustedload) OVER w AS yn
+  FROM hourly
+  WINDOW w AS (PARTITION BY service_area, loadprofile, segment ORDER BY datetime)
+)
+SELECT service_area, loadprofile, segment, CAST(datetime AS DATE) AS tradedate,
+  CAST(hour(datetime) AS INTEGER) AS hour,
+  CASE WHEN y < 0 THEN 'to_export' ELSE 'to_import' END AS direction,
+  y1 AS load_before, y AS load_after, y - y1 AS ramp_rate,
+  CASE WHEN t2 = datetime - INTERVAL 2 HOUR AND tn = datetime + INTERVAL 1 HOUR THEN (yn - y2) / 3 END AS ramp_3h,
+  CAST(greatest(is_filled, f1) AS INTEGER) AS is_filled
+FROM staged
+WHERE t1 = datetime - INTERVAL 1 HOUR AND ((y < 0) <> (y1 < 0))"""

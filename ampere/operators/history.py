@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampere import COUNT_MEASURES, SERIES_KEYS, TARGET
-from ampere.functions.expr import clip, div0, flag, hour_index, weekday
+from ampere.functions.expr import add_hours, clip, div0, flag, hour_index, weekday
 
 DELAY_HOURS = 336
 
@@ -234,3 +234,39 @@ def transition_frequency(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
         ),
     )
     return staged.join(per_hour, [*keys, "_h"], "left").drop("_x", "_h", "_chg")
+
+
+def net_load_crossings(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Every hour at which a series' net load changes sign from the hour before.
+
+    Export means net load below zero. A crossing is an hour whose export state
+    differs from that of the immediately preceding hour of the same series;
+    the first hour of a series has none. Each crossing carries its direction
+    (``to_export`` or ``to_import``), the loads on both sides, the one-hour
+    ramp across it and the mean hourly ramp over the three hours around it
+    (from two hours before to one hour after; null at a series edge or gap).
+    These are the hours where solar output pushes the duck curve through zero.
+    """
+    w = Window.partitionBy(*keys).orderBy("datetime")
+    y = F.col(TARGET)
+    staged = df.select(
+        *keys, "datetime", y.alias("_y"), F.col("is_filled").alias("_filled"),
+        F.lag("datetime").over(w).alias("_t1"), F.lag(y).over(w).alias("_y1"),
+        F.lag("is_filled").over(w).alias("_f1"),
+        F.lag("datetime", 2).over(w).alias("_t2"), F.lag(y, 2).over(w).alias("_y2"),
+        F.lead("datetime").over(w).alias("_tn"), F.lead(y).over(w).alias("_yn"),
+    )
+    one_hour_before = add_hours("datetime", F.lit(-1))
+    crossing = (F.col("_t1") == one_hour_before) & ((F.col("_y") < 0) != (F.col("_y1") < 0))
+    around = (F.col("_t2") == add_hours("datetime", F.lit(-2))) & (F.col("_tn") == add_hours("datetime", F.lit(1)))
+    return staged.where(crossing).select(
+        *keys,
+        F.to_date("datetime").alias("tradedate"),
+        F.hour("datetime").cast("int").alias("hour"),
+        F.when(F.col("_y") < 0, "to_export").otherwise("to_import").alias("direction"),
+        F.col("_y1").alias("load_before"),
+        F.col("_y").alias("load_after"),
+        (F.col("_y") - F.col("_y1")).alias("ramp_rate"),
+        F.when(around, (F.col("_yn") - F.col("_y2")) / 3).alias("ramp_3h"),
+        F.greatest(F.col("_filled"), F.col("_f1")).cast("int").alias("is_filled"),
+    )

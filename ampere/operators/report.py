@@ -291,3 +291,50 @@ def dashboard_export(hourly_view: DataFrame, out_dir: str, recent_days: int = 30
         order = [c for c in (*FORECAST_KEYS, "forecast_date", "time_period", "year_month") if c in frame.columns]
         frame.orderBy(*order).write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
     return matrix
+
+
+def segment_rollup_forecast(paired: DataFrame) -> DataFrame:
+    """Accuracy of forecasts summed over areas: per (profile, segment) and for the whole portfolio.
+
+    Paired forecast and actual hours are first summed per hour at both levels
+    in one grouping-sets aggregation (partial sums are taken before the
+    shuffle, so the portfolio's single group per hour never gathers raw rows).
+    Each level is then scored over its hours: error ``e = actual - predicted``,
+    ``mae``, ``rmse``, ``wape_pct = 100 * sum|e| / sum|actual|`` (null when the
+    actuals sum to zero) and ``bias = mean(predicted - actual)``, which is
+    positive when the summed forecast runs high. Energy is reported in MWh of
+    the summed kW loads. The portfolio level is labelled ``ALL``/``ALL``.
+    """
+    per_hour = paired.groupingSets(
+        [["load_profile", "load_segment", "forecast_datetime"], ["forecast_datetime"]],
+        "load_profile", "load_segment", "forecast_datetime",
+    ).agg(
+        F.sum("predicted_lossadjustedload").alias("_p"),
+        F.sum("actual_lossadjustedload").alias("_y"),
+        F.count(F.lit(1)).alias("_n"),
+        F.grouping_id().alias("_gid"),
+    )
+    portfolio = F.col("_gid") > 0
+    e = F.col("_y") - F.col("_p")
+    scored = per_hour.select(
+        F.when(portfolio, "portfolio").otherwise("segment").alias("level"),
+        F.when(portfolio, "ALL").otherwise(F.col("load_profile")).alias("load_profile"),
+        F.when(portfolio, "ALL").otherwise(F.col("load_segment")).alias("load_segment"),
+        "_p", "_y", "_n", e.alias("_e"),
+    )
+    agg = scored.groupBy("level", "load_profile", "load_segment").agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.sum("_n").alias("n_series_hours"),
+        (F.sum("_y") / 1000).alias("actual_mwh"),
+        (F.sum("_p") / 1000).alias("predicted_mwh"),
+        F.avg(F.abs("_e")).alias("mae"),
+        F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("rmse"),
+        F.sum(F.abs("_e")).alias("_abs_e"),
+        F.sum(F.abs("_y")).alias("_abs_y"),
+        F.avg(-F.col("_e")).alias("bias"),
+    )
+    return agg.select(
+        "level", "load_profile", "load_segment", F.col("n_hours").cast("int").alias("n_hours"),
+        F.col("n_series_hours").cast("long").alias("n_series_hours"), "actual_mwh", "predicted_mwh", "mae", "rmse",
+        F.when(F.col("_abs_y") > 0, 100 * F.col("_abs_e") / F.col("_abs_y")).alias("wape_pct"), "bias",
+    )

@@ -178,6 +178,11 @@ def measure_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir, history.measure_lags, cols)
 
 
+def net_load_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and day, the hours where net load changes sign and the ramp around each crossing."""
+    return history.net_load_crossings(hourly_series(spark, data_dir))
+
+
 def daily_gen_load_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir, history.daily_gen_load_ratio, ["daily_gen_load_ratio"])
 
@@ -322,6 +327,11 @@ def forecast_actual_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.forecast_actual_join(forecasts(spark, data_dir), hourly_series(spark, data_dir))
 
 
+def segment_rollup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast accuracy of the series summed per (profile, segment) and over the whole portfolio."""
+    return report.segment_rollup_forecast(forecast_actual_join(spark, data_dir))
+
+
 def hourly_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.hourly_forecast_metrics(forecast_actual_join(spark, data_dir))
 

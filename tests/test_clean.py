@@ -1,6 +1,6 @@
 import pytest
 
-from ampere.operators import clean_sql
+from ampere.operators import clean_sql, report_sql
 from ampere.plans import jobs
 from tests.compare import assert_same
 
@@ -13,6 +13,9 @@ CASES = [
     ("time_split", clean_sql.TIME_SPLIT_SQL),
     ("rate_group_fanout", clean_sql.RATE_GROUP_FANOUT_SQL),
     ("meter_floor_filter", clean_sql.METER_FLOOR_FILTER_SQL),
+    ("net_load_crossings", clean_sql.NET_LOAD_CROSSINGS_SQL),
+    ("forecast_actual_join", report_sql.FORECAST_ACTUAL_JOIN_SQL),
+    ("segment_rollup_forecast", report_sql.SEGMENT_ROLLUP_FORECAST_SQL),
 ]
 
 

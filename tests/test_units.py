@@ -273,3 +273,17 @@ def test_dashboard_export_writes_five_extracts_that_read_back(spark, data_root,
                                                   "time_period").distinct().count()
     assert read["last_30_days"].count() > 0 and read["last_12_months"].count() > 0
     assert read["decision_matrix"].columns == matrix.columns
+
+
+def test_net_load_crossings_needs_consecutive_hours(spark):
+    t0 = dt.datetime(2025, 3, 1, 5)
+    loads = {0: 5.0, 1: -1.0, 2: -2.0, 3: 0.0, 4: 3.0, 6: -4.0, 7: None, 8: 2.0}
+    rows = [("A1", "RES", "SOLAR", t0 + dt.timedelta(hours=h), y, 0) for h, y in loads.items()]
+    rows.append(("A2", "RES", "SOLAR", t0, -1.0, 1))
+    df = spark.createDataFrame(rows, "service_area string, loadprofile string, segment string, "
+                                     "datetime timestamp_ntz, lossadjustedload double, is_filled int")
+    got = sorted((r.service_area, r.hour, r.direction, r.ramp_rate, r.ramp_3h)
+                 for r in history.net_load_crossings(df).collect())
+    # 5->-1 at hour 6 and -2->0 at hour 8 (zero is import); the jump over the missing hour 10
+    # and the comparisons with the null at hour 12 are not crossings.
+    assert got == [("A1", 6, "to_export", -6.0, None), ("A1", 8, "to_import", 2.0, (3.0 - -1.0) / 3)]
