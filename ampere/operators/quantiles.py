@@ -5,8 +5,11 @@ series (bounded by its time span) but not for raw readings, where one area
 may hold a third of all rows. ``grouped_percentiles`` ranks small groups
 directly (one sort per group, all requested percentiles at once). Large
 groups are first narrowed to a thin band of candidate values around each
-requested percentile with ``percentile_approx``; exact ranks are then found
-inside the bands only, offset by the count of values below each band.
+requested percentile with ``percentile_approx``; inside a band, rows are
+first counted per distinct value (a partial aggregation), and the distinct
+values are ranked by their cumulative counts, offset by the count of values
+below the band. A value repeated across a third of all rows is then one row
+of the band, not a third of the table in one task.
 """
 
 from __future__ import annotations
@@ -16,9 +19,13 @@ from pyspark.sql import functions as F
 
 
 def _interpolate(picked: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Rows hold value ``_x`` at ranks ``_r`` to ``_r_end`` (0-based); pick the two ranks around each percentile."""
+    def covers(pos):
+        return (F.col("_r") <= F.col(pos)) & (F.col("_r_end") >= F.col(pos))
+
     per_p = picked.groupBy(*keys, "_i").agg(
-        F.max(F.when(F.col("_r") == F.col("_lo_pos"), F.col("_x"))).alias("_a"),
-        F.max(F.when(F.col("_r") == F.col("_hi_pos"), F.col("_x"))).alias("_b"),
+        F.max(F.when(covers("_lo_pos"), F.col("_x"))).alias("_a"),
+        F.max(F.when(covers("_hi_pos"), F.col("_x"))).alias("_b"),
         F.first("_frac").alias("_frac"),
     )
     per_p = per_p.withColumn("_v", F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac"))
@@ -57,7 +64,8 @@ def grouped_percentiles(
     # Small groups: rank every value once.
     small = joined.where(F.col("_n") < small_group)
     ranked = small.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_x")) - 1)
-    ranked = pos_cols(ranked.withColumn("_q", F.explode(_positions(plist))).select("*", "_q.*"))
+    ranked = pos_cols(ranked.withColumn("_r_end", F.col("_r")).withColumn("_q", F.explode(_positions(plist)))
+                      .select("*", "_q.*"))
     small_out = _interpolate(
         ranked.where((F.col("_r") == F.col("_lo_pos")) | (F.col("_r") == F.col("_hi_pos"))), keys, names)
 
@@ -71,11 +79,30 @@ def grouped_percentiles(
         for i, p in enumerate(plist)
     ])
     banded = large.join(sketch, keys).withColumn("_b", F.explode(bands)).select(*keys, "_x", "_n", "_b.*")
-    below = banded.groupBy(*keys, "_i").agg(F.count_if(F.col("_x") < F.col("_blo")).alias("_below"))
-    cand = banded.where((F.col("_x") >= F.col("_blo")) & (F.col("_x") <= F.col("_bhi")))
-    w = Window.partitionBy(*keys, "_i").orderBy("_x")
-    cand = cand.withColumn("_rank", F.row_number().over(w) - 1).join(below, [*keys, "_i"])
-    cand = pos_cols(cand.withColumn("_r", F.col("_rank") + F.col("_below")))
-    large_out = _interpolate(
-        cand.where((F.col("_r") == F.col("_lo_pos")) | (F.col("_r") == F.col("_hi_pos"))), keys, names)
+    in_band = (F.col("_x") >= F.col("_blo")) & (F.col("_x") <= F.col("_bhi"))
+    # Per band: rows below it and in it, and the nearest values just outside it, which the
+    # interpolation may need when ties or a small group make the band as narrow as one value.
+    edge = banded.groupBy(*keys, "_i").agg(
+        F.first("_n").alias("_n"), F.first("_p").alias("_p"),
+        F.count_if(F.col("_x") < F.col("_blo")).alias("_below"), F.count_if(in_band).alias("_inband"),
+        F.max(F.when(F.col("_x") < F.col("_blo"), F.col("_x"))).alias("_under"),
+        F.min(F.when(F.col("_x") > F.col("_bhi"), F.col("_x"))).alias("_over"),
+    )
+    counted = banded.where(in_band).groupBy(*keys, "_i", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys, "_i").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = counted.withColumn("_cum", F.sum("_c").over(w)).join(edge, [*keys, "_i"])
+    cols = [*keys, "_i", "_x", "_n", "_p", "_r", "_r_end"]
+    inside = counted.withColumns({
+        "_r": F.col("_below") + F.col("_cum") - F.col("_c"),
+        "_r_end": F.col("_below") + F.col("_cum") - 1,
+    }).select(*cols)
+    under = edge.where(F.col("_under").isNotNull()).withColumns(
+        {"_x": F.col("_under"), "_r": F.col("_below") - 1, "_r_end": F.col("_below") - 1}).select(*cols)
+    over = edge.where(F.col("_over").isNotNull()).withColumns(
+        {"_x": F.col("_over"), "_r": F.col("_below") + F.col("_inband"),
+         "_r_end": F.col("_below") + F.col("_inband")}).select(*cols)
+    cand = pos_cols(inside.unionByName(under).unionByName(over))
+    covers_lo = (F.col("_r") <= F.col("_lo_pos")) & (F.col("_r_end") >= F.col("_lo_pos"))
+    covers_hi = (F.col("_r") <= F.col("_hi_pos")) & (F.col("_r_end") >= F.col("_hi_pos"))
+    large_out = _interpolate(cand.where(covers_lo | covers_hi), keys, names)
     return small_out.unionByName(large_out)

@@ -171,6 +171,37 @@ def test_grouped_percentiles_match_exact(spark, small_group):
             assert got[k][n] == pytest.approx(want[k][n])
 
 
+@pytest.mark.parametrize("small_group", [1, 10 ** 9])
+def test_grouped_percentiles_with_one_value_in_a_third_of_rows(spark, small_group):
+    rng = random.Random(11)
+    rows = [("hot", 0.0 if i % 3 == 0 else rng.uniform(-5, 5)) for i in range(6000)]
+    rows += [("hot", None), ("cold", 1.0), ("cold", 3.0), ("cold", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = {"p10": 0.1, "p33": 1 / 3, "p34": 0.34, "p50": 0.5, "p90": 0.9, "p100": 1.0}
+    got = {r.k: r for r in quantiles.grouped_percentiles(df, ["k"], "v", probs, small_group=small_group).collect()}
+    want = {r.k: r for r in df.groupBy("k").agg(*[F.percentile("v", p).alias(n) for n, p in probs.items()]).collect()}
+    assert set(got) == set(want) == {"hot", "cold"}
+    for k in want:
+        for n in probs:
+            assert got[k][n] == pytest.approx(want[k][n])
+
+
+def test_grouped_percentiles_on_many_small_tied_groups(spark):
+    rng = random.Random(5)
+    rows = []
+    for g in range(60):
+        spread = rng.choice([1, 3, 20, 1000])
+        rows += [(f"g{g}", float(rng.randint(0, spread))) for _ in range(rng.randint(1, 80))]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = {"p0": 0.0, "p01": 0.01, "p30": 0.3, "p37": 0.37, "p50": 0.5, "p99": 0.99, "p100": 1.0}
+    got = {r.k: r for r in quantiles.grouped_percentiles(df, ["k"], "v", probs, small_group=1).collect()}
+    want = {r.k: r for r in df.groupBy("k").agg(*[F.percentile("v", p).alias(n) for n, p in probs.items()]).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        for n in probs:
+            assert got[k][n] == pytest.approx(want[k][n]), (k, n)
+
+
 def test_global_position(spark):
     df = spark.range(500).select((F.col("id") * 7919 % 500).alias("v")).repartition(7)
     out = ordering.with_global_position(df, [F.col("v").desc()]).collect()
