@@ -87,10 +87,10 @@ def stitch_submissions(
     return per_hour.where(keep).drop("cutoff_date")
 
 
-def hourly_rollup(rows: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    """Sum the nine measures per series and hour; a group whose values are all null sums to 0."""
+def hourly_rollup(rows: DataFrame, keys=SERIES_KEYS, measures=MEASURES) -> DataFrame:
+    """Sum the measures per series and hour; a group whose values are all null sums to 0."""
     return rows.groupBy(*keys, "datetime").agg(
-        *[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in MEASURES],
+        *[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in measures],
         F.min("submission").alias("submission"),
     )
 
@@ -121,24 +121,32 @@ def gap_fill_interpolate(hourly: DataFrame, keys=SERIES_KEYS, measures=MEASURES)
     return step.withColumns(out).select(*keys, "datetime", *measures, "submission", "is_filled")
 
 
-def build_hourly_series(typed: DataFrame, as_of=DEFAULT_AS_OF, delay_days: int = DELAY_DAYS) -> tuple[DataFrame, DataFrame]:
+def build_hourly_series(
+    typed: DataFrame, as_of=DEFAULT_AS_OF, delay_days: int = DELAY_DAYS, measures=MEASURES,
+) -> tuple[DataFrame, DataFrame]:
     """Typed valid submissions to (dense hourly series, per-series cutoff).
 
     Re-delivered copies need not be removed first: they share a natural key
     and collapse in ``latest_per_natural_key``. Raw rows are shuffled once;
-    the series-hour rows are shuffled once more, by series.
+    the series-hour rows are shuffled once more, by series. Only ``measures``
+    are carried: the latest-row pick keeps whole rows, which column pruning
+    cannot see through, so a job that needs only the target names it here and
+    its scan and both shuffles stay that narrow. The choice of row does not
+    depend on the measures, so every measure's values are the same either way.
     """
-    latest = latest_per_natural_key(typed.where(F.col("rategroup").isNotNull()))
+    measures = list(measures)
+    carried = [c for c in typed.columns if c not in MEASURES or c in measures]
+    latest = latest_per_natural_key(typed.select(*carried).where(F.col("rategroup").isNotNull()))
     # Pre-aggregate rate groups to series-hours; this reuses the shuffle above.
     per_hour = latest.groupBy(*SERIES_KEYS, "tradedate", "hour", "submission").agg(
-        *[F.sum(m).alias(m) for m in MEASURES],
+        *[F.sum(m).alias(m) for m in measures],
         F.first("datetime").alias("datetime"),
     )
     with_cutoff = with_final_cutoff(per_hour, as_of, delay_days)
     cutoff = with_cutoff.groupBy(*SERIES_KEYS).agg(F.max("cutoff_date").alias("cutoff_date"))
     stitched = stitch_submissions(with_cutoff, as_of, delay_days)
-    hourly = hourly_rollup(stitched)
-    return gap_fill_interpolate(hourly), cutoff
+    hourly = hourly_rollup(stitched, measures=measures)
+    return gap_fill_interpolate(hourly, measures=measures), cutoff
 
 
 def time_interpolate(df: DataFrame, cols: list[str], keys=SERIES_KEYS, time: str = "datetime") -> DataFrame:

@@ -31,12 +31,18 @@ def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter.valid_readings(read_table(spark, data_dir, "meter_readings"))
 
 
-def hourly_series(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """The dense, gap-filled hourly series of every (area, profile, segment)."""
-    hourly, _ = clean.build_hourly_series(meter.valid_rows(read_table(spark, data_dir, "meter_readings")), as_of)
+def hourly_series(spark: SparkSession, data_dir: str, as_of=AS_OF, measures=MEASURES) -> DataFrame:
+    """The dense, gap-filled hourly series of every (area, profile, segment), carrying ``measures``."""
+    raw = read_table(spark, data_dir, "meter_readings")
+    hourly, _ = clean.build_hourly_series(meter.valid_rows(raw), as_of, measures=measures)
     return hourly
 
 
+def target_series(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The hourly series with the target as its only measure, for jobs that read nothing else."""
+    return hourly_series(spark, data_dir, as_of, measures=[TARGET])
+
+
 # ---------------------------------------------------------------- ingest and series
 
 def meter_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +64,7 @@ def hourly_series_build(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def duck_curve_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.duck_curve_profile(hourly_series(spark, data_dir))
+    return clean.duck_curve_profile(target_series(spark, data_dir))
 
 
 def meter_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +81,16 @@ def meter_floor_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outlier_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = clean.iqr_outlier_cap(hourly_series(spark, data_dir))
+    out = clean.iqr_outlier_cap(target_series(spark, data_dir))
     return out.select(*SERIES_KEYS, "datetime", TARGET, "q1", "q3", F.col("outliers_15").cast("long"), "capped")
 
 
 def data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.data_coverage(hourly_series(spark, data_dir))
+    return clean.data_coverage(target_series(spark, data_dir))
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = clean.time_split(hourly_series(spark, data_dir))
+    split = clean.time_split(target_series(spark, data_dir))
     return split.select(*SERIES_KEYS, "datetime", TARGET, "split")
 
 
@@ -99,7 +105,7 @@ def rate_group_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_window(spark: SparkSession, data_dir: str) -> DataFrame:
     end = "2025-06-30 23:00:00"
-    out = clean.history_window(hourly_series(spark, data_dir), end)
+    out = clean.history_window(target_series(spark, data_dir), end)
     return out.select(*SERIES_KEYS, "datetime", TARGET)
 
 
@@ -180,7 +186,7 @@ def measure_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_load_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and day, the hours where net load changes sign and the ramp around each crossing."""
-    return history.net_load_crossings(hourly_series(spark, data_dir))
+    return history.net_load_crossings(target_series(spark, data_dir))
 
 
 def daily_gen_load_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +330,7 @@ def forecast_publish(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def forecast_actual_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.forecast_actual_join(forecasts(spark, data_dir), hourly_series(spark, data_dir))
+    return report.forecast_actual_join(forecasts(spark, data_dir), target_series(spark, data_dir))
 
 
 def segment_rollup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,14 +395,14 @@ def recent_forecasts(spark: SparkSession, data_dir: str, now: str = "2025-07-15
 # ---------------------------------------------------------------- data quality and monitoring
 
 def forecast_health(spark: SparkSession, data_dir: str, day: str = "2025-07-01") -> DataFrame:
-    series = hourly_series(spark, data_dir).where(F.col("loadprofile").isin("RES", "MEDCI", "SMLCOM")).select(
+    series = target_series(spark, data_dir).where(F.col("loadprofile").isin("RES", "MEDCI", "SMLCOM")).select(
         "service_area", F.col("loadprofile").alias("load_profile"), F.col("segment").alias("load_segment")
     ).distinct()
     return quality.forecast_health(forecasts(spark, data_dir), series, day)
 
 
 def incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.incomplete_days(hourly_series(spark, data_dir))
+    return quality.incomplete_days(target_series(spark, data_dir))
 
 
 def spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -579,11 +585,11 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.expanding_folds(hourly_series(spark, data_dir))
+    return sampling.expanding_folds(target_series(spark, data_dir))
 
 
 def recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.recency_weights(hourly_series(spark, data_dir)).select(*SERIES_KEYS, "datetime", "weight")
+    return sampling.recency_weights(target_series(spark, data_dir)).select(*SERIES_KEYS, "datetime", "weight")
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
