@@ -1,0 +1,19 @@
+import pytest
+
+from ampere.operators import history_sql
+from ampere.plans import jobs
+from tests.compare import assert_same
+
+CASES = [
+    ("measure_lags", history_sql.MEASURE_LAGS_SQL),
+    ("same_weekday_lags", history_sql.SAME_WEEKDAY_LAGS_SQL),
+    ("weekly_growth", history_sql.WEEKLY_GROWTH_SQL),
+    ("delayed_moving_average", history_sql.DELAYED_MOVING_AVERAGE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, name, sql, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(getattr(jobs, name)(spark, data_dir), sql, data_dir)
