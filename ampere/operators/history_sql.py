@@ -49,3 +49,38 @@ SELECT service_area, loadprofile, segment, datetime,
   avg(lossadjustedload) OVER (PARTITION BY service_area, loadprofile, segment ORDER BY datetime
                               ROWS BETWEEN 671 PRECEDING AND 504 PRECEDING) AS load_ma_7d_lag_3w
 FROM hourly"""
+
+_DELAYS = [336, 360, 504, 672]
+
+DELAYED_LAGS_SQL = "WITH " + HOURLY_SERIES_CTE + """
+SELECT h.service_area, h.loadprofile, h.segment, h.datetime,
+  """ + ",\n  ".join(
+    [f"l{n}.lossadjustedload AS lossadjustedload_lag_{n}h" for n in _DELAYS]
+    + [f"CAST(l{n}.lossadjustedload < 0 AS DOUBLE) AS is_net_export_lag_{n}h" for n in _DELAYS]
+    + [f"CAST(l{n}.lossadjustedload >= 0 AS DOUBLE) AS is_net_import_lag_{n}h" for n in _DELAYS]
+    + [f"CASE WHEN l{n}.datetime IS NOT NULL THEN coalesce(l{n}.loadlal / nullif(l{n}.loadmetercount, 0), 0) END"
+       f" AS load_per_meter_lag_{n}h" for n in (336, 504)]
+    + [f"CASE WHEN l{n}.datetime IS NOT NULL THEN coalesce(l{n}.genlal / nullif(l{n}.genmetercount, 0), 0) END"
+       f" AS gen_per_meter_lag_{n}h" for n in (336, 504)]
+) + """
+FROM hourly h
+""" + "\n".join(_offset_join(f"l{n}", n) for n in _DELAYS)
+
+PER_METER_LOAD_SQL = "WITH " + HOURLY_SERIES_CTE + """
+SELECT service_area, loadprofile, segment, datetime,
+  coalesce(loadlal / nullif(loadmetercount, 0), 0) AS load_per_meter,
+  coalesce(genlal / nullif(genmetercount, 0), 0) AS gen_per_meter,
+  coalesce(lossadjustedload / nullif(metercount, 0), 0) AS net_load_per_meter,
+  least(abs(coalesce(genlal / nullif(loadlal, 0), 0)), 10.0) AS hourly_gen_ratio
+FROM hourly"""
+
+EXPORT_STATE_SQL = "WITH " + HOURLY_SERIES_CTE + """,
+ratio AS (
+  SELECT *, coalesce(-genlal / nullif(loadlal, 0), 0) AS r FROM hourly
+)
+SELECT service_area, loadprofile, segment, datetime,
+  CAST(lossadjustedload < 0 AS INTEGER) AS is_net_export,
+  CAST(lossadjustedload >= 0 AS INTEGER) AS is_net_import,
+  CASE WHEN r <= 0 THEN 0 WHEN r <= 0.25 THEN 1 WHEN r <= 0.75 THEN 2 ELSE 3 END AS export_level,
+  least(abs(lossadjustedload), 100000.0) AS abs_net_load
+FROM ratio"""

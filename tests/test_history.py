@@ -1,6 +1,6 @@
 import pytest
 
-from ampere.operators import history_sql
+from ampere.operators import calendar_sql, history_sql
 from ampere.plans import jobs
 from tests.compare import assert_same
 
@@ -9,6 +9,10 @@ CASES = [
     ("same_weekday_lags", history_sql.SAME_WEEKDAY_LAGS_SQL),
     ("weekly_growth", history_sql.WEEKLY_GROWTH_SQL),
     ("delayed_moving_average", history_sql.DELAYED_MOVING_AVERAGE_SQL),
+    ("delayed_lags", history_sql.DELAYED_LAGS_SQL),
+    ("per_meter_load", history_sql.PER_METER_LOAD_SQL),
+    ("export_state", history_sql.EXPORT_STATE_SQL),
+    ("cyclical_encoding", calendar_sql.CYCLICAL_ENCODING_SQL),
 ]
 
 
