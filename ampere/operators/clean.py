@@ -262,7 +262,7 @@ def meter_threshold(typed: DataFrame, keys=SERIES_KEYS) -> DataFrame:
         F.max_by(F.struct("tradedate", "daily_mean"), F.struct(F.col("change"), F.datediff(F.lit("2100-01-01"), F.col("tradedate")))).alias("j")
     )
     pct = grouped_percentiles(rows, list(keys), "metercount", {"p25": 0.25, "p50": 0.5})
-    series = rows.select(*keys).distinct()
+    series = daily.select(*keys).distinct()
     out = series.join(pct, list(keys), "left").join(jumps, list(keys), "left")
     return out.select(
         *keys,

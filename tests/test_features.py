@@ -13,6 +13,10 @@ CASES = [
     ("per_meter_load", history_sql.PER_METER_LOAD_SQL),
     ("export_state", history_sql.EXPORT_STATE_SQL),
     ("cyclical_encoding", calendar_sql.CYCLICAL_ENCODING_SQL),
+    ("calendar_features", calendar_sql.CALENDAR_FEATURES_SQL),
+    ("load_period_flags", calendar_sql.LOAD_PERIOD_FLAGS_SQL),
+    ("period_position", calendar_sql.PERIOD_POSITION_SQL),
+    ("holiday_flags", calendar_sql.HOLIDAY_FLAGS_SQL),
 ]
 
 
