@@ -406,7 +406,7 @@ def incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.spike_days(hourly_series(spark, data_dir))
+    return quality.spike_days(target_series(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,6 +439,8 @@ def submission_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_revision_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = meter.valid_rows(read_table(spark, data_dir, "meter_readings")).where(F.col("rategroup").isNotNull())
+    # Only the target is compared; selecting it before the latest-row pick keeps the scan and shuffle narrow.
+    typed = typed.select(*meter.NATURAL_KEY, "created", "reading_id", TARGET)
     return quality.final_revision_delta(clean.latest_per_natural_key(typed))
 
 
