@@ -51,3 +51,73 @@ SELECT level, load_profile, load_segment, CAST(count(*) AS INTEGER) AS n_hours,
   CASE WHEN sum(abs(y)) > 0 THEN 100 * sum(abs(e)) / sum(abs(y)) END AS wape_pct, avg(-e) AS bias
 FROM scored
 GROUP BY level, load_profile, load_segment"""
+
+# Reporting periods of the day, [first hour, end hour): solar series try the solar periods first.
+_PERIOD_CASE = """CASE
+    WHEN load_segment = 'SOLAR' AND hour(forecast_datetime) >= 7 AND hour(forecast_datetime) < 10 THEN 'Solar Ramp Up'
+    WHEN load_segment = 'SOLAR' AND hour(forecast_datetime) >= 11 AND hour(forecast_datetime) < 14 THEN 'Solar Peak'
+    WHEN load_segment = 'SOLAR' AND hour(forecast_datetime) >= 15 AND hour(forecast_datetime) < 18 THEN 'Duck Curve'
+    WHEN load_segment = 'SOLAR' AND hour(forecast_datetime) >= 19 AND hour(forecast_datetime) < 21
+      THEN 'Solar Evening Peak'
+    WHEN hour(forecast_datetime) >= 6 AND hour(forecast_datetime) < 9 THEN 'Morning Peak'
+    WHEN hour(forecast_datetime) >= 10 AND hour(forecast_datetime) < 15 THEN 'Midday'
+    WHEN hour(forecast_datetime) >= 16 AND hour(forecast_datetime) < 21 THEN 'Evening Peak'
+    ELSE 'Off Peak' END"""
+
+
+def _tier_case(metric: str) -> str:
+    """Performance tier bounds: 15/25/35 for solar series, 10/20/30 for the others."""
+    return f"""CASE WHEN {metric} IS NULL THEN NULL
+    WHEN {metric} <= CASE WHEN load_segment = 'SOLAR' THEN 15 ELSE 10 END THEN 'Excellent'
+    WHEN {metric} <= CASE WHEN load_segment = 'SOLAR' THEN 25 ELSE 20 END THEN 'Good'
+    WHEN {metric} <= CASE WHEN load_segment = 'SOLAR' THEN 35 ELSE 30 END THEN 'Acceptable'
+    ELSE 'Needs Improvement' END"""
+
+
+TIME_PERIOD_LABEL_SQL = "WITH " + FORECAST_ACTUAL_CTE + """
+SELECT service_area, load_profile, load_segment, forecast_datetime, """ + _PERIOD_CASE + """ AS time_period
+FROM paired"""
+
+HOURLY_METRICS_CTE = FORECAST_ACTUAL_CTE + """,
+errors AS (
+  SELECT *, abs(actual_lossadjustedload - predicted_lossadjustedload) AS absolute_error,
+    100 * abs(actual_lossadjustedload - predicted_lossadjustedload) / greatest(abs(actual_lossadjustedload), 1)
+      AS percentage_error
+  FROM paired
+),
+capped AS (
+  SELECT *, CASE WHEN load_segment = 'SOLAR' THEN least(percentage_error, 50) ELSE percentage_error END
+    AS primary_metric
+  FROM errors
+),
+hourly_metrics AS (
+  SELECT service_area, load_profile, load_segment, forecast_datetime, actual_lossadjustedload,
+    predicted_lossadjustedload, absolute_error, percentage_error, primary_metric,
+    CASE WHEN isodow(forecast_datetime) >= 6 THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+    """ + _PERIOD_CASE + """ AS time_period,
+    """ + _tier_case("primary_metric") + """ AS performance_tier,
+    CAST(abs(actual_lossadjustedload) < 20000 AS INTEGER) AS is_transition_region,
+    CASE load_profile WHEN 'RES' THEN 'Residential' WHEN 'MEDCI' THEN 'Medium Commercial'
+      WHEN 'SMLCOM' THEN 'Small Commercial' ELSE 'Other' END AS customer_type
+  FROM capped
+)"""
+
+HOURLY_FORECAST_METRICS_SQL = "WITH " + HOURLY_METRICS_CTE + """
+SELECT * FROM hourly_metrics"""
+
+DAILY_FORECAST_SUMMARY_SQL = "WITH " + HOURLY_METRICS_CTE + """,
+daily AS (
+  SELECT service_area, load_profile, load_segment, CAST(forecast_datetime AS DATE) AS forecast_date,
+    sum(actual_lossadjustedload) / 1000 AS total_actual_mwh,
+    sum(abs(actual_lossadjustedload)) / 1000 AS volume_mwh,
+    CASE WHEN load_segment = 'SOLAR'
+      THEN 100 * sum(absolute_error) / nullif(sum(abs(actual_lossadjustedload)), 0)
+      ELSE avg(percentage_error) END AS daily_primary_metric,
+    100 * avg(CASE WHEN performance_tier IN ('Excellent', 'Good') THEN 1.0 ELSE 0.0 END) AS success_rate_pct,
+    count(*) AS n
+  FROM hourly_metrics
+  GROUP BY service_area, load_profile, load_segment, CAST(forecast_datetime AS DATE)
+)
+SELECT service_area, load_profile, load_segment, forecast_date, total_actual_mwh, volume_mwh, daily_primary_metric,
+  """ + _tier_case("daily_primary_metric") + """ AS daily_performance_tier, success_rate_pct, n
+FROM daily"""

@@ -16,6 +16,9 @@ CASES = [
     ("net_load_crossings", clean_sql.NET_LOAD_CROSSINGS_SQL),
     ("forecast_actual_join", report_sql.FORECAST_ACTUAL_JOIN_SQL),
     ("segment_rollup_forecast", report_sql.SEGMENT_ROLLUP_FORECAST_SQL),
+    ("time_period_label", report_sql.TIME_PERIOD_LABEL_SQL),
+    ("hourly_forecast_metrics", report_sql.HOURLY_FORECAST_METRICS_SQL),
+    ("daily_forecast_summary", report_sql.DAILY_FORECAST_SUMMARY_SQL),
 ]
 
 
