@@ -84,3 +84,36 @@ SELECT service_area, loadprofile, segment, datetime,
   CASE WHEN r <= 0 THEN 0 WHEN r <= 0.25 THEN 1 WHEN r <= 0.75 THEN 2 ELSE 3 END AS export_level,
   least(abs(lossadjustedload), 100000.0) AS abs_net_load
 FROM ratio"""
+
+DAILY_GEN_LOAD_RATIO_SQL = "WITH " + HOURLY_SERIES_CTE + """,
+daily AS (
+  SELECT service_area, loadprofile, segment, CAST(datetime AS DATE) AS date,
+    least(greatest(coalesce(abs(sum(genlal)) / nullif(sum(loadlal), 0), 0), 0), 5) AS ratio
+  FROM hourly
+  GROUP BY service_area, loadprofile, segment, CAST(datetime AS DATE)
+)
+SELECT h.service_area, h.loadprofile, h.segment, h.datetime, d.ratio AS daily_gen_load_ratio
+FROM hourly h
+LEFT JOIN daily d ON d.service_area = h.service_area AND d.loadprofile = h.loadprofile AND d.segment = h.segment
+  AND d.date = CAST(h.datetime AS DATE) - 14"""
+
+EXPORT_PROBABILITY_SQL = "WITH " + HOURLY_SERIES_CTE + """,
+flags AS (
+  SELECT service_area, loadprofile, segment, datetime, CASE WHEN lossadjustedload < 0 THEN 1.0 ELSE 0.0 END AS x
+  FROM hourly
+),
+by_hour AS (
+  SELECT *, avg(x) OVER (PARTITION BY service_area, loadprofile, segment, hour(datetime) ORDER BY datetime
+                         RANGE BETWEEN INTERVAL 43 DAY PRECEDING AND INTERVAL 14 DAY PRECEDING) AS p_hour
+  FROM flags
+)
+SELECT b.service_area, b.loadprofile, b.segment, b.datetime,
+  coalesce(b.p_hour, 0.5) AS historical_export_probability_by_hour,
+  coalesce((coalesce(w2.x, 0) + coalesce(w3.x, 0) + coalesce(w4.x, 0) + coalesce(w5.x, 0))
+    / nullif(CAST(w2.x IS NOT NULL AS INTEGER) + CAST(w3.x IS NOT NULL AS INTEGER)
+             + CAST(w4.x IS NOT NULL AS INTEGER) + CAST(w5.x IS NOT NULL AS INTEGER), 0), 0.5)
+    AS historical_export_probability_by_hour_dow
+FROM by_hour b
+""" + "\n".join(
+    f"LEFT JOIN flags w{w} ON w{w}.service_area = b.service_area AND w{w}.loadprofile = b.loadprofile"
+    f" AND w{w}.segment = b.segment AND w{w}.datetime = b.datetime - INTERVAL {7 * w} DAY" for w in (2, 3, 4, 5))

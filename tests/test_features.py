@@ -17,6 +17,8 @@ CASES = [
     ("load_period_flags", calendar_sql.LOAD_PERIOD_FLAGS_SQL),
     ("period_position", calendar_sql.PERIOD_POSITION_SQL),
     ("holiday_flags", calendar_sql.HOLIDAY_FLAGS_SQL),
+    ("daily_gen_load_ratio", history_sql.DAILY_GEN_LOAD_RATIO_SQL),
+    ("export_probability", history_sql.EXPORT_PROBABILITY_SQL),
 ]
 
 
