@@ -121,3 +121,64 @@ daily AS (
 SELECT service_area, load_profile, load_segment, forecast_date, total_actual_mwh, volume_mwh, daily_primary_metric,
   """ + _tier_case("daily_primary_metric") + """ AS daily_performance_tier, success_rate_pct, n
 FROM daily"""
+
+_RECOMMENDATION_CASE = """CASE current_performance_tier WHEN 'Excellent' THEN 'Deploy'
+    WHEN 'Good' THEN 'Deploy with Monitoring' WHEN 'Acceptable' THEN 'Limited Deployment'
+    WHEN 'Needs Improvement' THEN 'Do Not Deploy' END"""
+
+TIME_PERIOD_PERFORMANCE_SQL = "WITH " + HOURLY_METRICS_CTE + """,
+periods AS (
+  SELECT service_area, load_profile, load_segment, time_period,
+    100 * sum(absolute_error) / nullif(sum(abs(actual_lossadjustedload)), 0) AS wape,
+    avg(percentage_error) AS mape,
+    100 * avg(CASE WHEN performance_tier IN ('Excellent', 'Good') THEN 1.0 ELSE 0.0 END) AS success_rate_pct,
+    count(*) AS sample_size,
+    sum(abs(actual_lossadjustedload)) AS volume
+  FROM hourly_metrics
+  GROUP BY service_area, load_profile, load_segment, time_period
+),
+scored AS (
+  SELECT *, CASE WHEN load_segment = 'SOLAR' THEN wape ELSE mape END AS period_primary_metric,
+    volume / nullif(sum(volume) OVER (PARTITION BY service_area, load_profile, load_segment), 0)
+      AS business_priority_weight
+  FROM periods
+)
+SELECT service_area, load_profile, load_segment, time_period, period_primary_metric, wape, success_rate_pct,
+  sample_size, volume / 1000 AS total_volume_mwh, business_priority_weight,
+  """ + _tier_case("period_primary_metric") + """ AS period_performance_tier,
+  CAST(time_period IN ('Duck Curve', 'Evening Peak') AS INTEGER) AS is_critical_period
+FROM scored"""
+
+SEGMENT_SUMMARY_SQL = "WITH " + HOURLY_METRICS_CTE + """,
+series AS (
+  SELECT service_area, load_profile, load_segment,
+    CASE WHEN load_segment = 'SOLAR'
+      THEN 100 * sum(absolute_error) / nullif(sum(abs(actual_lossadjustedload)), 0)
+      ELSE avg(percentage_error) END AS current_primary_metric,
+    100 * avg(CASE WHEN performance_tier IN ('Excellent', 'Good') THEN 1.0 ELSE 0.0 END) AS success_rate_pct,
+    sum(abs(actual_lossadjustedload)) / 1000 AS total_volume_mwh, count(*) AS sample_size
+  FROM hourly_metrics
+  GROUP BY service_area, load_profile, load_segment
+),
+tiered AS (
+  SELECT *, """ + _tier_case("current_primary_metric") + """ AS current_performance_tier FROM series
+)
+SELECT service_area, load_profile, load_segment, current_primary_metric, current_performance_tier,
+  """ + _RECOMMENDATION_CASE + """ AS deployment_recommendation,
+  success_rate_pct, total_volume_mwh, sample_size,
+  CASE WHEN load_segment = 'SOLAR' THEN 'High' ELSE 'Medium' END AS business_priority,
+  CASE WHEN current_primary_metric < 20 THEN 'High' ELSE 'Medium' END AS roi_assessment
+FROM tiered"""
+
+DAILY_MODEL_PERFORMANCE_SQL = "WITH " + FORECAST_ACTUAL_CTE + """,
+errors AS (
+  SELECT *, actual_lossadjustedload AS y, predicted_lossadjustedload AS p,
+    actual_lossadjustedload - predicted_lossadjustedload AS e
+  FROM paired
+)
+SELECT service_area, load_profile, load_segment, CAST(forecast_datetime AS DATE) AS date, model_version,
+  count(*) AS n, avg(y) AS mean_actual, avg(p) AS mean_pred, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse,
+  100 * avg(abs(e) / abs(y)) FILTER (WHERE y <> 0) AS mape, avg(p - y) AS bias,
+  CASE WHEN var_pop(y) <> 0 THEN 1 - avg(e * e) / var_pop(y) END AS r2
+FROM errors
+GROUP BY service_area, load_profile, load_segment, CAST(forecast_datetime AS DATE), model_version"""

@@ -19,6 +19,9 @@ CASES = [
     ("time_period_label", report_sql.TIME_PERIOD_LABEL_SQL),
     ("hourly_forecast_metrics", report_sql.HOURLY_FORECAST_METRICS_SQL),
     ("daily_forecast_summary", report_sql.DAILY_FORECAST_SUMMARY_SQL),
+    ("time_period_performance", report_sql.TIME_PERIOD_PERFORMANCE_SQL),
+    ("segment_summary", report_sql.SEGMENT_SUMMARY_SQL),
+    ("daily_model_performance", report_sql.DAILY_MODEL_PERFORMANCE_SQL),
 ]
 
 
