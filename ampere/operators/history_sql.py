@@ -117,3 +117,24 @@ FROM by_hour b
 """ + "\n".join(
     f"LEFT JOIN flags w{w} ON w{w}.service_area = b.service_area AND w{w}.loadprofile = b.loadprofile"
     f" AND w{w}.segment = b.segment AND w{w}.datetime = b.datetime - INTERVAL {7 * w} DAY" for w in (2, 3, 4, 5))
+
+TRANSITION_FREQUENCY_SQL = "WITH " + HOURLY_SERIES_CTE + """,
+flags AS (
+  SELECT service_area, loadprofile, segment, datetime, hour(datetime) AS h,
+    CASE WHEN lossadjustedload < 0 THEN 1 ELSE 0 END AS x
+  FROM hourly
+),
+changes AS (
+  SELECT *, coalesce(abs(x - lag(x) OVER (PARTITION BY service_area, loadprofile, segment, h ORDER BY datetime)), 0)
+    AS change
+  FROM flags
+),
+hour_change AS (
+  SELECT service_area, loadprofile, segment, h, avg(change) AS f FROM changes GROUP BY ALL
+),
+marked AS (
+  SELECT *, CAST(f > avg(f) OVER (PARTITION BY service_area, loadprofile, segment) AS INTEGER) AS hi FROM hour_change
+)
+SELECT c.service_area, c.loadprofile, c.segment, c.datetime, m.f AS historical_transition_frequency_by_hour,
+  m.hi AS high_transition_probability_hour
+FROM changes c JOIN marked m USING (service_area, loadprofile, segment, h)"""

@@ -149,7 +149,7 @@ SELECT service_area, load_profile, load_segment, time_period, period_primary_met
   CAST(time_period IN ('Duck Curve', 'Evening Peak') AS INTEGER) AS is_critical_period
 FROM scored"""
 
-SEGMENT_SUMMARY_SQL = "WITH " + HOURLY_METRICS_CTE + """,
+SEGMENT_SUMMARY_CTE = HOURLY_METRICS_CTE + """,
 series AS (
   SELECT service_area, load_profile, load_segment,
     CASE WHEN load_segment = 'SOLAR'
@@ -162,23 +162,85 @@ series AS (
 ),
 tiered AS (
   SELECT *, """ + _tier_case("current_primary_metric") + """ AS current_performance_tier FROM series
-)
-SELECT service_area, load_profile, load_segment, current_primary_metric, current_performance_tier,
-  """ + _RECOMMENDATION_CASE + """ AS deployment_recommendation,
-  success_rate_pct, total_volume_mwh, sample_size,
-  CASE WHEN load_segment = 'SOLAR' THEN 'High' ELSE 'Medium' END AS business_priority,
-  CASE WHEN current_primary_metric < 20 THEN 'High' ELSE 'Medium' END AS roi_assessment
-FROM tiered"""
-
-DAILY_MODEL_PERFORMANCE_SQL = "WITH " + FORECAST_ACTUAL_CTE + """,
+),
+summary AS (
+  SELECT service_area, load_profile, load_segment, current_primary_metric, current_performance_tier,
+    """ + _RECOMMENDATION_CASE + """ AS deployment_recommendation,
+    success_rate_pct, total_volume_mwh, sample_size,
+    CASE WHEN load_segment = 'SOLAR' THEN 'High' ELSE 'Medium' END AS business_priority,
+    CASE WHEN current_primary_metric < 20 THEN 'High' ELSE 'Medium' END AS roi_assessment
+  FROM tiered
+)"""
+
+SEGMENT_SUMMARY_SQL = "WITH " + SEGMENT_SUMMARY_CTE + """
+SELECT * FROM summary"""
+
+DAILY_PERFORMANCE_CTE = FORECAST_ACTUAL_CTE + """,
 errors AS (
   SELECT *, actual_lossadjustedload AS y, predicted_lossadjustedload AS p,
     actual_lossadjustedload - predicted_lossadjustedload AS e
   FROM paired
+),
+daily AS (
+  SELECT service_area, load_profile, load_segment, CAST(forecast_datetime AS DATE) AS date, model_version,
+    count(*) AS n, avg(y) AS mean_actual, avg(p) AS mean_pred, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse,
+    100 * avg(abs(e) / abs(y)) FILTER (WHERE y <> 0) AS mape, avg(p - y) AS bias,
+    CASE WHEN var_pop(y) <> 0 THEN 1 - avg(e * e) / var_pop(y) END AS r2
+  FROM errors
+  GROUP BY service_area, load_profile, load_segment, CAST(forecast_datetime AS DATE), model_version
+)"""
+
+DAILY_MODEL_PERFORMANCE_SQL = "WITH " + DAILY_PERFORMANCE_CTE + """
+SELECT * FROM daily"""
+
+TRANSITION_REGION_ERRORS_SQL = "WITH " + HOURLY_METRICS_CTE + """
+SELECT CAST(hour(forecast_datetime) AS INTEGER) AS hour, load_profile, customer_type, is_transition_region,
+  avg(absolute_error) AS mean_absolute_error, avg(primary_metric) AS mean_primary_metric, count(*) AS n
+FROM hourly_metrics
+WHERE load_segment = 'SOLAR'
+GROUP BY ALL"""
+
+FORECAST_HEALTH_SQL = "WITH " + FORECAST_ACTUAL_CTE + """,
+latest_any AS (
+  SELECT * FROM published
+  QUALIFY row_number() OVER (PARTITION BY service_area, load_profile, load_segment, forecast_datetime
+                             ORDER BY created_at DESC, run_id DESC) = 1
+),
+stats AS (
+  SELECT service_area, load_profile, load_segment, count(*) AS n, min(predicted_lossadjustedload) AS min_pred,
+    max(predicted_lossadjustedload) AS max_pred, avg(predicted_lossadjustedload) AS mean_pred
+  FROM latest_any WHERE CAST(forecast_datetime AS DATE) = DATE '2025-07-01'
+  GROUP BY ALL
+),
+series AS (
+  SELECT DISTINCT service_area, loadprofile AS load_profile, segment AS load_segment
+  FROM hourly WHERE loadprofile IN ('RES', 'MEDCI', 'SMLCOM')
+)
+SELECT s.service_area, s.load_profile, s.load_segment, coalesce(t.n, 0) AS n, t.min_pred, t.max_pred, t.mean_pred,
+  CAST(coalesce(t.n, 0) = 24 AS INTEGER) AS ok
+FROM series s LEFT JOIN stats t USING (service_area, load_profile, load_segment)"""
+
+PORTFOLIO_KPIS_SQL = "WITH " + SEGMENT_SUMMARY_CTE + """,
+kpis AS (
+  SELECT CASE WHEN grouping(g) = 1 THEN 'ALL' ELSE g END AS group_name,
+    avg(current_primary_metric) AS mean_metric, avg(success_rate_pct) AS mean_success_rate_pct,
+    sum(total_volume_mwh) AS total_volume_mwh, count(*) AS n_series,
+    avg(CASE WHEN current_performance_tier IN ('Excellent', 'Good') THEN 1.0 ELSE 0.0 END) AS share_good
+  FROM (SELECT *, CASE WHEN load_segment = 'SOLAR' THEN 'SOLAR' ELSE 'NONSOLAR' END AS g FROM summary)
+  GROUP BY ROLLUP (g)
+)
+SELECT *, CASE WHEN share_good >= 0.8 THEN 'Strong' WHEN share_good >= 0.6 THEN 'Mixed' ELSE 'Weak' END AS verdict
+FROM kpis"""
+
+RMSE_DRIFT_SQL = "WITH " + DAILY_PERFORMANCE_CTE + """,
+recent AS (
+  SELECT * FROM daily WHERE date > (SELECT max(date) FROM daily) - 30
+),
+drift AS (
+  SELECT service_area, load_profile, load_segment, avg(rmse) AS mean_rmse, stddev_samp(rmse) AS std_rmse,
+    min(rmse) AS min_rmse, max(rmse) AS max_rmse, count(DISTINCT date) AS days
+  FROM recent GROUP BY ALL
 )
-SELECT service_area, load_profile, load_segment, CAST(forecast_datetime AS DATE) AS date, model_version,
-  count(*) AS n, avg(y) AS mean_actual, avg(p) AS mean_pred, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse,
-  100 * avg(abs(e) / abs(y)) FILTER (WHERE y <> 0) AS mape, avg(p - y) AS bias,
-  CASE WHEN var_pop(y) <> 0 THEN 1 - avg(e * e) / var_pop(y) END AS r2
-FROM errors
-GROUP BY service_area, load_profile, load_segment, CAST(forecast_datetime AS DATE), model_version"""
+SELECT *, CAST(row_number() OVER (ORDER BY mean_rmse DESC NULLS LAST, service_area, load_profile, load_segment)
+  AS INTEGER) AS rank
+FROM drift"""

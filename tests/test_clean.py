@@ -22,6 +22,10 @@ CASES = [
     ("time_period_performance", report_sql.TIME_PERIOD_PERFORMANCE_SQL),
     ("segment_summary", report_sql.SEGMENT_SUMMARY_SQL),
     ("daily_model_performance", report_sql.DAILY_MODEL_PERFORMANCE_SQL),
+    ("transition_region_errors", report_sql.TRANSITION_REGION_ERRORS_SQL),
+    ("forecast_health", report_sql.FORECAST_HEALTH_SQL),
+    ("portfolio_kpis", report_sql.PORTFOLIO_KPIS_SQL),
+    ("rmse_drift", report_sql.RMSE_DRIFT_SQL),
 ]
 
 

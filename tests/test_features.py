@@ -19,6 +19,7 @@ CASES = [
     ("holiday_flags", calendar_sql.HOLIDAY_FLAGS_SQL),
     ("daily_gen_load_ratio", history_sql.DAILY_GEN_LOAD_RATIO_SQL),
     ("export_probability", history_sql.EXPORT_PROBABILITY_SQL),
+    ("transition_frequency", history_sql.TRANSITION_FREQUENCY_SQL),
 ]
 
 
