@@ -11,8 +11,8 @@ _VARIABLES = [
     "windgusts_10m",
 ]
 
-WEATHER_INGEST_SQL = """
-WITH sized AS (
+HOURLY_WEATHER_CTE = """
+sized AS (
   SELECT *, greatest(""" + ", ".join(f"coalesce(len({v}), 0)" for v in _VARIABLES) + """) AS n
   FROM weather_payloads
 ),
@@ -25,7 +25,49 @@ hours AS (
     timezone(timezone, CAST(start_utc + i * interval_seconds * INTERVAL 1 SECOND AS TIMESTAMPTZ)) AS datetime,
     """ + ",\n    ".join(f"{v}[i + 1] AS {v}" for v in _VARIABLES) + """
   FROM elements
+),
+hourly_weather AS (
+  SELECT site_id, kind, datetime, fetched_at, """ + ", ".join(_VARIABLES) + """
+  FROM hours
+  QUALIFY row_number() OVER (PARTITION BY site_id, kind, datetime ORDER BY fetched_at DESC, start_utc, utc) = 1
+)"""
+
+WEATHER_INGEST_SQL = "WITH " + HOURLY_WEATHER_CTE + """
+SELECT * FROM hourly_weather"""
+
+# The variables every payload carries, used by the weather features.
+_CORE = _VARIABLES[:9]
+
+WEATHER_SPLICE_SQL = "WITH " + HOURLY_WEATHER_CTE + """
+SELECT site_id, datetime, kind AS source, """ + ", ".join(_CORE) + """
+FROM hourly_weather
+WHERE (kind = 'archive' AND datetime < TIMESTAMP '2025-07-01')
+   OR (kind = 'forecast' AND datetime >= TIMESTAMP '2025-07-01')"""
+
+WEATHER_FILL_SQL = "WITH " + HOURLY_WEATHER_CTE + """
+SELECT site_id, datetime,
+  """ + ",\n  ".join(
+    f"coalesce({v}, last_value({v} IGNORE NULLS) OVER (PARTITION BY site_id ORDER BY datetime"
+    f" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), first_value({v} IGNORE NULLS) OVER (PARTITION BY site_id"
+    f" ORDER BY datetime ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS {v}" for v in _CORE) + """
+FROM hourly_weather
+WHERE kind = 'archive'"""
+
+DAILY_TEMPERATURE_RANGE_SQL = "WITH " + HOURLY_WEATHER_CTE + """,
+archive AS (SELECT * FROM hourly_weather WHERE kind = 'archive'),
+days AS (
+  SELECT site_id, CAST(datetime AS DATE) AS date, min(temperature_2m) AS daily_min_temp,
+    max(temperature_2m) AS daily_max_temp
+  FROM archive GROUP BY ALL
+)
+SELECT a.site_id, a.datetime, d.daily_min_temp, d.daily_max_temp, d.daily_max_temp - d.daily_min_temp AS daily_temp_range
+FROM archive a JOIN days d ON d.site_id = a.site_id AND d.date = CAST(a.datetime AS DATE)"""
+
+WEATHER_DAY_COMPLETE_SQL = "WITH " + HOURLY_WEATHER_CTE + """,
+spine AS (
+  SELECT site_id, TIMESTAMP '2025-07-01' + h * INTERVAL 1 HOUR AS datetime
+  FROM (SELECT DISTINCT site_id FROM hourly_weather), range(0, 24) t(h)
 )
-SELECT site_id, kind, datetime, fetched_at, """ + ", ".join(_VARIABLES) + """
-FROM hours
-QUALIFY row_number() OVER (PARTITION BY site_id, kind, datetime ORDER BY fetched_at DESC, start_utc, utc) = 1"""
+SELECT s.site_id, s.datetime, """ + ", ".join(f"f.{v}" for v in _CORE) + """
+FROM spine s
+LEFT JOIN hourly_weather f ON f.site_id = s.site_id AND f.datetime = s.datetime AND f.kind = 'forecast'"""
