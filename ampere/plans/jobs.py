@@ -467,7 +467,7 @@ def weather_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     out = weather.weather_join(
-        hourly_series(spark, data_dir), read_table(spark, data_dir, "service_areas"), hourly_weather(spark, data_dir)
+        target_series(spark, data_dir), read_table(spark, data_dir, "service_areas"), hourly_weather(spark, data_dir)
     )
     return out.select(*SERIES_KEYS, "datetime", "site_id", TARGET, *weather_store.WEATHER_VARIABLES)
 

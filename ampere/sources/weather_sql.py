@@ -4,6 +4,8 @@ It states the payload expansion in an independent form and is used by the
 tests to check it.
 """
 
+from ampere.operators.clean_sql import HOURLY_SERIES_CTE
+
 # Hourly variables of a payload: always present, then optional.
 _VARIABLES = [
     "temperature_2m", "apparent_temperature", "relativehumidity_2m", "cloudcover", "direct_radiation",
@@ -71,3 +73,36 @@ spine AS (
 SELECT s.site_id, s.datetime, """ + ", ".join(f"f.{v}" for v in _CORE) + """
 FROM spine s
 LEFT JOIN hourly_weather f ON f.site_id = s.site_id AND f.datetime = s.datetime AND f.kind = 'forecast'"""
+
+
+def _fill(v: str, keys: str) -> str:
+    return (f"coalesce({v}, last_value({v} IGNORE NULLS) OVER (PARTITION BY {keys} ORDER BY datetime"
+            f" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), first_value({v} IGNORE NULLS) OVER (PARTITION BY"
+            f" {keys} ORDER BY datetime ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS {v}")
+
+
+# Series hours joined to their site's observed weather, then filled per series.
+WEATHER_JOIN_SQL = "WITH " + HOURLY_SERIES_CTE + ", " + HOURLY_WEATHER_CTE + """,
+series_weather AS (
+  SELECT h.service_area, h.loadprofile, h.segment, h.datetime, s.site_id, h.lossadjustedload,
+    """ + ", ".join(f"w.{v}" for v in _CORE) + """
+  FROM hourly h
+  LEFT JOIN service_areas s ON s.area_code = h.service_area
+  LEFT JOIN hourly_weather w ON w.site_id = s.site_id AND w.datetime = h.datetime AND w.kind = 'archive'
+)
+SELECT service_area, loadprofile, segment, datetime, site_id, lossadjustedload,
+  """ + ",\n  ".join(_fill(v, "service_area, loadprofile, segment") for v in _CORE) + """
+FROM series_weather"""
+
+
+WEATHER_AVERAGE_FALLBACK_SQL = "WITH " + HOURLY_WEATHER_CTE + """,
+means AS (
+  SELECT site_id, datetime, """ + ", ".join(_CORE) + """,
+    """ + ",\n    ".join(
+    f"avg({v}) OVER (PARTITION BY site_id, month(datetime), hour(datetime)) AS m_{v}" for v in _CORE) + """
+  FROM hourly_weather WHERE kind = 'archive'
+)
+SELECT site_id, datetime, """ + ", ".join(f"coalesce({v}, m_{v}) AS {v}" for v in _CORE) + """,
+  CAST(""" + " + ".join(f"CAST({v} IS NULL AND m_{v} IS NOT NULL AS INTEGER)" for v in _CORE) + """ AS INTEGER)
+    AS used_fallback
+FROM means"""

@@ -10,6 +10,8 @@ CASES = [
     ("weather_fill", weather_sql.WEATHER_FILL_SQL),
     ("daily_temperature_range", weather_sql.DAILY_TEMPERATURE_RANGE_SQL),
     ("weather_day_complete", weather_sql.WEATHER_DAY_COMPLETE_SQL),
+    ("weather_join", weather_sql.WEATHER_JOIN_SQL),
+    ("weather_average_fallback", weather_sql.WEATHER_AVERAGE_FALLBACK_SQL),
 ]
 
 
