@@ -106,3 +106,37 @@ SELECT site_id, datetime, """ + ", ".join(f"coalesce({v}, m_{v}) AS {v}" for v i
   CAST(""" + " + ".join(f"CAST({v} IS NULL AND m_{v} IS NOT NULL AS INTEGER)" for v in _CORE) + """ AS INTEGER)
     AS used_fallback
 FROM means"""
+
+WEATHER_DERIVED_CTE = HOURLY_WEATHER_CTE + """,
+derived AS (
+  SELECT site_id, datetime, temperature_2m, relativehumidity_2m, windspeed_10m,
+    apparent_temperature - temperature_2m AS temperature_difference,
+    CASE WHEN temperature_2m IS NOT NULL THEN greatest(18.3 - temperature_2m, 0.0) END AS heating_degree_hours,
+    CASE WHEN temperature_2m IS NOT NULL THEN greatest(temperature_2m - 23.9, 0.0) END AS cooling_degree_hours,
+    CASE WHEN direct_radiation IS NULL OR shortwave_radiation IS NULL THEN NULL
+         WHEN shortwave_radiation > 0 THEN direct_radiation / shortwave_radiation ELSE 0.0 END
+      AS direct_radiation_ratio,
+    CASE WHEN direct_radiation IS NULL OR diffuse_radiation IS NULL THEN NULL
+         WHEN diffuse_radiation > 0 THEN direct_radiation / diffuse_radiation ELSE 0.0 END AS radiation_ratio,
+    CASE WHEN hour(datetime) BETWEEN 6 AND 9 THEN temperature_2m ELSE 0.0 END AS morning_temp,
+    CASE WHEN hour(datetime) BETWEEN 17 AND 22 THEN temperature_2m ELSE 0.0 END AS evening_temp,
+    CASE WHEN hour(datetime) BETWEEN 9 AND 16 THEN cloudcover / 100 ELSE 0.0 END AS solar_window_cloudcover
+  FROM hourly_weather WHERE kind = 'archive'
+)"""
+
+WEATHER_DERIVED_SQL = "WITH " + WEATHER_DERIVED_CTE + """
+SELECT site_id, datetime, temperature_difference, heating_degree_hours, cooling_degree_hours, direct_radiation_ratio,
+  radiation_ratio, morning_temp, evening_temp, solar_window_cloudcover
+FROM derived"""
+
+WEATHER_INTERACTIONS_SQL = "WITH " + WEATHER_DERIVED_CTE + """
+SELECT site_id, datetime,
+  coalesce(windspeed_10m * heating_degree_hours / 10, 0.0) AS wind_heating_effect,
+  coalesce(windspeed_10m * cooling_degree_hours / 10, 0.0) AS wind_cooling_effect,
+  coalesce(relativehumidity_2m * cooling_degree_hours / 100, 0.0) AS humidity_cooling_impact,
+  coalesce(relativehumidity_2m * CASE WHEN evening_temp IS NOT NULL THEN greatest(evening_temp - 23.9, 0.0) END / 100,
+           0.0) AS evening_humidity_discomfort,
+  coalesce(CASE WHEN hour(datetime) BETWEEN 9 AND 16
+                THEN CASE WHEN temperature_2m IS NOT NULL THEN greatest(temperature_2m - 25, 0.0) END / 100
+                ELSE 0.0 END, 0.0) AS solar_temp_impact
+FROM derived"""

@@ -12,6 +12,8 @@ CASES = [
     ("weather_day_complete", weather_sql.WEATHER_DAY_COMPLETE_SQL),
     ("weather_join", weather_sql.WEATHER_JOIN_SQL),
     ("weather_average_fallback", weather_sql.WEATHER_AVERAGE_FALLBACK_SQL),
+    ("weather_derived", weather_sql.WEATHER_DERIVED_SQL),
+    ("weather_interactions", weather_sql.WEATHER_INTERACTIONS_SQL),
 ]
 
 
