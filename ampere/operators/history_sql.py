@@ -138,3 +138,30 @@ marked AS (
 SELECT c.service_area, c.loadprofile, c.segment, c.datetime, m.f AS historical_transition_frequency_by_hour,
   m.hi AS high_transition_probability_hour
 FROM changes c JOIN marked m USING (service_area, loadprofile, segment, h)"""
+
+SOLAR_GENERATION_RATIOS_SQL = "WITH " + HOURLY_SERIES_CTE + """,
+lagged AS (
+  SELECT h.service_area, h.loadprofile, h.segment, h.datetime, l.genlal AS g, l.loadlal AS lo
+  FROM hourly h
+  """ + _offset_join("l", 336) + """
+),
+ratios AS (
+  SELECT *, coalesce(abs(g) / nullif(lo, 0), 0) AS glr, coalesce(lo / nullif(g, 0), 0) AS cgr,
+    abs(coalesce(g / nullif(lo, 0), 0)) AS generation_ratio
+  FROM lagged
+),
+caps AS (
+  SELECT service_area, loadprofile, segment, quantile_cont(glr, 0.99) AS glr99, quantile_cont(cgr, 0.99) AS cgr99,
+    count(*) AS n
+  FROM ratios GROUP BY ALL
+),
+capped AS (
+  SELECT r.*, least(r.glr, c.glr99) AS gen_load_ratio, least(r.cgr, c.cgr99) AS cons_to_gen_ratio, c.n
+  FROM ratios r JOIN caps c USING (service_area, loadprofile, segment)
+),
+p75 AS (
+  SELECT service_area, loadprofile, segment, quantile_cont(gen_load_ratio, 0.75) AS p75 FROM capped GROUP BY ALL
+)
+SELECT service_area, loadprofile, segment, datetime, gen_load_ratio,
+  CAST(n > 3 AND gen_load_ratio > p75 AS INTEGER) AS is_high_gen_period, cons_to_gen_ratio, generation_ratio
+FROM capped JOIN p75 USING (service_area, loadprofile, segment)"""

@@ -85,9 +85,11 @@ def radiation_features(weather: DataFrame) -> DataFrame:
     staged = weather.withColumns(
         {
             "total_radiation": total,
+            # 0 unless diffuse radiation is positive (a missing diffuse value counts as 0 too, also in the
+            # site's 99th percentile); a missing direct value over positive diffuse stays null.
             "_ratio": F.when(F.col("diffuse_radiation") > 0,
                              F.try_divide(F.col("direct_radiation"), F.col("diffuse_radiation")))
-            .when(F.col("diffuse_radiation").isNotNull(), F.lit(0.0)),
+            .otherwise(F.lit(0.0)),
         }
     )
     staged = staged.withColumn("_daymax", F.max("total_radiation").over(Window.partitionBy("site_id", F.to_date("datetime"))))

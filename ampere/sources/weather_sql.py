@@ -140,3 +140,22 @@ SELECT site_id, datetime,
                 THEN CASE WHEN temperature_2m IS NOT NULL THEN greatest(temperature_2m - 25, 0.0) END / 100
                 ELSE 0.0 END, 0.0) AS solar_temp_impact
 FROM derived"""
+
+RADIATION_FEATURES_SQL = "WITH " + HOURLY_WEATHER_CTE + """,
+staged AS (
+  SELECT site_id, datetime, is_day, coalesce(shortwave_radiation, direct_radiation + diffuse_radiation) AS total,
+    CASE WHEN diffuse_radiation > 0 THEN direct_radiation / diffuse_radiation ELSE 0.0 END AS ratio
+  FROM hourly_weather WHERE kind = 'archive'
+),
+site_p99 AS (SELECT site_id, quantile_cont(ratio, 0.99) AS p99 FROM staged GROUP BY site_id),
+day_max AS (
+  SELECT site_id, CAST(datetime AS DATE) AS date, max(total) AS daymax FROM staged GROUP BY ALL
+)
+SELECT s.site_id, s.datetime, coalesce(s.total, 0.0) AS total_radiation,
+  coalesce(CASE WHEN d.daymax > 0 THEN s.total / d.daymax ELSE 0.0 END, 0.0) AS solar_potential,
+  coalesce(s.is_day, 0.0) AS solar_daylight,
+  coalesce(CASE WHEN s.ratio < 0 THEN 0.0 WHEN s.ratio > p.p99 THEN p.p99 ELSE s.ratio END, 0.0)
+    AS direct_diffuse_ratio
+FROM staged s
+JOIN day_max d ON d.site_id = s.site_id AND d.date = CAST(s.datetime AS DATE)
+LEFT JOIN site_p99 p ON p.site_id = s.site_id"""

@@ -20,6 +20,7 @@ CASES = [
     ("daily_gen_load_ratio", history_sql.DAILY_GEN_LOAD_RATIO_SQL),
     ("export_probability", history_sql.EXPORT_PROBABILITY_SQL),
     ("transition_frequency", history_sql.TRANSITION_FREQUENCY_SQL),
+    ("solar_generation_ratios", history_sql.SOLAR_GENERATION_RATIOS_SQL),
 ]
 
 

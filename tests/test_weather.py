@@ -14,6 +14,7 @@ CASES = [
     ("weather_average_fallback", weather_sql.WEATHER_AVERAGE_FALLBACK_SQL),
     ("weather_derived", weather_sql.WEATHER_DERIVED_SQL),
     ("weather_interactions", weather_sql.WEATHER_INTERACTIONS_SQL),
+    ("radiation_features", weather_sql.RADIATION_FEATURES_SQL),
 ]
 
 
