@@ -165,3 +165,26 @@ p75 AS (
 SELECT service_area, loadprofile, segment, datetime, gen_load_ratio,
   CAST(n > 3 AND gen_load_ratio > p75 AS INTEGER) AS is_high_gen_period, cons_to_gen_ratio, generation_ratio
 FROM capped JOIN p75 USING (service_area, loadprofile, segment)"""
+
+_COUNTS = ["metercount", "loadmetercount", "genmetercount"]
+
+METER_COUNT_FEATURES_SQL = "WITH " + HOURLY_SERIES_CTE + """,
+levels AS (
+  SELECT service_area, loadprofile, segment, datetime,
+    coalesce(genmetercount / nullif(loadmetercount, 0), 0) AS gen_meter_ratio,
+    """ + ",\n    ".join(
+    f"{c}, avg({c}) OVER (PARTITION BY service_area, loadprofile, segment, isodow(datetime), hour(datetime))"
+    f" AS dow_{c}, avg({c}) OVER (PARTITION BY service_area, loadprofile, segment ORDER BY datetime"
+    f" ROWS BETWEEN 503 PRECEDING AND 336 PRECEDING) AS {c}_ma7d" for c in _COUNTS) + """
+  FROM hourly
+)
+SELECT service_area, loadprofile, segment, datetime, gen_meter_ratio,
+  """ + ",\n  ".join(
+    f"dow_{c}, {c}_ma7d, coalesce({c} / nullif({c}_ma7d, 0), 1.0) AS {c}_ratio_to_ma" for c in _COUNTS) + """
+FROM levels"""
+
+RECENCY_WEIGHTS_SQL = "WITH " + HOURLY_SERIES_CTE + """
+SELECT service_area, loadprofile, segment, datetime,
+  exp(0.01 * ((row_number() OVER (PARTITION BY service_area, loadprofile, segment ORDER BY datetime) - 1)
+              - (count(*) OVER (PARTITION BY service_area, loadprofile, segment) - 1))) AS weight
+FROM hourly"""

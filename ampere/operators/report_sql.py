@@ -244,3 +244,45 @@ drift AS (
 SELECT *, CAST(row_number() OVER (ORDER BY mean_rmse DESC NULLS LAST, service_area, load_profile, load_segment)
   AS INTEGER) AS rank
 FROM drift"""
+
+MONTHLY_PERFORMANCE_TRENDS_SQL = "WITH " + HOURLY_METRICS_CTE + """,
+months AS (
+  SELECT service_area, load_profile, load_segment, strftime(forecast_datetime, '%Y-%m') AS year_month,
+    CASE WHEN load_segment = 'SOLAR'
+      THEN 100 * sum(absolute_error) / nullif(sum(abs(actual_lossadjustedload)), 0)
+      ELSE avg(percentage_error) END AS monthly_primary_metric
+  FROM hourly_metrics
+  GROUP BY service_area, load_profile, load_segment, strftime(forecast_datetime, '%Y-%m')
+),
+changes AS (
+  SELECT *,
+    100 * (monthly_primary_metric - lag(monthly_primary_metric) OVER w)
+      / lag(monthly_primary_metric) OVER w AS metric_change_pct,
+    lag(year_month) OVER w AS previous_month,
+    100 * (monthly_primary_metric - first_value(monthly_primary_metric) OVER w)
+      / first_value(monthly_primary_metric) OVER w AS overall_change_pct,
+    row_number() OVER w AS position
+  FROM months
+  WINDOW w AS (PARTITION BY service_area, load_profile, load_segment ORDER BY year_month)
+)
+SELECT service_area, load_profile, load_segment, year_month, monthly_primary_metric,
+  """ + _tier_case("monthly_primary_metric") + """ AS monthly_performance_tier,
+  metric_change_pct,
+  CASE WHEN previous_month IS NULL THEN 'New' WHEN metric_change_pct < -5 THEN 'Improving'
+       WHEN metric_change_pct > 5 THEN 'Declining' ELSE 'Stable' END AS metric_trend_direction,
+  CASE WHEN position = 1 THEN 'New' WHEN overall_change_pct < -5 THEN 'Improving'
+       WHEN overall_change_pct > 5 THEN 'Declining' ELSE 'Stable' END AS overall_trend_classification
+FROM changes"""
+
+PERFORMANCE_ALERTS_SQL = "WITH " + DAILY_PERFORMANCE_CTE + """,
+recent AS (
+  SELECT * FROM daily WHERE date > (SELECT max(date) FROM daily) - 7
+),
+means AS (
+  SELECT service_area, load_profile, load_segment, avg(rmse) AS rmse, avg(mape) AS mape FROM recent GROUP BY ALL
+)
+SELECT service_area, load_profile, load_segment, 'rmse' AS metric, rmse AS value, 5000.0 AS threshold
+FROM means WHERE rmse > 5000
+UNION ALL
+SELECT service_area, load_profile, load_segment, 'mape' AS metric, mape AS value, 15.0 AS threshold
+FROM means WHERE mape > 15"""

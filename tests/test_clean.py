@@ -26,6 +26,8 @@ CASES = [
     ("forecast_health", report_sql.FORECAST_HEALTH_SQL),
     ("portfolio_kpis", report_sql.PORTFOLIO_KPIS_SQL),
     ("rmse_drift", report_sql.RMSE_DRIFT_SQL),
+    ("monthly_performance_trends", report_sql.MONTHLY_PERFORMANCE_TRENDS_SQL),
+    ("performance_alerts", report_sql.PERFORMANCE_ALERTS_SQL),
 ]
 
 

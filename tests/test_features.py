@@ -21,6 +21,8 @@ CASES = [
     ("export_probability", history_sql.EXPORT_PROBABILITY_SQL),
     ("transition_frequency", history_sql.TRANSITION_FREQUENCY_SQL),
     ("solar_generation_ratios", history_sql.SOLAR_GENERATION_RATIOS_SQL),
+    ("meter_count_features", history_sql.METER_COUNT_FEATURES_SQL),
+    ("recency_weights", history_sql.RECENCY_WEIGHTS_SQL),
 ]
 
 
