@@ -286,3 +286,20 @@ FROM means WHERE rmse > 5000
 UNION ALL
 SELECT service_area, load_profile, load_segment, 'mape' AS metric, mape AS value, 15.0 AS threshold
 FROM means WHERE mape > 15"""
+
+SOLAR_PERIOD_SUMMARY_SQL = """
+WITH periods AS (""" + TIME_PERIOD_PERFORMANCE_SQL + """
+),
+solar AS (SELECT * FROM periods WHERE load_segment = 'SOLAR'),
+tier_counts AS (
+  SELECT time_period, period_performance_tier AS tier, count(*) AS c
+  FROM solar WHERE period_performance_tier IS NOT NULL GROUP BY ALL
+),
+top AS (
+  SELECT time_period, tier FROM tier_counts
+  QUALIFY row_number() OVER (PARTITION BY time_period ORDER BY c DESC, tier) = 1
+)
+SELECT s.time_period, avg(s.wape) AS mean_wape, avg(s.success_rate_pct) AS mean_success_rate_pct,
+  sum(s.total_volume_mwh) AS total_volume_mwh, any_value(t.tier) AS top_tier
+FROM solar s LEFT JOIN top t USING (time_period)
+GROUP BY s.time_period"""

@@ -28,6 +28,7 @@ CASES = [
     ("rmse_drift", report_sql.RMSE_DRIFT_SQL),
     ("monthly_performance_trends", report_sql.MONTHLY_PERFORMANCE_TRENDS_SQL),
     ("performance_alerts", report_sql.PERFORMANCE_ALERTS_SQL),
+    ("solar_period_summary", report_sql.SOLAR_PERIOD_SUMMARY_SQL),
 ]
 
 
