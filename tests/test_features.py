@@ -1,6 +1,6 @@
 import pytest
 
-from ampere.operators import calendar_sql, history_sql
+from ampere.operators import calendar_sql, history_sql, sampling_sql
 from ampere.plans import jobs
 from tests.compare import assert_same
 
@@ -23,6 +23,7 @@ CASES = [
     ("solar_generation_ratios", history_sql.SOLAR_GENERATION_RATIOS_SQL),
     ("meter_count_features", history_sql.METER_COUNT_FEATURES_SQL),
     ("recency_weights", history_sql.RECENCY_WEIGHTS_SQL),
+    ("expanding_folds", sampling_sql.EXPANDING_FOLDS_SQL),
 ]
 
 
