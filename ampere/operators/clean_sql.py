@@ -241,3 +241,31 @@ SELECT service_area, loadprofile, segment, CAST(datetime AS DATE) AS tradedate,
   CAST(greatest(is_filled, f1) AS INTEGER) AS is_filled
 FROM staged
 WHERE t1 = datetime - INTERVAL 1 HOUR AND ((y < 0) <> (y1 < 0))"""
+
+LIMITED_FILL_SQL = "WITH " + HOURLY_SERIES_CTE + """,
+masked AS (
+  SELECT service_area, loadprofile, segment, datetime,
+    CASE WHEN is_filled = 1 THEN NULL ELSE lossadjustedload END AS y
+  FROM hourly
+),
+carried AS (
+  SELECT *, coalesce(y, last_value(y IGNORE NULLS) OVER (PARTITION BY service_area, loadprofile, segment
+                                                          ORDER BY datetime ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)) AS c
+  FROM masked
+),
+known AS (
+  SELECT *,
+    last_value(CASE WHEN c IS NOT NULL THEN datetime END IGNORE NULLS) OVER w_prev AS t0,
+    last_value(c IGNORE NULLS) OVER w_prev AS a,
+    first_value(CASE WHEN c IS NOT NULL THEN datetime END IGNORE NULLS) OVER w_next AS t1,
+    first_value(c IGNORE NULLS) OVER w_next AS b
+  FROM carried
+  WINDOW w_prev AS (PARTITION BY service_area, loadprofile, segment ORDER BY datetime
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_next AS (PARTITION BY service_area, loadprofile, segment ORDER BY datetime
+                    ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT service_area, loadprofile, segment, datetime,
+  CASE WHEN c IS NOT NULL THEN c WHEN a IS NULL THEN b WHEN b IS NULL THEN a
+       ELSE a + (b - a) * (epoch(datetime - t0) / epoch(t1 - t0)) END AS lossadjustedload
+FROM known"""

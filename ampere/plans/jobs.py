@@ -110,7 +110,7 @@ def history_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limited_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    hourly = hourly_series(spark, data_dir).withColumn(
+    hourly = target_series(spark, data_dir).withColumn(
         TARGET, F.when(F.col("is_filled") == 1, F.lit(None).cast("double")).otherwise(F.col(TARGET))
     )
     return clean.limited_fill(hourly.select(*SERIES_KEYS, "datetime", TARGET))

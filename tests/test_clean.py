@@ -14,6 +14,7 @@ CASES = [
     ("rate_group_fanout", clean_sql.RATE_GROUP_FANOUT_SQL),
     ("meter_floor_filter", clean_sql.METER_FLOOR_FILTER_SQL),
     ("net_load_crossings", clean_sql.NET_LOAD_CROSSINGS_SQL),
+    ("limited_fill", clean_sql.LIMITED_FILL_SQL),
     ("forecast_actual_join", report_sql.FORECAST_ACTUAL_JOIN_SQL),
     ("segment_rollup_forecast", report_sql.SEGMENT_ROLLUP_FORECAST_SQL),
     ("time_period_label", report_sql.TIME_PERIOD_LABEL_SQL),
