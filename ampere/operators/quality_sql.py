@@ -81,3 +81,14 @@ SELECT r.service_area, r.load_profile, r.load_segment, r.forecast_date, r.raw_ro
 FROM raw r
 JOIN latest_run l USING (service_area, load_profile, load_segment, forecast_date)
 JOIN distinct_rows d USING (service_area, load_profile, load_segment, forecast_date)"""
+
+QUALITY_SCORES_SQL = "WITH " + TYPED_READINGS_CTE + """,
+distinct_rows AS (
+  SELECT service_area, count(*) AS n FROM (SELECT DISTINCT * FROM meter_readings) GROUP BY service_area
+)
+SELECT t.service_area, count(*) AS rows,
+  avg(CASE WHEN t.lossadjustedload IS NOT NULL THEN 1.0 ELSE 0.0 END) AS completeness,
+  any_value(d.n) / count(*) AS uniqueness,
+  count(*) FILTER (WHERE abs(t.lossadjustedload) <= 1e7) / nullif(count(t.lossadjustedload), 0) AS validity
+FROM typed_all t JOIN distinct_rows d USING (service_area)
+GROUP BY t.service_area"""

@@ -12,6 +12,7 @@ CASES = [
     ("final_revision_delta", quality_sql.FINAL_REVISION_DELTA_SQL),
     ("submission_arrival_lag", quality_sql.SUBMISSION_ARRIVAL_LAG_SQL),
     ("forecast_row_counts", quality_sql.FORECAST_ROW_COUNTS_SQL),
+    ("quality_scores", quality_sql.QUALITY_SCORES_SQL),
 ]
 
 
