@@ -10,6 +10,11 @@ import numpy as np
 CACHE_PIECES = 1_000_000  # pieces held per Python worker before the cache starts anew
 BATCH_PIECES = 2_000
 END_ID = 0
+STOPS = ".,;:!?"  # never merged with the letters before them
+# Byte-level vocabularies write a visible Latin-1 byte as itself and the others, in order, from U+0100 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SYMBOLS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+SPACE = chr(SYMBOLS[32])
 _INSIDE = re.compile(r"(?<=\S) (?=\S)")
 _encoders: dict[str, "PieceEncoder"] = {}
 
@@ -30,7 +35,7 @@ class PieceEncoder:
 
     A byte-level vocabulary never merges across a single space between two other characters, so a text's
     ids are those of its pieces ``" word"`` one after the other. Most pieces come back often, and only
-    new ones reach the tokenizer, joined to long strings. A text in which a space touches other white
+    new ones reach the tokenizer: letters by themselves, other pieces joined to long strings. A text in which a space touches other white
     space is cut only where that rule holds. Strings of special tokens are ordinary text.
     """
 
@@ -44,16 +49,31 @@ class PieceEncoder:
         self.widths = np.zeros(max(vocab.values()) + 1, np.int64)
         for token, k in vocab.items():
             self.widths[k] = len(token)  # byte-level: one character of a token is one byte
+        self.model = self.tokenizer.model
         self.pieces: dict[str, bytes | None] = {}
+        self.stops: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a space and letters alone: the merges apply to them as a whole."""
+        symbols = SPACE + (word if word.isascii() else word.encode().decode("latin-1").translate(SYMBOLS))
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(symbols)])
+
     def _learn(self, pieces: list[str]) -> None:
         plain = []
         for p in pieces:
+            word = p.rstrip(STOPS)
             if not p or p[0].isspace() or p[-1].isspace():
                 self.pieces[p] = None  # its ids depend on what stands beside it
+            elif word.isalpha():
+                if self.pieces.get(word) is None:
+                    self.pieces[word] = self._word(word)
+                if stops := p[len(word) :]:
+                    if stops not in self.stops:
+                        self.stops[stops] = self._ids(stops).tobytes()
+                    self.pieces[p] = self.pieces[word] + self.stops[stops]
             else:
                 plain.append(p)
         for k in range(0, len(plain), BATCH_PIECES):
