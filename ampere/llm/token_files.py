@@ -66,7 +66,7 @@ def unpack_ids(data: bytes, first_block: int = 0, last_block: int | None = None)
     magic, total, blocks, n_words, n_escapes = np.frombuffer(data, "<u4", 5).tolist()
     if magic != MAGIC:
         raise ValueError("not a token shard")
-    last = blocks if last_block is None else min(last_block, blocks)
+    first_block, last = min(first_block, blocks), blocks if last_block is None else min(last_block, blocks)
     offsets = np.frombuffer(data, "<u4", 2 * blocks, 20).astype(np.int64)
     word_at, escape_at = np.append(offsets[:blocks], n_words), np.append(offsets[blocks:], n_escapes)
     base = 20 + 8 * blocks
