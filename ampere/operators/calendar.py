@@ -77,8 +77,8 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
 
 
 def holiday_flags(df: DataFrame, holidays: DataFrame, ts: str = "datetime") -> DataFrame:
-    """Join a fixed-size holiday calendar (a few rows per year) by broadcast on the date."""
-    cal = F.broadcast(holiday_calendar(holidays))
+    """Flag hours on, just before and just after the days of a holiday table."""
+    cal = holiday_calendar(holidays)
     j = df.withColumn("_date", F.to_date(ts)).join(cal, F.col("_date") == cal["date"], "left").drop("date", "_date")
     return j.withColumns(
         {c: F.coalesce(F.col(c), F.lit(0)).cast("int") for c in ("is_holiday", "is_day_before_holiday", "is_day_after_holiday")}

@@ -627,7 +627,7 @@ def meter_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge meter readings arriving as files into the current keyed submissions table (latest restatement wins)."""
     target = run_dir(spark, "meter_stream_upsert", out_dir)
     schema = read_table(spark, data_dir, "meter_readings").schema
-    return upsert.run_upsert(spark, data_dir, target, schema, file_glob="meter_readings*.parquet")
+    return upsert.run_upsert(spark, f"{data_dir.rstrip('/')}/meter_readings*.parquet", target, schema)
 
 
 def forecast_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -661,19 +661,14 @@ def _feature_table(spark, data_dir, name="model_search"):
     return training_feature_table(spark, data_dir, target), target
 
 
-# A compact search for scheduled runs: few, shallow trees keep each trial to minutes.
-QUICK_SPACE = {"maxIter": (10, 30, False), "maxDepth": (3, 5, False), "stepSize": (0.05, 0.3, True),
-               "subsamplingRate": (0.5, 1.0, False)}
-
-
 def hyperparameter_trials(spark: SparkSession, data_dir: str, n_trials: int = 3, space: dict | None = None) -> DataFrame:
     table, _ = _feature_table(spark, data_dir)
-    return training.hyperparameter_trials(table.where(F.col("split") != "test"), n_trials, space or QUICK_SPACE)
+    return training.hyperparameter_trials(table.where(F.col("split") != "test"), n_trials, space)
 
 
 def tune_and_train(spark: SparkSession, data_dir: str, n_trials: int = 3, space: dict | None = None) -> DataFrame:
     table, target = _feature_table(spark, data_dir)
-    return training.tune_and_train(table, target, n_trials, space or QUICK_SPACE)
+    return training.tune_and_train(table, target, n_trials, space)
 
 
 def shapley_selection(spark: SparkSession, data_dir: str, top_n: int = 40, params: dict | None = None) -> DataFrame:

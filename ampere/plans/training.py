@@ -346,14 +346,14 @@ def tune_and_train(table: DataFrame, out_dir: str, n_trials: int = 4, space: dic
 # ---------------------------------------------------------------- Shapley attribution
 
 def shapley_values(rows: DataFrame, model: PipelineModel, cols: list[str], max_rows: int = 2000,
-                   n_perms: int = 8, seed: int = 42) -> DataFrame:
+                   n_perms: int = 16, seed: int = 42) -> DataFrame:
     """Mean absolute Shapley value per feature, estimated by sampling feature orders.
 
     Up to ``max_rows`` rows are drawn by a seeded hash and median-filled. For
-    each drawn row and each of ``n_perms`` orders (with another drawn row as
-    the background), features are switched from background to row values one
-    at a time; each feature's contribution is the change in prediction at its
-    switch. All coalitions are scored in one distributed ``transform``.
+    each drawn row and each of ``n_perms`` orders, every time with another
+    drawn row as the background, features are switched from background to row
+    values one at a time; each feature's contribution is the change in
+    prediction at its switch, averaged over the orders. All coalitions are scored in one distributed ``transform``.
     """
     from pyspark.ml.functions import array_to_vector
 
@@ -367,8 +367,9 @@ def shapley_values(rows: DataFrame, model: PipelineModel, cols: list[str], max_r
     filled = drawn.select("_rid", F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(meds[c] or 0.0)) for c in cols]).alias("x"))
     filled = filled.checkpoint()
     m = filled.count()
-    background = filled.select(((F.col("_rid") + 1) % m).alias("_rid"), F.col("x").alias("z"))
-    pairs = filled.join(background, "_rid").withColumn("_perm", F.explode(F.sequence(F.lit(0), F.lit(n_perms - 1))))
+    background = filled.select(F.col("_rid").alias("_bid"), F.col("x").alias("z"))
+    pairs = filled.withColumn("_perm", F.explode(F.sequence(F.lit(0), F.lit(n_perms - 1))))
+    pairs = pairs.withColumn("_bid", F.pmod(F.xxhash64(F.lit(seed), "_rid", "_perm"), F.lit(m))).join(background, "_bid")
     k = len(cols)
     idx = F.sequence(F.lit(0), F.lit(k - 1))
     keyed = F.transform(idx, lambda i: F.struct(F.xxhash64(F.lit(seed), F.col("_rid"), F.col("_perm"), i).alias("h"), i.alias("f")))

@@ -16,7 +16,10 @@ HOURLY_WEATHER_COLUMNS = ["site_id", "kind", "datetime", "fetched_at", *ALL_VARI
 
 
 def expand_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per site, kind and local hour; the latest fetch wins, then the earliest start, then the earlier UTC hour.
+    """One row per site, kind and local hour.
+
+    For each UTC hour the latest fetch wins, then the earliest start. Where two UTC hours share a local
+    hour, as when clocks go back, the earlier one wins. An empty payload has no hours.
 
     Element ``i`` of each array belongs to ``start_utc + i * interval``; the
     instant is converted to naive local time with the payload's IANA zone. A
@@ -24,8 +27,7 @@ def expand_payloads(payloads: DataFrame) -> DataFrame:
     """
     present = [v for v in ALL_VARIABLES if v in payloads.columns]
     size = F.greatest(*[F.coalesce(F.size(F.col(v)), F.lit(0)) for v in present])
-    idx = payloads.withColumn("_i", F.explode(F.sequence(F.lit(0), size - 1)))
-    idx = idx.where(F.col("_i") >= 0)
+    idx = payloads.where(size > 0).withColumn("_i", F.explode(F.sequence(F.lit(0), F.greatest(size, F.lit(1)) - 1)))
     utc = F.timestamp_add("SECOND", F.col("_i") * F.col("interval_seconds"), F.col("start_utc").cast("timestamp_ntz"))
     rows = idx.select(
         "site_id", "kind", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "start_utc",
@@ -34,14 +36,11 @@ def expand_payloads(payloads: DataFrame) -> DataFrame:
         *[F.try_element_at(F.col(v), F.col("_i") + 1).cast("double").alias(v) for v in present],
         *[F.lit(None).cast("double").alias(v) for v in ALL_VARIABLES if v not in present],
     )
-    rank = F.struct(
-        F.col("fetched_at"),
-        -F.unix_micros(F.col("start_utc").cast("timestamp")),
-        -F.unix_micros(F.col("_utc").cast("timestamp")),
-    )
-    picked = rows.groupBy("site_id", "kind", "datetime").agg(
+    rank = F.struct("fetched_at", -F.unix_micros(F.col("start_utc").cast("timestamp")))
+    by_utc = rows.groupBy("site_id", "kind", "datetime", "_utc").agg(
         F.max_by(F.struct("fetched_at", *ALL_VARIABLES), rank).alias("_r")
     )
+    picked = by_utc.groupBy("site_id", "kind", "datetime").agg(F.min_by("_r", "_utc").alias("_r"))
     return picked.select("site_id", "kind", "datetime", "_r.*").select(*HOURLY_WEATHER_COLUMNS)
 
 
