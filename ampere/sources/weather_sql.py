@@ -28,13 +28,13 @@ hours AS (
     """ + ",\n    ".join(f"{v}[i + 1] AS {v}" for v in _VARIABLES) + """
   FROM elements
 ),
-latest AS (
+latest_fetch AS (
   SELECT * FROM hours
   QUALIFY row_number() OVER (PARTITION BY site_id, kind, datetime, utc ORDER BY fetched_at DESC, start_utc) = 1
 ),
 hourly_weather AS (
   SELECT site_id, kind, datetime, fetched_at, """ + ", ".join(_VARIABLES) + """
-  FROM latest
+  FROM latest_fetch
   QUALIFY row_number() OVER (PARTITION BY site_id, kind, datetime ORDER BY utc) = 1
 )"""
 
