@@ -111,10 +111,12 @@ def test_fingerprint_links_equal_brute_force(spark, monkeypatch):
 
 
 def test_repeated_passage_inside_lines_is_found_and_cut(docs, none):
-    found = {(r["id"], r["kept_id"]) for r in passages.repeated_passages(docs, "doc_id", "text").collect()}
+    rows = passages.repeated_passages(docs, "doc_id", "text").collect()
+    found = {(r["id"], r["kept_id"]) for r in rows}
     assert (27, 24) in found and (3, 0) in found and not {18, 21} & {i for i, _ in found}
+    assert [(r["first_word"], r["n_words"], r["kept_word"]) for r in rows if r["id"] == 27] == [(25, 55, 30)]
     left = {r["doc_id"]: r["text"] for r in passages.without_repeats(docs, "doc_id", "text").collect()}
-    assert left[24] == TEXTS[8] and left[27].startswith(words(7, 25)) and len(left[27].split()) <= 80 - passages.LENGTH
+    assert left[24] == TEXTS[8] and left[27] == words(7, 25) and 3 not in left and left[6] == "changed"
     assert left[9] is None and left[12] == "" and passages.without_repeats(none, "doc_id", "text").count() == 0
 
 
