@@ -90,8 +90,13 @@ def data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label series hours as train, validation or test; write the labels and their audit per series."""
+    target = run_dir(spark, "time_split")
     split = clean.time_split(target_series(spark, data_dir))
-    return split.select(*SERIES_KEYS, "datetime", TARGET, "split")
+    split.select(*SERIES_KEYS, "datetime", TARGET, "split").write.parquet(f"{target}/split")
+    split = spark.read.parquet(f"{target}/split")
+    clean.split_audit(split).write.parquet(f"{target}/audit")
+    return split
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,36 +75,55 @@ def attach_weather(df: DataFrame, areas: DataFrame, site_features: DataFrame) ->
 
 
 def cap_target_on_train(split: DataFrame, k: float = 3.0) -> DataFrame:
-    """Clip the target at Q1/Q3 -+ k IQR, with quartiles fitted on each series' training rows only."""
+    """Clip the training rows' target at Q1/Q3 -+ k IQR of their series; other rows keep the true load."""
     q = split.where(F.col("split") == "train").groupBy(*SERIES_KEYS).agg(
         F.percentile(TARGET, 0.25).alias("_q1"), F.percentile(TARGET, 0.75).alias("_q3")
     )
     j = split.join(q, SERIES_KEYS, "left")
     iqr = F.col("_q3") - F.col("_q1")
-    capped = F.when(F.col("_q1").isNull(), F.col(TARGET)).otherwise(
+    capped = F.when(F.col("_q1").isNull() | (F.col("split") != "train"), F.col(TARGET)).otherwise(
         clip(TARGET, F.col("_q1") - k * iqr, F.col("_q3") + k * iqr))
     return j.withColumn(TARGET, capped).drop("_q1", "_q3")
 
 
+def known_before(table: DataFrame, arrival: str, instant: str | None) -> DataFrame:
+    """Rows whose ``arrival`` time lies before ``instant``; all rows when it is None."""
+    return table if instant is None else table.where(F.col(arrival) < F.lit(instant).cast("timestamp_ntz"))
+
+
+def floored_series(spark: SparkSession, data_dir: str, as_of=clean.DEFAULT_AS_OF,
+                   before: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Hourly series and cutoffs that models learn from and are served with: the meter floor is applied first.
+
+    Only readings that arrived before ``before`` count, if it is given.
+    """
+    raw = known_before(read_table(spark, data_dir, "meter_readings"), "created", before)
+    thresholds = clean.meter_threshold(meter.valid_readings(raw))
+    floored = clean.meter_floor_filter(meter.valid_rows(raw), read_table(spark, data_dir, "service_areas"), thresholds)
+    return clean.build_hourly_series(floored.drop("floor"), as_of)
+
+
 def build_feature_table(spark: SparkSession, data_dir: str, work_dir: str, as_of=clean.DEFAULT_AS_OF,
-                        with_weather: bool = True) -> DataFrame:
-    """Submissions, weather and holidays to the split, forecast-safe feature table (not yet written)."""
-    raw = read_table(spark, data_dir, "meter_readings")
+                        with_weather: bool = True, before: str | None = None) -> DataFrame:
+    """Submissions, weather and holidays to the split, forecast-safe feature table (not yet written).
+
+    With ``before``, readings and weather that arrived later are left out.
+    """
     areas = read_table(spark, data_dir, "service_areas")
-    thresholds = clean.meter_threshold(meter.valid_readings(raw))
-    floored = clean.meter_floor_filter(meter.valid_rows(raw), areas, thresholds).drop("floor")
-    hourly, cutoff = clean.build_hourly_series(floored, as_of)
+    hourly, cutoff = floored_series(spark, data_dir, as_of, before)
     hourly.write.mode("overwrite").parquet(f"{work_dir}/hourly")
     cutoff.write.mode("overwrite").parquet(f"{work_dir}/cutoff")
     hourly = spark.read.parquet(f"{work_dir}/hourly")
     split_rows = clean.time_split(hourly)
+    clean.split_audit(split_rows).write.mode("overwrite").parquet(f"{work_dir}/split_audit")
     feats = load_features(hourly)
     safe = features.forecast_safe_projection(feats.drop(TARGET), keep=("datetime",))
     table = cap_target_on_train(split_rows.select(*SERIES_KEYS, "datetime", TARGET, "split")).join(
         safe, [*SERIES_KEYS, "datetime"])
     table = calendar.holiday_flags(table, read_table(spark, data_dir, "holiday_dates"))
     if with_weather:
-        hourly_weather = weather_store.expand_payloads(read_table(spark, data_dir, "weather_payloads"))
+        payloads = known_before(read_table(spark, data_dir, "weather_payloads"), "fetched_at", before)
+        hourly_weather = weather_store.expand_payloads(payloads)
         site_feats = site_weather_features(weather.archive(hourly_weather))
         table = attach_weather(table, areas, site_feats)
     return table
@@ -128,6 +147,22 @@ def feature_columns(table: DataFrame) -> list[str]:
     return [n for n, t in table.dtypes if n not in NON_FEATURES and t in numeric]
 
 
+# The newest load known when a day is forecast is 15 days old.
+SERVED_LAG_HOURS = 360
+# Columns that hold the same values as another lag or period flag of the table.
+REPEATED_COLUMNS = {"lossadjustedload_lag_504h", "lossadjustedload_lag_672h", "load_same_dow_hour_3w",
+                    "load_same_dow_hour_4w", "load_same_dow_hour_5w", "is_solar_window"}
+
+
+def model_features(table: DataFrame) -> list[str]:
+    """Feature columns that models learn from: known when a day is forecast, and each only once."""
+    def served(name):
+        lag = features.lag_hours_of(name)
+        return name != "load_growth_w2w" and (lag is None or lag >= SERVED_LAG_HOURS)
+
+    return [c for c in feature_columns(table) if served(c) and c not in REPEATED_COLUMNS]
+
+
 def usable_features(table: DataFrame, candidates: list[str], max_null_share: float = 0.5) -> dict[tuple, list[str]]:
     """Per segment group, the candidate features that are mostly filled and not constant (a small table)."""
     aggs = []
@@ -159,6 +194,18 @@ def gbt_pipeline(feature_names: list[str], params: dict | None = None) -> Pipeli
     return Pipeline(stages=[assembler, gbt])
 
 
+FIT_ROWS = 50_000  # rows of a partition while trees are fitted: every tree level runs one task per partition
+
+
+def complete_rows(table: DataFrame, feature_map: dict[tuple, list[str]]) -> DataFrame:
+    """Rows with a target and every feature that their group's model uses."""
+    whole = F.lit(False)
+    for (profile, segment), cols in feature_map.items():
+        gaps = F.array(F.lit(False), *[F.col(c).isNull() for c in cols])
+        whole = whole | ((F.col("loadprofile") == profile) & (F.col("segment") == segment) & ~F.array_contains(gaps, True))
+    return table.where(F.col(TARGET).isNotNull() & whole)
+
+
 def fit_groups(table: DataFrame, feature_map: dict[tuple, list[str]], params: dict | None = None,
                train_filter: F.Column | None = None, threads: int = 16) -> dict[tuple, PipelineModel]:
     """Fit one model per segment group, several groups at a time."""
@@ -169,6 +216,7 @@ def fit_groups(table: DataFrame, feature_map: dict[tuple, list[str]], params: di
         if train_filter is not None:
             rows = rows.where(train_filter)
         rows = rows.dropna(subset=[*cols, TARGET])
+        rows = rows.coalesce(max(1, math.ceil(rows.count() / FIT_ROWS)))
         return group, gbt_pipeline(cols, params).fit(rows)
 
     groups = [g for g, cols in feature_map.items() if cols]
@@ -193,9 +241,8 @@ def train_load_models(spark: SparkSession, table: DataFrame, out_dir: str, param
 
     Saves each model with its ordered feature list, and a holdout metrics table.
     """
-    candidates = feature_columns(table)
-    feature_map = usable_features(table, candidates)
-    staged = holdout_split(table.dropna(subset=[TARGET]))
+    feature_map = usable_features(table, model_features(table))
+    staged = holdout_split(complete_rows(table, feature_map))
     staged = staged.checkpoint()
     models = fit_groups(staged, feature_map, params, train_filter=~F.col("_holdout"))
     rows = []
@@ -226,10 +273,13 @@ def load_models(spark: SparkSession, out_dir: str) -> tuple[dict[tuple, Pipeline
 # ---------------------------------------------------------------- folds, cross-validation and search
 
 def fold_rows(table: DataFrame, gap_days: int = 7, **fold_kw) -> DataFrame:
-    """Rows tagged with every expanding fold they train or validate in (``_fold``, ``_role``)."""
-    bounds = table.groupBy(*SERIES_KEYS).agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
-    folds = sampling.fold_table(bounds, **fold_kw)
-    j = table.join(folds, SERIES_KEYS)
+    """Rows tagged with every expanding fold they train or validate in (``_fold``, ``_role``).
+
+    All series of a group share the fold's boundaries, as one model learns from all of them.
+    """
+    bounds = table.groupBy(*GROUP_KEYS).agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
+    folds = sampling.fold_table(bounds, keys=GROUP_KEYS, **fold_kw)
+    j = table.join(folds, GROUP_KEYS)
     gap_end = F.timestamp_add("DAY", F.lit(gap_days), F.col("train_end"))
     role = (F.when(F.col("datetime") <= F.col("train_end"), "train")
             .when((F.col("datetime") > gap_end) & (F.col("datetime") <= F.col("valid_end")), "valid"))
@@ -240,10 +290,10 @@ def cross_validate(table: DataFrame, params: dict | None = None, gap_days: int =
     """Fit the load model per group on each expanding fold and score the fold's validation rows.
 
     One row per group and fold with RMSE, MAE, MAPE and R2. Training rows end
-    at least ``gap_days`` before the first validation row of their series.
+    at least ``gap_days`` before the first validation row of their group.
     """
     spark = table.sparkSession
-    feature_map = usable_features(table, feature_columns(table))
+    feature_map = usable_features(table, model_features(table))
     rows = fold_rows(table.dropna(subset=[TARGET]), gap_days).checkpoint()
     present = rows.select(*GROUP_KEYS, "_fold").distinct().collect()
     jobs = [((r.loadprofile, r.segment), r._fold) for r in present if feature_map.get((r.loadprofile, r.segment))]
@@ -324,7 +374,7 @@ def tune_and_train(table: DataFrame, out_dir: str, n_trials: int = 4, space: dic
     trials.write.mode("overwrite").parquet(f"{out_dir}/trials")
     best = spark.read.parquet(f"{out_dir}/trials").groupBy(*GROUP_KEYS).agg(
         F.min_by(F.struct("trial", "params", "score"), "score").alias("b")).collect()
-    feature_map = usable_features(table, feature_columns(table))
+    feature_map = usable_features(table, model_features(table))
     rows = []
     for r in best:
         group = (r.loadprofile, r.segment)
