@@ -574,6 +574,7 @@ def consensus_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = _train_split(spark, data_dir)
     cols = training.feature_columns(train)
     corr = selection.correlation_selection(train, cols)
+    corr = corr.withColumn("rank", F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("feature")))
     mi = selection.mutual_information_selection(train, cols)
     feature_map = training.usable_features(train, cols)
     models = training.fit_groups(train, feature_map, {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1})

@@ -12,6 +12,7 @@ concurrently from a thread pool rather than one after another.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
@@ -206,6 +207,12 @@ def complete_rows(table: DataFrame, feature_map: dict[tuple, list[str]]) -> Data
     return table.where(F.col(TARGET).isNotNull() & whole)
 
 
+def fit_rows(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Complete rows for one fit, in as few partitions as their number needs."""
+    rows = rows.dropna(subset=[*cols, TARGET])
+    return rows.coalesce(max(1, math.ceil(rows.count() / FIT_ROWS)))
+
+
 def fit_groups(table: DataFrame, feature_map: dict[tuple, list[str]], params: dict | None = None,
                train_filter: F.Column | None = None, threads: int = 16) -> dict[tuple, PipelineModel]:
     """Fit one model per segment group, several groups at a time."""
@@ -215,9 +222,7 @@ def fit_groups(table: DataFrame, feature_map: dict[tuple, list[str]], params: di
         rows = table.where((F.col("loadprofile") == profile) & (F.col("segment") == segment))
         if train_filter is not None:
             rows = rows.where(train_filter)
-        rows = rows.dropna(subset=[*cols, TARGET])
-        rows = rows.coalesce(max(1, math.ceil(rows.count() / FIT_ROWS)))
-        return group, gbt_pipeline(cols, params).fit(rows)
+        return group, gbt_pipeline(cols, params).fit(fit_rows(rows, cols))
 
     groups = [g for g, cols in feature_map.items() if cols]
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(groups)))) as pool:
@@ -272,18 +277,21 @@ def load_models(spark: SparkSession, out_dir: str) -> tuple[dict[tuple, Pipeline
 
 # ---------------------------------------------------------------- folds, cross-validation and search
 
-def fold_rows(table: DataFrame, gap_days: int = 7, **fold_kw) -> DataFrame:
-    """Rows tagged with every expanding fold they train or validate in (``_fold``, ``_role``).
+def fold_filters(table: DataFrame, gap_days: int = 7, **fold_kw) -> dict[tuple, tuple[F.Column, F.Column]]:
+    """Conditions for the training and the validation rows of every (loadprofile, segment, fold).
 
-    All series of a group share the fold's boundaries, as one model learns from all of them.
+    All series of a group share the fold's boundaries, as one model learns from all of them. Only the
+    boundaries, a few per group, reach the driver; the rows stay where they are.
     """
     bounds = table.groupBy(*GROUP_KEYS).agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
-    folds = sampling.fold_table(bounds, keys=GROUP_KEYS, **fold_kw)
-    j = table.join(folds, GROUP_KEYS)
-    gap_end = F.timestamp_add("DAY", F.lit(gap_days), F.col("train_end"))
-    role = (F.when(F.col("datetime") <= F.col("train_end"), "train")
-            .when((F.col("datetime") > gap_end) & (F.col("datetime") <= F.col("valid_end")), "valid"))
-    return j.withColumn("_role", role).where(F.col("_role").isNotNull()).withColumnRenamed("fold", "_fold")
+    hour = F.col("datetime")
+    filters = {}
+    for r in sampling.fold_table(bounds, keys=GROUP_KEYS, **fold_kw).collect():
+        mine = (F.col("loadprofile") == r.loadprofile) & (F.col("segment") == r.segment)
+        train_end, gap_end, valid_end = (
+            F.lit(str(t)).cast("timestamp_ntz") for t in (r.train_end, r.train_end + dt.timedelta(days=gap_days), r.valid_end))
+        filters[(r.loadprofile, r.segment, r.fold)] = (mine & (hour <= train_end), mine & (hour > gap_end) & (hour <= valid_end))
+    return filters
 
 
 def cross_validate(table: DataFrame, params: dict | None = None, gap_days: int = 7, threads: int = 16) -> DataFrame:
@@ -292,31 +300,33 @@ def cross_validate(table: DataFrame, params: dict | None = None, gap_days: int =
     One row per group and fold with RMSE, MAE, MAPE and R2. Training rows end
     at least ``gap_days`` before the first validation row of their group.
     """
-    spark = table.sparkSession
-    feature_map = usable_features(table, model_features(table))
-    rows = fold_rows(table.dropna(subset=[TARGET]), gap_days).checkpoint()
-    present = rows.select(*GROUP_KEYS, "_fold").distinct().collect()
-    jobs = [((r.loadprofile, r.segment), r._fold) for r in present if feature_map.get((r.loadprofile, r.segment))]
+    rows = table.dropna(subset=[TARGET])
+    return score_folds(rows, usable_features(table, model_features(table)), fold_filters(rows, gap_days), params, threads)
+
 
+def score_folds(rows: DataFrame, feature_map: dict[tuple, list[str]], filters: dict[tuple, tuple[F.Column, F.Column]],
+                params: dict | None = None, threads: int = 16) -> DataFrame:
+    """Accuracy of a model per group and fold, several fits at a time; folds without training rows are left out."""
     def run(job):
-        (profile, segment), fold = job
+        profile, segment, fold = job
         cols = feature_map[(profile, segment)]
-        mine = rows.where((F.col("loadprofile") == profile) & (F.col("segment") == segment) & (F.col("_fold") == fold))
-        train = mine.where(F.col("_role") == "train").dropna(subset=cols)
+        in_train, in_valid = filters[job]
+        train = fit_rows(rows.where(in_train), cols)
         if train.isEmpty():
             return None
         model = gbt_pipeline(cols, params).fit(train)
-        return model.transform(mine.where(F.col("_role") == "valid")).select(*GROUP_KEYS, "_fold", TARGET, "prediction")
+        return model.transform(rows.where(in_valid)).select(*GROUP_KEYS, F.lit(fold).alias("fold"), TARGET, "prediction")
 
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs) or 1))) as pool:
+    jobs = [job for job in filters if feature_map.get(job[:2])]
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
         scored = [s for s in pool.map(run, jobs) if s is not None]
     if not scored:
-        return spark.createDataFrame([], "loadprofile string, segment string, fold int, rmse double, mae double, "
-                                         "mape double, r2 double")
+        return rows.sparkSession.createDataFrame([], "loadprofile string, segment string, fold int, rmse double, mae double, "
+                                                     "mape double, r2 double")
     allp = scored[0]
     for s in scored[1:]:
         allp = allp.unionByName(s)
-    return allp.groupBy(*GROUP_KEYS, F.col("_fold").cast("int").alias("fold")).agg(
+    return allp.groupBy(*GROUP_KEYS, "fold").agg(
         *metric_aggs(TARGET, "prediction", names=("rmse", "mae", "mape", "r2"), with_n=False))
 
 
@@ -351,11 +361,16 @@ def candidate_params(n_trials: int, seed: int = 42, space: dict | None = None) -
 
 
 def hyperparameter_trials(table: DataFrame, n_trials: int = 4, space: dict | None = None, seed: int = 42) -> DataFrame:
-    """Fold-averaged accuracy of each seeded candidate per group; lower ``score`` (mean RMSE) is better."""
+    """Fold-averaged accuracy of each seeded candidate per group; lower ``score`` (mean RMSE) is better.
+
+    All trials share the same features and fold boundaries.
+    """
     spark = table.sparkSession
+    rows = table.dropna(subset=[TARGET])
+    feature_map, filters = usable_features(table, model_features(table)), fold_filters(rows)
     results = []
     for trial, params in enumerate(candidate_params(n_trials, seed, space)):
-        cv = cross_validate(table, params)
+        cv = score_folds(rows, feature_map, filters, params)
         agg = cv.groupBy(*GROUP_KEYS).agg(
             F.avg("rmse").alias("score"), F.avg("mape").alias("mean_mape"), F.stddev_pop("rmse").alias("std_rmse"),
             F.stddev_pop("mape").alias("std_mape"), F.count(F.lit(1)).alias("n_folds"),
@@ -375,19 +390,20 @@ def tune_and_train(table: DataFrame, out_dir: str, n_trials: int = 4, space: dic
     best = spark.read.parquet(f"{out_dir}/trials").groupBy(*GROUP_KEYS).agg(
         F.min_by(F.struct("trial", "params", "score"), "score").alias("b")).collect()
     feature_map = usable_features(table, model_features(table))
-    rows = []
-    for r in best:
+
+    def refit(r):
         group = (r.loadprofile, r.segment)
-        cols = feature_map.get(group)
-        if not cols:
-            continue
-        params = json.loads(r.b.params)
+        cols = feature_map[group]
         mine = table.where((F.col("loadprofile") == group[0]) & (F.col("segment") == group[1]))
-        model = gbt_pipeline(cols, params).fit(mine.where(F.col("split") != "test").dropna(subset=[*cols, TARGET]))
+        model = gbt_pipeline(cols, json.loads(r.b.params)).fit(fit_rows(mine.where(F.col("split") != "test"), cols))
         model.write().overwrite().save(f"{out_dir}/models/{group[0]}_{group[1]}")
         scored = model.transform(mine.where(F.col("split") == "test").dropna(subset=[TARGET]))
         m = scored.agg(*metric_aggs(TARGET, "prediction", names=("rmse", "mae", "mape", "r2"))).first()
-        rows.append((*group, int(r.b.trial), r.b.params, float(r.b.score), int(m.n), m.rmse, m.mae, m.mape, m.r2))
+        return (*group, int(r.b.trial), r.b.params, float(r.b.score), int(m.n), m.rmse, m.mae, m.mape, m.r2)
+
+    best = [r for r in best if feature_map.get((r.loadprofile, r.segment))]
+    with ThreadPoolExecutor(max_workers=max(1, min(16, len(best)))) as pool:
+        rows = list(pool.map(refit, best))
     schema = ("loadprofile string, segment string, best_trial int, params string, cv_score double, test_n bigint, "
               "test_rmse double, test_mae double, test_mape double, test_r2 double")
     return spark.createDataFrame(rows, schema)
