@@ -123,32 +123,31 @@ def limited_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly features
 
-def _features(spark, data_dir, fn, cols, **kw) -> DataFrame:
-    out = fn(hourly_series(spark, data_dir), **kw)
-    return out.select(*SERIES_KEYS, "datetime", *cols)
+def _features(spark, data_dir, fn, cols, series=hourly_series) -> DataFrame:
+    return fn(series(spark, data_dir)).select(*SERIES_KEYS, "datetime", *cols)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir, calendar.calendar_features, list(calendar.calendar_columns()))
+    return _features(spark, data_dir, calendar.calendar_features, list(calendar.calendar_columns()), target_series)
 
 
 def cyclical_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir, calendar.cyclical_encoding, list(calendar.cyclical_columns()))
+    return _features(spark, data_dir, calendar.cyclical_encoding, list(calendar.cyclical_columns()), target_series)
 
 
 def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = calendar.holiday_flags(hourly_series(spark, data_dir), read_table(spark, data_dir, "holiday_dates"))
+    out = calendar.holiday_flags(target_series(spark, data_dir), read_table(spark, data_dir, "holiday_dates"))
     return out.select(*SERIES_KEYS, "datetime", "is_holiday", "is_day_before_holiday", "is_day_after_holiday")
 
 
 def load_period_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir, calendar.load_period_flags, list(calendar.LOAD_PERIODS))
+    return _features(spark, data_dir, calendar.load_period_flags, list(calendar.LOAD_PERIODS), target_series)
 
 
 def period_position(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [w[1] for w in calendar.DAY_WINDOWS] + [f"{w[0]}_position" for w in calendar.DAY_WINDOWS] + [
         "hour_of_day_position", "morning_ramp_hour", "evening_ramp_hour"]
-    return _features(spark, data_dir, calendar.period_position, cols)
+    return _features(spark, data_dir, calendar.period_position, cols, target_series)
 
 
 def per_meter_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,15 +172,16 @@ def delayed_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def same_weekday_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir, history.same_weekday_lags, [f"load_same_dow_hour_{w}w" for w in (2, 3, 4, 5)])
+    cols = [f"load_same_dow_hour_{w}w" for w in (2, 3, 4, 5)]
+    return _features(spark, data_dir, history.same_weekday_lags, cols, target_series)
 
 
 def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir, history.weekly_growth, ["load_growth_w2w", "load_growth_prev_w2w"])
+    return _features(spark, data_dir, history.weekly_growth, ["load_growth_w2w", "load_growth_prev_w2w"], target_series)
 
 
 def delayed_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir, history.delayed_moving_average, ["load_ma_7d", "load_ma_7d_lag_3w"])
+    return _features(spark, data_dir, history.delayed_moving_average, ["load_ma_7d", "load_ma_7d_lag_3w"], target_series)
 
 
 def measure_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +199,7 @@ def daily_gen_load_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_duck_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir, history.daily_duck_ratio, ["duck_curve_ratio"])
+    return _features(spark, data_dir, history.daily_duck_ratio, ["duck_curve_ratio"], target_series)
 
 
 def solar_generation_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
