@@ -13,7 +13,6 @@ from ampere.llm.words import plain_words, shingle_hashes, word_hashes
 
 SEED_WORDS = 4
 BLOCK_WORDS = 2_000_000  # benchmark words that one pass over the documents carries
-COMMON = 10  # a seed this many times as frequent as the item's median seed is not rare
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST = 0.5  # alignment score of a leak, as a share of the full score
 
@@ -52,29 +51,40 @@ class Seeds:
         at = np.minimum(np.searchsorted(self.hashes, runs), len(self.hashes) - 1)
         return np.nonzero(self.hashes[at] == runs)[0]
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Drop seeds that are far more frequent in the corpus than most seeds of the same item."""
-        n = np.array([counts.get(h, 0) for h in self.hashes.tolist()], np.float64)
-        frame = pd.DataFrame({"item": self.item, "n": n})
-        rare = (n <= COMMON * (frame.groupby("item")["n"].transform("median") + 1)).to_numpy()
-        self.hashes, self.item, self.place = self.hashes[rare], self.item[rare], self.place[rare]
+    def possible(self, items: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Those of ``items`` that could reach the score of a leak, whatever the order of the text's words.
+
+        No alignment scores more than a stretch of the item does when each word that the text has
+        anywhere counts as a match and each other word as a mismatch or gap.
+        """
+        own, have = [self.items[i] for i in items], np.unique(words)
+        sizes, flat = np.array([len(i) for i in own]), np.concatenate(own)
+        gains = np.where(have[np.minimum(np.searchsorted(have, flat), len(have) - 1)] == flat, MATCH, max(MISMATCH, GAP))
+        after, apart = np.cumsum(gains), np.repeat(np.arange(len(own)), sizes) * (2 * MATCH * (len(flat) + 1))
+        lowest = apart - np.maximum.accumulate(apart - (after - gains))  # of the sums before a word, within its item
+        top = np.maximum.reduceat(after - lowest, np.cumsum(sizes) - sizes)
+        return items[top >= LEAST * MATCH * sizes]
 
     def leaks(self, words: np.ndarray) -> list[tuple[int, float, int]]:
         """(item, score, last word) of every item that the text holds."""
-        runs, near = shingle_hashes(words, SEED_WORDS), {}
-        for at in self.found(runs).tolist():
-            low, high = np.searchsorted(self.hashes, runs[at]), np.searchsorted(self.hashes, runs[at], side="right")
-            for k in range(low, high):
-                near.setdefault(int(self.item[k]), []).append(at - int(self.place[k]))
-        out = []
-        for item, begins in near.items():
-            own, best, done = self.items[item], (0.0, 0), None
-            slack = len(own) // 2 + 2
-            for begin in sorted(set(begins)):
-                if done is not None and begin <= done:
-                    continue  # inside the stretch just compared
-                low, done = max(0, begin - slack), begin + slack // 2
-                score, end = align(own, words[low : begin + len(own) + slack])
+        runs = shingle_hashes(words, SEED_WORDS)
+        at = self.found(runs)
+        if not len(at):
+            return []
+        low, high = (np.searchsorted(self.hashes, runs[at], side) for side in ("left", "right"))
+        n = high - low
+        seeds = np.repeat(high - np.cumsum(n), n) + np.arange(n.sum())
+        items, begins = self.item[seeds], np.repeat(at, n) - self.place[seeds]
+        order, out = np.lexsort((begins, items)), []
+        items, begins = items[order], begins[order]
+        for item in self.possible(np.unique(items), words).tolist():
+            own, best = self.items[item], (0.0, 0)
+            mine = begins[np.searchsorted(items, item) : np.searchsorted(items, item, side="right")]
+            # A leak has no more gaps than the item has words, so it lies within one item length around its seeds.
+            cuts = np.nonzero(np.diff(mine) > 3 * len(own))[0] + 1
+            for near in np.split(mine, cuts):
+                low = max(0, int(near[0]) - len(own))
+                score, end = align(own, words[low : int(near[-1]) + 2 * len(own)])
                 best = max(best, (score, low + end - 1))
             if best[0] >= LEAST:
                 out.append((item, *best))
@@ -84,10 +94,10 @@ class Seeds:
 def benchmark_leaks(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFrame, item_col: str, item_text_col: str) -> DataFrame:
     """Documents that hold benchmark items: (id, item_id, score, last_word), a row per pair.
 
-    Words are compared without case and ASCII punctuation. First the runs of four words that items and
-    documents share are counted over all documents; runs that are common beside the item's others are no
-    evidence. Then each document with a rare run is aligned with the items it points to; a pair counts
-    from half of the item's full alignment score on, so edited and partly quoted items are found.
+    Words are compared without case and ASCII punctuation. Around each run of four words that
+    a document shares with an item, however frequent the run is, the two are aligned; a pair counts from half
+    of the item's full alignment score on, so edited and partly quoted items are found. Items that cannot
+    reach this score with the document's words are passed over. What is found in a document doesn't depend on the others.
 
     The benchmark goes to the tasks in blocks of about ``BLOCK_WORDS`` words, with one pass over the
     documents for each block, and no document is ever shuffled. Null and short texts, and items of fewer
@@ -102,15 +112,6 @@ def benchmark_leaks(docs: DataFrame, id_col: str, text_col: str, benchmark: Data
         part = tests.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas()
         seeds, names = Seeds([word_hashes(plain_words(t)) for t in part["text"]]), part["item"].tolist()
 
-        def count(batches, seeds=seeds):
-            for batch in batches:
-                runs = [shingle_hashes(word_hashes(plain_words(t)), SEED_WORDS) for t in batch["text"]]
-                seen, n = np.unique(np.concatenate([np.empty(0, np.uint64), *[r[seeds.found(r)] for r in runs]]), return_counts=True)
-                yield pd.DataFrame({"seed": seen.view(np.int64), "n": n})
-
-        counts = rows.select("text").mapInPandas(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-        seeds.keep_rare(dict(zip(counts["seed"].to_numpy(np.int64).view(np.uint64).tolist(), counts["n"])))
-
         def search(batches, seeds=seeds, names=names):
             for batch in batches:
                 found = [(doc, names[item], score, last) for doc, text in zip(batch["id"], batch["text"])

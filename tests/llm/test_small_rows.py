@@ -130,6 +130,16 @@ def test_edited_benchmark_items_are_found(spark, docs, none):
     assert decontamination.benchmark_leaks(docs, "doc_id", "text", tests.where("false"), "item", "text").count() == 0
 
 
+def test_frequent_edited_copies_of_an_item_are_all_found(spark):
+    item = words(41, 60).split()
+    edited = [f"edit{k}" if k % 7 == 3 else w for k, w in enumerate(item)]  # made up: every seventh word differs
+    rows = [(k, " ".join([words(100 + k, 30), *edited, words(200 + k, 30)])) for k in range(40)]
+    rows += [(50 + k, " ".join([words(300 + k, 200), *item[:5], words(400 + k, 200)])) for k in range(40)]
+    tests = spark.createDataFrame([(1, " ".join(item)), (2, words(42, 50)), (3, " ".join([*item[:5], words(43, 40)]))], "item long, text string")
+    found = decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", tests, "item", "text")
+    assert sorted((r["id"], r["item_id"], r["last_word"]) for r in found.collect()) == [(k, 1, 88) for k in range(40)]
+
+
 def test_base_scores_equal_exact_counts(docs, none):
     learn = F.col("doc_id") % 2 == 0
     tokens = {3 * k: [*(t or "").encode().lower().split(), None] for k, t in enumerate(TEXTS)}
