@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ampere.llm import (decontamination, edit_embedding, language, licences, main_text, ngram_filter, packing, passages,
                         simhash, token_files)
 from ampere.llm.queries import language_vocabulary
@@ -140,6 +141,18 @@ def test_frequent_edited_copies_of_an_item_are_all_found(spark):
     assert sorted((r["id"], r["item_id"], r["last_word"]) for r in found.collect()) == [(k, 1, 88) for k in range(40)]
 
 
+def test_rows_with_null_and_repeated_ids_are_judged_by_themselves(spark, tmp_path):
+    rows = [(None, words(60 + k, 80)) for k in range(4)] + [(7, words(70 + k, 80)) for k in range(3)]
+    copies = [(None, rows[0][1]), (7, rows[4][1]), (9, rows[1][1]), (3, rows[5][1])]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = [rows[0], (9, rows[1][1]), rows[2], rows[3], rows[4], (3, rows[5][1]), rows[6]]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+    spark.createDataFrame([(1, rows[2][1]), (2, rows[4][1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted((r for r in want if r not in (rows[2], rows[4])), key=str)
+
+
 def test_base_scores_equal_exact_counts(docs, none):
     learn = F.col("doc_id") % 2 == 0
     tokens = {3 * k: [*(t or "").encode().lower().split(), None] for k, t in enumerate(TEXTS)}
