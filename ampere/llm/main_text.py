@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -19,13 +20,15 @@ RAW = frozenset("script style textarea title noscript template iframe xmp".split
 BLOCKS = frozenset(
     "address article aside blockquote body br caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
     "h5 h6 head header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split())
-# Elements that never hold article text, and names that mark such elements.
-OUTSIDE = RAW | frozenset("head nav footer aside form button select option menu dialog svg canvas object video audio".split())
+# Elements that never hold article text, and names that mark such elements if they hold little of the page's text.
+OUTSIDE = RAW | frozenset("head nav footer aside button select option menu dialog svg canvas object video audio".split())
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert "
     "popup modal overlay newsletter subscribe signup sidebar nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer "
     "header masthead topbar toolbar comment comments disqus reply replies respond share sharing social related recommended widget "
     "search login complementary contentinfo".split())
+LITTLE = 1 / 3  # share of the page's text
+TEASER = 1 / 10  # an article element with less of the page's text says nothing about the rest
 CONTENT = frozenset({"article", "main"})
 # An open element of the second kind ends where one of the first kind begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -34,10 +37,10 @@ SCOPES = frozenset("ul ol dl table article main section div body td th blockquot
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "tags", "link_chars", "link_tags", "density", "total", "skip")
+    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "tags", "link_chars", "link_tags", "density", "total", "skip", "marks")
 
-    def __init__(self, tag: str, parent: "Node | None", begin: int, skip: bool):
-        self.tag, self.parent, self.begin, self.end, self.skip = tag, parent, begin, begin, skip
+    def __init__(self, tag: str, parent: "Node | None", begin: int, skip: bool, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.begin, self.end, self.skip, self.marks = tag, parent, begin, begin, skip, marks
         self.children, self.chars, self.tags, self.link_chars, self.link_tags = [], 0, 0, 0, 0
         self.density = self.total = 0.0
 
@@ -45,12 +48,56 @@ class Node:
 def _outside(tag: str, attributes: str, content: bool) -> bool:
     if tag in OUTSIDE or tag == "header" and not content:
         return True
-    if not attributes or tag in CONTENT or tag in ("html", "body"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    marks = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-    return not marks.isdisjoint(MARKS - {"header"} if content else MARKS)
+    return bool(attributes) and tag not in CONTENT and tag not in ("html", "body") and bool(_HIDDEN.search(attributes))
+
+
+def _marks(tag: str, attributes: str, content: bool) -> frozenset[str]:
+    """What speaks for an element lying outside the article: words of its names, and being a form."""
+    if tag in CONTENT or tag in ("html", "body"):
+        return frozenset()
+    found = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
+    return (MARKS - {"header"} if content else MARKS) & found | ({"form"} if tag == "form" else set())
+
+
+def drop_marked(root: Node, runs: list[str]) -> None:
+    """Take out the marked elements and their text, unless the page's text is in them.
+
+    Themes also put such names on what wraps the article ("has-sidebar") or on each of its blocks
+    ("widget"). So a mark counts only where all elements that have it, at the same depth among their like,
+    hold little of the page's text together, or where the page has an article or main element elsewhere that
+    is more than a teaser. What the longest such element lies in always stays.
+    """
+    order = [root]
+    for node in order:
+        order.extend(node.children)
+    marked = [n for n in order if n.marks]
+    if not marked:
+        return
+    chars = {id(n): n.chars for n in order}
+    for node in reversed(order[1:]):
+        chars[id(node.parent)] += chars[id(node)]
+    article = node = max((n for n in order if n.tag in CONTENT), key=lambda n: chars[id(n)], default=None)
+    known, around = article is not None and chars[id(article)] > TEASER * chars[id(root)], set()
+    while node is not None:
+        around.add(id(node))
+        node = node.parent
+    depths, together = {}, Counter()
+    for node in marked:
+        above, up = Counter(), node.parent
+        while up is not None and not up.marks:
+            up = up.parent
+        if up is not None:
+            above.update(depths[id(up)])
+        above.update(node.marks)
+        depths[id(node)] = above
+        together.update({(m, above[m]): chars[id(node)] for m in node.marks})
+    for node in marked:
+        if id(node) in around:
+            continue
+        elsewhere = known and not article.begin <= node.begin < article.end
+        if elsewhere or any(together[m, depths[id(node)][m]] <= LITTLE * chars[id(root)] for m in node.marks):
+            node.parent.children.remove(node)
+            runs[node.begin : node.end] = [r if r == " " else "" for r in runs[node.begin : node.end]]
 
 
 def parse(page: str) -> tuple[Node, list[str]]:
@@ -106,7 +153,8 @@ def parse(page: str) -> tuple[Node, list[str]]:
         content = node
         while content is not None and content.tag not in CONTENT:
             content = content.parent
-        child = Node(tag, node, len(runs), node.skip or _outside(tag, found[3], content is not None))
+        skip = node.skip or _outside(tag, found[3], content is not None)
+        child = Node(tag, node, len(runs), skip, frozenset() if skip else _marks(tag, found[3], content is not None))
         if child.skip and not node.skip and tag == "head":
             child.skip = False  # an unclosed head must not swallow the page; what it holds is skipped by itself
         if not child.skip:
@@ -118,6 +166,7 @@ def parse(page: str) -> tuple[Node, list[str]]:
             node = child
     close(root)
     root.end = len(runs)
+    drop_marked(root, runs)
     return root, runs
 
 

@@ -201,6 +201,14 @@ def test_licence_phrases_and_expressions():
     ("<nav>menu</nav><article><h1>T</h1><p>one<br>two  three</article><footer>f", "T one two three"),
     ("<div class='post'><p>long enough text in here</p><p>and more of it</p></div><div id=comments>no</div>",
      "long enough text in here and more of it"),
+    ("<div class='has-sidebar'><article><p>one text of some length</p></article><div class=sidebar>no</div></div>", "one text of some length"),
+    ("<div class='widget'><p>one text of some length</p></div><div class='widget'><p>and more of the text</p></div><div class=share>no</div>",
+     "one text of some length and more of the text"),
+    ("<form id=page><div><p>one text of some length</p><p>and more of it</p></div><div class=search>no</div></form>",
+     "one text of some length and more of it"),
+    ("<div class=ad>a long notice that says more than the text does</div><article><p>one short text</p></article>", "one short text"),
+    ("<article><p>one text of some length, and more</p></article><div id=comments><article>not this</article></div>",
+     "one text of some length, and more"),
 ])
 def test_main_text(page, text):
     assert main_text.extract(page) == text
