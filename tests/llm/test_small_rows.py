@@ -121,6 +121,16 @@ def test_repeated_passage_inside_lines_is_found_and_cut(docs, none):
     assert left[9] is None and left[12] == "" and passages.without_repeats(none, "doc_id", "text").count() == 0
 
 
+def test_paragraphs_that_differ_at_an_end_are_all_linked(spark):
+    rows = []
+    for k in range(400):
+        own = words(1_000 + k, 16).split()
+        other = [[*own[:-1], "last"], ["first", *own[1:]], [*own[1:], "next"], ["before", *own[:-1]]][k % 4]
+        rows += [(k, " ".join(own)), (1_000 + k, " ".join(other))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").where("id <> kept_id")
+    assert sorted((r["id"], r["kept_id"]) for r in found.collect()) == [(1_000 + k, k) for k in range(400)]
+
+
 def test_edited_benchmark_items_are_found(spark, docs, none):
     item = words(50, 40).split()
     edited = " ".join(w if k % 9 else "other" for k, w in enumerate(item))
