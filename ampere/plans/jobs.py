@@ -667,12 +667,12 @@ def _feature_table(spark, data_dir, name="model_search"):
     return training_feature_table(spark, data_dir, target), target
 
 
-def hyperparameter_trials(spark: SparkSession, data_dir: str, n_trials: int = 3, space: dict | None = None) -> DataFrame:
+def hyperparameter_trials(spark: SparkSession, data_dir: str, n_trials: int = 50, space: dict | None = None) -> DataFrame:
     table, _ = _feature_table(spark, data_dir)
     return training.hyperparameter_trials(table.where(F.col("split") != "test"), n_trials, space)
 
 
-def tune_and_train(spark: SparkSession, data_dir: str, n_trials: int = 3, space: dict | None = None) -> DataFrame:
+def tune_and_train(spark: SparkSession, data_dir: str, n_trials: int = 50, space: dict | None = None) -> DataFrame:
     table, target = _feature_table(spark, data_dir)
     return training.tune_and_train(table, target, n_trials, space)
 

@@ -49,6 +49,16 @@ def test_search_covers_the_whole_space(monkeypatch, spark):
     assert seen == [None] and training.SEARCH_SPACE["maxIter"][:2] == (50, 500)
 
 
+def test_searches_try_fifty_candidates(monkeypatch, spark):
+    seen = []
+    monkeypatch.setattr(jobs, "_feature_table", lambda *_: (spark.range(0).withColumn("split", F.lit("train")), ""))
+    monkeypatch.setattr(training, "hyperparameter_trials", lambda table, n, space: seen.append(n))
+    monkeypatch.setattr(training, "tune_and_train", lambda table, target, n, space: seen.append(n))
+    jobs.hyperparameter_trials(spark, "")
+    jobs.tune_and_train(spark, "")
+    assert seen == [50, 50]
+
+
 class Additive:
     """Stands for a fitted model whose prediction is 3a."""
 
