@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampere.llm import (decontamination, edit_embedding, language, licences, main_text, ngram_filter, packing, passages,
-                        simhash, token_files)
+from ampere.llm import (conversation_repair, conversation_trie, decontamination, edit_embedding, language, licences,
+                        main_text, ngram_filter, packing, passages, sentence_pieces, simhash, token_files)
 from ampere.llm.tables import read_documents
 from ampere.llm.token_ids import tokenizer_file
 from ampere.session import run_dir
@@ -89,3 +89,25 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = edit_embedding.compare_with_edits(read_documents(spark, data_dir), "doc_id", "text")
     return found.select(F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                         "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with the piece vocabulary and decode them again: counts and checksums."""
+    docs = read_documents(spark, data_dir)
+    found = docs.select("doc_id", sentence_pieces.piece_columns(docs["text"], language_vocabulary()).alias("found"))
+    decimals = F.concat_ws(",", F.col("found.ids").cast("array<string>"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), F.sha2(decimals, 256).alias("ids_sha256"),
+                        F.sha2("found.decoded", 256).alias("decoded_sha256"))
+
+
+def repair_conversations(conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of conversations (conv_id, turns), with a checksum of the repaired turns."""
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    found = conversation_repair.repaired(conversations)
+    return found.withColumn("repaired_sha256", F.sha2(F.concat_ws("\n", lines), 256)).drop("repaired")
+
+
+def share_openings(conversations: DataFrame) -> DataFrame:
+    """Prefix trie of conversations (conv_id, turns), with a checksum of the ids that end at each node."""
+    found = conversation_trie.prefix_trie(conversations)
+    return found.withColumn("ends_sha256", F.sha2(F.concat_ws(",", F.col("ends").cast("array<string>")), 256)).drop("ends")
