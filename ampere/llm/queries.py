@@ -93,11 +93,10 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents with the piece vocabulary and decode them again: counts and checksums."""
-    docs = read_documents(spark, data_dir)
-    found = docs.select("doc_id", sentence_pieces.piece_columns(docs["text"], language_vocabulary()).alias("found"))
-    decimals = F.concat_ws(",", F.col("found.ids").cast("array<string>"))
-    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), F.sha2(decimals, 256).alias("ids_sha256"),
-                        F.sha2("found.decoded", 256).alias("decoded_sha256"))
+    found = sentence_pieces.encoded_documents(read_documents(spark, data_dir), "doc_id", "text", language_vocabulary())
+    decimals = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(decimals, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def repair_conversations(conversations: DataFrame) -> DataFrame:

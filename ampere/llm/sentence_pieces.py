@@ -13,13 +13,14 @@ import sys
 
 import ahocorasick
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside the vocabulary
 CACHE_BYTES = 64 << 20  # most memory that remembered words, and remembered pairs, may take in a Python worker
-ENTRY_BYTES = 220  # of a dictionary entry with its short key and value
+ENTRY_BYTES = 300  # of a dictionary entry with its short key and value
+BATCH_DOCS = 128  # documents handed back at once
 NEVER = float("-inf")  # score of two neighbours that don't form a piece
 LONGEST_KEPT = 48  # characters; longer words seldom come back
 _encoders: dict[str, "PieceEncoder"] = {}
@@ -133,16 +134,22 @@ def piece_encoder(path: str) -> PieceEncoder:
     return _encoders[path]
 
 
-def piece_columns(text: Column, path: str) -> Column:
-    """Struct of ``ids`` (array of int) and ``decoded`` (the text they stand for) for a text column.
+def encoded_documents(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
+    """One row per document: ``id``, ``ids`` (array of int) and ``decoded``, the text that the ids stand for.
 
     ``path`` names the vocabulary file on every worker. Null and empty texts give no ids and an empty text.
     """
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches):
         encoder = piece_encoder(path)
-        ids = [encoder.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]})
-
-    return encoded(text)
+        for batch in batches:
+            for k in range(0, batch.num_rows, BATCH_DOCS):
+                part = batch.slice(k, BATCH_DOCS)
+                ids = [encoder.encode(t) for t in part.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.record_batch({"id": part.column(0), "ids": pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                                       "decoded": pa.array([encoder.decode(x) for x in ids], pa.string())})
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        encoded, f"id {kind}, ids array<int>, decoded string")

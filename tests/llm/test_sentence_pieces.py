@@ -3,10 +3,9 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from ampere.llm.queries import language_vocabulary
-from ampere.llm.sentence_pieces import SPACE, PieceEncoder, piece_columns
+from ampere.llm.sentence_pieces import SPACE, PieceEncoder, encoded_documents
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +40,9 @@ def test_caches_are_bounded(encoder, monkeypatch):
     assert len(some.known) < 300 and len(some.pairs) < 300
 
 
-def test_columns(spark):
-    rows = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "Hi  there", 5), (3, "Hi  there", 5)], "id long, text string, ids int")
-    found = rows.select("id", "ids", piece_columns(F.col("text"), language_vocabulary()).alias("found")).orderBy("id").collect()
-    assert [(r["found"]["ids"] == [], r["found"]["decoded"]) for r in found] == [(True, ""), (True, ""), (False, "Hi  there"), (False, "Hi  there")]
-    assert found[2] == found[3]
-    assert rows.where("id < 0").select(piece_columns(F.col("text"), language_vocabulary())).count() == 0
+def test_documents_with_odd_rows(spark):
+    rows = spark.createDataFrame([(2**60 + 1, None, 5), (None, "", 5), (3, "Hi  there", 5), (3, "Hi  there", 5)], "id2 long, text string, ids int")
+    found = sorted(map(tuple, encoded_documents(rows, "id2", "text", language_vocabulary()).collect()), key=str)
+    assert found[3] == (None, [], "") and found[0] == (2**60 + 1, [], "")
+    assert found[1] == found[2] and found[1][2] == "Hi  there"
+    assert encoded_documents(rows.where("id2 < 0"), "id2", "text", language_vocabulary()).count() == 0
