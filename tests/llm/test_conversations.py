@@ -88,3 +88,12 @@ def test_many_equal_conversations_are_one_node(spark, size):
     found = prefix_trie(rows).orderBy("depth").collect()
     assert [r["n_convs"] for r in found] == [size, size] and found[1]["ends"] == list(range(size))
     assert found[0]["saved_tokens"] == found[1]["saved_tokens"] == 2 * (size - 1)
+
+
+def test_a_long_conversation_is_one_run_of_nodes(spark):
+    turns = "transform(sequence(0, {}), k -> struct(cast(k as long) as turn, 'user' as role, cast(k as string) as text))"
+    rows = spark.sql(f"select 1L as conv_id, {turns.format(399)} as turns union all select 2L, {turns.format(9)}")
+    found = {r["depth"]: r for r in prefix_trie(rows).collect()}
+    assert len(found) == 401 and [found[d]["ends"] for d in (9, 10, 11, 400)] == [[], [2], [], [1]]
+    assert [found[d]["saved_tokens"] for d in (0, 1, 2, 10, 11)] == [10, 10, 9, 1, 0]
+    assert all(r["n_children"] == (r["depth"] < 400) and r["n_leaves"] == 1 and r["n_convs"] == 1 + (r["depth"] < 11) for r in found.values())
