@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,17 +24,18 @@ def cut_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: s
         end = np.array([END_ID], "<u4").tobytes()
         encode = encoder(tokenizer_path).encode
         for batch in batches:
-            for k in range(0, len(batch), 256):
-                part, rows = batch[k : k + 256], []
-                for doc, data in zip(part["id"], encode(part["text"])):
+            for k in range(0, batch.num_rows, 256):
+                part, rows = batch.slice(k, 256), []
+                for doc, data in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist())):
                     data += end
                     total = len(data) // 4
                     cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                     rows += [(doc, n, a, b - a, data[4 * a : 4 * b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"]).astype({"id": batch["id"].dtype})
+                kinds = [part.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["id", "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         pieces, f"id {kind}, piece int, start long, length long, ids binary")
 
 

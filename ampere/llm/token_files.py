@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ampere.llm.token_ids import END_ID, encoder
 
 SHARD_IDS = 1 << 20  # a shard is closed at the first document end from here on
 BLOCK = 4096  # ids per block; every block can be decoded by itself
-ESCAPE = (1 << 15) - 1  # stands for an id that is too large; the id itself follows in the escape list
+ESCAPE = (1 << 20) - 1  # stands for an id that is too large; the id itself follows in the escape list
 MAGIC = 0x53384231
 # Selector k (from 0): so many ids of so many bits in the lower 60 bits of a word.
-PACKS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15)]
+PACKS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20)]
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
@@ -34,23 +35,29 @@ def pack_ids(ids: np.ndarray) -> bytes:
     large = padded >= ESCAPE
     grid[:, :BLOCK] = np.where(large, ESCAPE, padded)
     flat = grid.reshape(-1)
+    width = np.frexp(flat.astype(np.float32))[1].astype(np.uint8)  # bits of each id
+    widest, size = {1: width}, 1  # most bits among so many ids from each place on
+    while 2 * size <= min(PACKS[0][0], len(flat)):
+        widest[2 * size] = np.maximum(widest[size][:-size], widest[size][size:])
+        size *= 2
     best = np.full(len(flat), len(PACKS) - 1, np.int8)
     for k in range(len(PACKS) - 2, -1, -1):  # fewer, wider ids first; a denser pack replaces them where it fits
         n, bits = PACKS[k]
-        over = np.concatenate([[0], np.cumsum(flat >> np.uint64(bits) != 0, dtype=np.int32)])
-        best[: len(over) - n][over[n:] == over[:-n]] = k
+        if len(flat):
+            half = widest[1 << (n.bit_length() - 1)]
+            over = n - (1 << (n.bit_length() - 1))
+            best[: len(flat) - n + 1][np.maximum(half[: len(half) - over], half[over:]) <= bits] = k
     counts = [n for n, _ in PACKS]
-    steps, starts, first = best.tolist(), [], []
-    sizes = [len(ids) - b * BLOCK if b == blocks - 1 else BLOCK for b in range(blocks)]
-    for b, size in enumerate(sizes):
-        at = b * grid.shape[1]
-        end = at + size
-        first.append(len(starts))
-        while at < end:
-            starts.append(at)
-            at += counts[steps[at]]
-    starts = np.array(starts, np.int64)
-    chosen = best[starts] if len(starts) else np.empty(0, np.int8)
+    steps = np.array(counts)[best]
+    heads = np.arange(blocks) * grid.shape[1]
+    at, ends, starts = heads, heads + BLOCK, [np.empty(0, np.int64)]
+    ends[-1:] += len(ids) - blocks * BLOCK
+    while len(at):  # one word of every unfinished block at a time
+        starts.append(at)
+        at = at + steps[at]
+        at, ends = at[at < ends], ends[at < ends]
+    starts = np.sort(np.concatenate(starts))
+    first, chosen = np.searchsorted(starts, heads), best[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for k, (n, bits) in enumerate(PACKS):
         rows = np.nonzero(chosen == k)[0]
@@ -96,7 +103,7 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: st
     document ends with id 0; null and empty texts hold only that. Null ids come first; documents with
     equal ids stand side by side. A document never spans two shards.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind, kind_of_id = docs.schema[id_col].dataType.simpleString(), to_arrow_type(docs.schema[id_col].dataType)
 
     def shards(batches):
         end = np.array([END_ID], "<u4").tobytes()
@@ -104,15 +111,15 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: st
         part, shard, place, names, data, size = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
         def close():
-            lengths = [len(d) // 4 for d in data]
-            return pd.DataFrame({"part": [part], "shard": [shard], "place": [place], "docs": [names],
-                                 "lengths": [lengths], "payload": [pack_ids(np.frombuffer(b"".join(data), "<u4"))]})
+            return pa.record_batch({
+                "part": pa.array([part], pa.int32()), "shard": pa.array([shard], pa.int32()), "place": pa.array([place], pa.int64()),
+                "docs": pa.array([names], pa.list_(kind_of_id)), "lengths": pa.array([[len(d) // 4 for d in data]], pa.list_(pa.int64())),
+                "payload": pa.array([pack_ids(np.frombuffer(b"".join(data), "<u4"))], pa.binary())})
 
         for batch in batches:
-            known = batch["id"].notna()
-            for k in range(0, len(batch), 256):
-                ids = [i if ok else None for i, ok in zip(batch["id"][k : k + 256].tolist(), known[k : k + 256])]
-                for doc, one in zip(ids, encode(batch["text"][k : k + 256])):
+            for k in range(0, batch.num_rows, 256):
+                rows = batch.slice(k, 256)
+                for doc, one in zip(rows.column(0).to_pylist(), encode(rows.column(1).to_pylist())):
                     names.append(doc)
                     data.append(one + end)
                     size += len(data[-1]) // 4
@@ -123,7 +130,7 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: st
             yield close()
 
     ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id")
-    ordered.sortWithinPartitions("id").mapInPandas(
+    ordered.sortWithinPartitions("id").mapInArrow(
         shards, f"part int, shard int, place long, docs array<{kind}>, lengths array<long>, payload binary",
     ).write.option("compression", "zstd").parquet(path)
 
@@ -141,15 +148,16 @@ def read_tokens(spark, path: str) -> DataFrame:
 
     def documents(batches):
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                ids = unpack_ids(row.payload).astype("<u4").tobytes()
-                ends = np.cumsum(row.lengths)
-                starts = ends - row.lengths
-                yield pd.DataFrame({"part": row.part, "id": pd.array(row.docs), "start": starts + row.place,
-                                    "n_tokens": row.lengths,
-                                    "ids": [ids[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())]})
-
-    decoded = files.select("part", "place", "docs", "lengths", "payload").mapInPandas(
+            for k in range(batch.num_rows):
+                part, place, names, lengths, payload = (column[k] for column in batch.columns)
+                ids, lengths = unpack_ids(payload.as_py()).astype("<u4").tobytes(), np.array(lengths.as_py())
+                ends = np.cumsum(lengths)
+                starts = ends - lengths
+                yield pa.record_batch({
+                    "part": pa.array([part.as_py()] * len(ends), pa.int32()), "id": names.values, "start": starts + place.as_py(),
+                    "n_tokens": lengths, "ids": [ids[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())]})
+
+    decoded = files.select("part", "place", "docs", "lengths", "payload").mapInArrow(
         documents, f"part int, id {kind}, start long, n_tokens long, ids binary")
-    return decoded.join(before, "part").select(
+    return decoded.join(F.broadcast(before), "part").select(
         "id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")

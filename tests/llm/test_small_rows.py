@@ -72,6 +72,15 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert [r["start"] for r in rows] == [0, *np.cumsum([r["n_tokens"] for r in rows])[:-1]]
 
 
+def test_large_ids_stay_exact_beside_a_null_id(spark, tmp_path):
+    ids = [2**60 + 1, None, 2**60 + 3]
+    rows = spark.createDataFrame([(i, "some words") for i in ids], "doc_id long, text string").coalesce(1)
+    token_files.write_tokens(rows, "doc_id", "text", tokenizer_file(), f"{tmp_path}/tokens")
+    pieces = packing.cut_documents(rows, "doc_id", "text", tokenizer_file())
+    for found in (token_files.read_tokens(spark, f"{tmp_path}/tokens"), pieces):
+        assert {r["id"] for r in found.select("id").collect()} == set(ids)
+
+
 @pytest.mark.parametrize("size, top", [(0, 1), (1, 2**32 - 1), (4096, 2), (9000, 40000), (5000, 2**32 - 1)])
 def test_packed_ids_round_trip(size, top):
     ids = (np.random.default_rng(size).random(size) ** 3 * top).astype(np.uint32)
