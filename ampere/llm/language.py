@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ampere.llm.worker_memory import held
+
 LONGEST_PIECE = 6
 LONGEST_WORD = 32  # a longer run of letters is scored in parts of this length
 CACHE_WORDS = 400_000
@@ -17,7 +19,6 @@ SAMPLE_DOCS = 300  # expected number of training documents per language
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(1_000_003)
-_caches: dict[str, dict] = {}
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -142,10 +143,8 @@ def predict(model: dict, text_col):
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        state = _caches.get(model["name"])
-        if state is None:
-            _caches.clear()
-            state = _caches[model["name"]] = {"finder": Pieces(model["pieces"]), "rows": {}, "logs": np.empty((0, len(languages)))}
+        state = held(("language", model["name"]), lambda: {
+            "finder": Pieces(model["pieces"]), "rows": {}, "logs": np.empty((0, len(languages)))})
         out = []
         for k in range(0, len(texts), 500):
             words = [[w[a : a + LONGEST_WORD] for w in letter_words(t) for a in range(0, len(w), LONGEST_WORD)]

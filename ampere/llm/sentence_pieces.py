@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ampere.llm.worker_memory import held
+
 SPACE = "▁"  # stands for a space inside the vocabulary
 CACHE_BYTES = 64 << 20  # most memory that remembered words, and remembered pairs, may take in a Python worker
 ENTRY_BYTES = 300  # of a dictionary entry with its short key and value
 BATCH_DOCS = 128  # documents handed back at once
 NEVER = float("-inf")  # score of two neighbours that don't form a piece
 LONGEST_KEPT = 48  # characters; longer words seldom come back
-_encoders: dict[str, "PieceEncoder"] = {}
 
 
 class PieceEncoder:
@@ -129,9 +130,7 @@ class PieceEncoder:
 
 def piece_encoder(path: str) -> PieceEncoder:
     """The Python worker's encoder for a vocabulary file."""
-    if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
-    return _encoders[path]
+    return held(("pieces", path), lambda: PieceEncoder(path))
 
 
 def encoded_documents(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:

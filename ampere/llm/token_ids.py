@@ -7,6 +7,8 @@ import re
 
 import numpy as np
 
+from ampere.llm.worker_memory import held
+
 CACHE_PIECES = 1_000_000  # pieces held per Python worker before the cache starts anew
 BATCH_PIECES = 2_000
 END_ID = 0
@@ -16,14 +18,11 @@ _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 SYMBOLS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 SPACE = chr(SYMBOLS[32])
 _INSIDE = re.compile(r"(?<=\S) (?=\S)")
-_encoders: dict[str, "PieceEncoder"] = {}
 
 
 def encoder(path: str) -> "PieceEncoder":
-    """The worker's encoder for a tokenizer file; it lives as long as the worker, with its cache."""
-    if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
-    return _encoders[path]
+    """The worker's encoder for a tokenizer file, with its cache."""
+    return held(("tokenizer", path), lambda: PieceEncoder(path))
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
