@@ -7,13 +7,15 @@ shared checkpoint folder (or an explicit ``out_dir``) and return what they wrote
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampere import MEASURES, SERIES_KEYS, TARGET
 from ampere import FORECAST_KEYS, SET_KEYS
-from ampere.operators import calendar, clean, evaluate, features, history, quality, report, sampling, selection, solar, weather
-from ampere.plans import forecast, training
+from ampere.operators import calendar, clean, evaluate, features, history, point_in_time, quality, report, sampling, selection, solar, weather
+from ampere.plans import forecast, refresh, training
 from ampere.session import run_dir
 from ampere.sources import forecasts as forecast_store
 from ampere.sources import meter
@@ -63,6 +65,15 @@ def hourly_series_build(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{target}/hourly").select(*HOURLY_COLUMNS)
 
 
+def hourly_series_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          previous=dt.date(2025, 7, 7), as_of=AS_OF) -> DataFrame:
+    """Store the hourly series as known at ``previous``, bring it up to ``as_of`` and list the hours that changed."""
+    target = run_dir(spark, "hourly_series_refresh", out_dir)
+    typed = meter.valid_rows(read_table(spark, data_dir, "meter_readings"))
+    refresh.store_series(typed, previous, target)
+    return refresh.refresh_series(typed, as_of, target)
+
+
 def duck_curve_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.duck_curve_profile(target_series(spark, data_dir))
 
@@ -230,6 +241,12 @@ def transition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load features of every series hour, each from the readings that had arrived by the day before."""
+    typed = meter.valid_rows(read_table(spark, data_dir, "meter_readings"))
+    return point_in_time.point_in_time_features(target_series(spark, data_dir), typed)
+
+
 # ---------------------------------------------------------------- forecast evaluation
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
