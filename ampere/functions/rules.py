@@ -31,6 +31,14 @@ PERIOD_BANDS = {
     ],
 }
 
+def period_weights(segment: str) -> dict[str, float]:
+    """Weight of each business period when versions are compared: weekends count with the off hours."""
+    weights = {name: weight for name, _, _, weight in PERIOD_BANDS[segment]}
+    if "weekend" in weights:
+        weights["off_hours"] += weights.pop("weekend")
+    return weights
+
+
 COMMERCIAL_PROFILES = ("MEDCI", "SMLCOM")
 TRANSITION_THRESHOLD = 20000.0
 

@@ -210,6 +210,11 @@ FROM typed t JOIN mapping m ON t.rategroup = m.rategroup
 UNION ALL
 SELECT 'all', reading_id, datetime, service_area, loadprofile, rategroup, submission, lossadjustedload FROM typed"""
 
+METER_SCAN_SQL = "WITH " + TYPED_READINGS_CTE + """
+SELECT reading_id, datetime, tradedate, hour, service_area, loadprofile, rategroup, segment, lossadjustedload, baseload,
+  loadlal, loadbl, genlal, genbl, metercount, loadmetercount, genmetercount, submission, created
+FROM typed WHERE loadprofile = 'RES' AND submission = 'Final' AND tradedate BETWEEN DATE '2024-07-01' AND DATE '2025-02-28'"""
+
 METER_FLOOR_FILTER_SQL = "WITH " + TYPED_READINGS_CTE + METER_THRESHOLD_CTE + """,
 thr AS (
   SELECT p.service_area, p.loadprofile, p.segment, round_even(coalesce(j.daily_mean, p.p25), -2) AS threshold

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ampere import SET_KEYS
+from ampere import FORECAST_KEYS, SET_KEYS
 from ampere.functions import rules
 from ampere.functions.expr import in_band, weekday
 from ampere.functions.metrics import CORE, metric_aggs, rmse
@@ -238,6 +238,24 @@ def weighted_score(by_period: DataFrame, weights: dict = DEFAULT_SCORE_WEIGHTS,
     return sets.join(scored, list(keys), "left").withColumn("n_metrics", F.coalesce("n_metrics", F.lit(0)))
 
 
+def model_version_choice(by_period: DataFrame) -> DataFrame:
+    """The version with the lowest WAPE, weighted over the segment's own business periods, per series.
+
+    Versions may cover different weeks, which a relative error allows for. Segments without periods of their own use
+    their overall error. Equal scores go to the greater version name.
+    """
+    seg = F.concat_ws("_", F.col("load_profile"), F.col("load_segment"))
+    weight = F.when(~seg.isin(*rules.PERIOD_BANDS) & (F.col("period") == "overall"), 1.0)
+    for segment in rules.PERIOD_BANDS:
+        for period, w in rules.period_weights(segment).items():
+            weight = weight.when((seg == segment) & (F.col("period") == period), w)
+    present = by_period.withColumn("_w", F.when(F.col("wape").isNotNull(), weight))
+    scores = present.groupBy(*SET_KEYS).agg(
+        F.try_divide(F.sum(F.col("_w") * F.col("wape")), F.sum("_w")).alias("score"), F.count("_w").cast("int").alias("bands"))
+    best = Window.partitionBy(*FORECAST_KEYS).orderBy(F.col("score").asc_nulls_last(), F.col("model_version").desc())
+    return scores.withColumn("rank", F.row_number().over(best)).withColumn("chosen", F.col("rank") == 1)
+
+
 def hourly_error_profile(scored: DataFrame, keys=SET_KEYS) -> DataFrame:
     """Mean actual, predicted and absolute error by hour, by hour and day type, and by business slice."""
     wd = weekday("datetime") < 5

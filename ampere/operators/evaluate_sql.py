@@ -79,6 +79,33 @@ members AS (
 METRICS_BY_PERIOD_SQL = f"""WITH {SCORED_CTE}{PERIOD_MEMBERS_CTE}
 SELECT {SET}, period, count(*) AS n, {metric_sql()}, avg(y) AS mean_y FROM members GROUP BY ALL"""
 
+MODEL_VERSION_CHOICE_SQL = f"""WITH {SCORED_CTE}{PERIOD_MEMBERS_CTE},
+weights(segs, period, w) AS (VALUES
+  ('RES_SOLAR', 'duck_curve_critical', 0.35), ('RES_SOLAR', 'evening_peak', 0.25), ('RES_SOLAR', 'midday_low', 0.15),
+  ('RES_SOLAR', 'solar_ramp_down', 0.1), ('RES_SOLAR', 'morning_high', 0.1), ('RES_SOLAR', 'night_baseload', 0.05),
+  ('RES_NONSOLAR', 'evening_super_peak', 0.6), ('RES_NONSOLAR', 'afternoon_build', 0.2),
+  ('RES_NONSOLAR', 'morning_consumption', 0.1), ('RES_NONSOLAR', 'midday_steady', 0.05), ('RES_NONSOLAR', 'night_baseload', 0.05),
+  ('MEDCI_SOLAR SMLCOM_SOLAR', 'business_solar_peak', 0.3), ('MEDCI_SOLAR SMLCOM_SOLAR', 'business_afternoon', 0.3),
+  ('MEDCI_SOLAR SMLCOM_SOLAR', 'business_morning', 0.2), ('MEDCI_SOLAR SMLCOM_SOLAR', 'business_evening', 0.15),
+  ('MEDCI_SOLAR SMLCOM_SOLAR', 'business_end', 0.15), ('MEDCI_SOLAR SMLCOM_SOLAR', 'off_hours', 0.05),
+  ('MEDCI_NONSOLAR SMLCOM_NONSOLAR', 'business_hours', 0.6), ('MEDCI_NONSOLAR SMLCOM_NONSOLAR', 'morning_transition', 0.15),
+  ('MEDCI_NONSOLAR SMLCOM_NONSOLAR', 'evening_transition', 0.15), ('MEDCI_NONSOLAR SMLCOM_NONSOLAR', 'off_hours', 0.1)
+),
+periods AS (
+  SELECT {SET}, load_profile || '_' || load_segment AS seg, period, 100 * sum(abs(y - p)) / (sum(abs(y)) + 1e-8) AS wape
+  FROM members GROUP BY ALL
+),
+weighted AS (
+  SELECT p.*, CASE WHEN seg IN (SELECT seg FROM bands) THEN w.w WHEN p.period = 'overall' THEN 1 END AS w
+  FROM periods p LEFT JOIN weights w ON w.period = p.period AND list_contains(string_split(w.segs, ' '), p.seg)
+),
+scores AS (SELECT {SET}, sum(w * wape) / sum(w) AS score, CAST(count(w) AS INTEGER) AS bands FROM weighted GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY service_area, load_profile, load_segment ORDER BY score, model_version DESC) AS INTEGER) AS rank
+  FROM scores
+)
+SELECT *, rank = 1 AS chosen FROM ranked"""
+
 METRICS_BY_DAY_TYPE_SQL = f"""WITH {SCORED_CTE}
 SELECT {SET}, CASE WHEN dow >= 5 THEN 'weekend' ELSE 'weekday' END AS day_type, count(*) AS n, {metric_sql()}
 FROM scored GROUP BY ALL"""

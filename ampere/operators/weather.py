@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampere import SERIES_KEYS
-from ampere.functions.expr import add_hours, clip
-from ampere.sources.weather import WEATHER_VARIABLES
+from ampere.functions.expr import add_hours, clip, nan_to_null
+from ampere.sources.weather import WEATHER_VARIABLES, expand_payloads, payload_hours
 
 HDD_BASE = 18.3
 CDD_BASE = 23.9
@@ -60,6 +60,27 @@ def weather_join(hourly: DataFrame, areas: DataFrame, hourly_weather: DataFrame,
     return fill_forward_backward(j, WEATHER_VARIABLES, list(keys))
 
 
+def weather_forecast_accuracy(payloads: DataFrame) -> DataFrame:
+    """Bias and error of forecast weather against observed weather, per site, variable and days of lead.
+
+    Every forecast counts, also where later ones cover the same hour. A pair with a null or NaN on either side is left
+    out for its variable.
+    """
+    observed = archive(expand_payloads(payloads.where(F.col("kind") == "archive"))).select(
+        "site_id", "datetime", F.struct(*WEATHER_VARIABLES).alias("o"))
+    elements = payload_hours(payloads.where(F.col("kind") == "forecast"))
+    forecast = elements.groupBy("site_id", "fetched_at", "start_utc", "datetime").agg(
+        F.min_by(F.struct(*WEATHER_VARIABLES), "_utc").alias("f"))
+    pairs = forecast.join(observed, ["site_id", "datetime"]).withColumn(
+        "lead_days", F.datediff(F.to_date("datetime"), F.to_date("fetched_at")))
+    off = {v: nan_to_null(F.col(f"f.{v}") - F.col(f"o.{v}")) for v in WEATHER_VARIABLES}
+    sums = pairs.groupBy("site_id", "lead_days").agg(*[
+        F.struct(F.lit(v).alias("variable"), F.count(d).alias("n"), F.avg(d).alias("bias"), F.avg(F.abs(d)).alias("mae"),
+                 F.sqrt(F.avg(d * d)).alias("rmse")).alias(v) for v, d in off.items()])
+    return sums.select("site_id", "lead_days", F.explode(F.array(*WEATHER_VARIABLES)).alias("r")).where("r.n > 0").select(
+        F.col("site_id").cast("long"), "r.variable", "lead_days", "r.n", "r.bias", "r.mae", "r.rmse")
+
+
 def weather_day_complete(hourly_weather: DataFrame, day: str) -> DataFrame:
     """Forecast weather cut to ``day`` and padded to its 24 wall-clock hours for every site with a payload."""
     start = F.lit(day).cast("date").cast("timestamp_ntz")

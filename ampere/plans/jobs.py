@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ampere import MEASURES, SERIES_KEYS, TARGET
 from ampere import FORECAST_KEYS, SET_KEYS
-from ampere.operators import calendar, clean, evaluate, features, history, point_in_time, quality, report, sampling, selection, solar, weather
+from ampere.operators import (calendar, clean, drift, evaluate, features, history, point_in_time, quality, report, sampling,
+                              selection, solar, weather)
 from ampere.plans import forecast, refresh, training
 from ampere.session import run_dir
 from ampere.sources import forecasts as forecast_store
@@ -54,6 +55,12 @@ def meter_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return typed
 
 
+def meter_scan(spark: SparkSession, data_dir: str, profile: str | None = "RES", submission: str | None = "Final",
+               segment: str | None = None, date_from: str | None = "2024-07-01", date_to: str | None = "2025-02-28") -> DataFrame:
+    """Typed submissions of one profile, submission and range of days, read from those days' folders alone."""
+    return meter.scan_submissions(meter_ingest(spark, data_dir), profile, submission, segment, date_from, date_to)
+
+
 def hourly_series_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=AS_OF) -> DataFrame:
     """Stitch Final and Initial rows per series and write the dense hourly series and the cutoffs."""
     target = run_dir(spark, "hourly_series_build", out_dir)
@@ -310,6 +317,11 @@ def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.weighted_score(evaluate.metrics_by_period(scored(spark, data_dir)))
 
 
+def model_version_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best model version of each series by its segment's business periods."""
+    return evaluate.model_version_choice(evaluate.metrics_by_period(scored(spark, data_dir)))
+
+
 def hourly_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.hourly_error_profile(scored(spark, data_dir))
 
@@ -355,6 +367,11 @@ def forecast_actual_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.forecast_actual_join(forecasts(spark, data_dir), target_series(spark, data_dir))
 
 
+def retraining_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which series' models to train again, from live and holdout accuracy and the days since."""
+    return drift.retraining_review(forecast_actual_join(spark, data_dir), scored(spark, data_dir), target_series(spark, data_dir))
+
+
 def segment_rollup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast accuracy of the series summed per (profile, segment) and over the whole portfolio."""
     return report.segment_rollup_forecast(forecast_actual_join(spark, data_dir))
@@ -531,6 +548,18 @@ def weather_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("site_id", "datetime", *WEATHER_INTERACTIONS)
 
 
+def weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecast weather is off, per site, variable and days of lead."""
+    return weather.weather_forecast_accuracy(read_table(spark, data_dir, "weather_payloads"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and weather features whose last 30 days differ from the training days, per series."""
+    hourly_weather = weather_store.expand_payloads(read_table(spark, data_dir, "weather_payloads"))
+    rows = weather.weather_join(clean.time_split(hourly_series(spark, data_dir)), read_table(spark, data_dir, "service_areas"), hourly_weather)
+    return drift.feature_drift(rows.where(F.col("is_filled") == 0), [*MEASURES, *weather_store.WEATHER_VARIABLES])
+
+
 def weather_average_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     out = weather.weather_average_fallback(_archive(spark, data_dir).select("site_id", "datetime", *weather_store.WEATHER_VARIABLES))
     return out.select("site_id", "datetime", *weather_store.WEATHER_VARIABLES, "used_fallback")

@@ -87,6 +87,19 @@ def quarantined_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def scan_submissions(typed: DataFrame, profile: str | None = None, submission: str | None = None, segment: str | None = None,
+                     date_from: str | None = None, date_to: str | None = None) -> DataFrame:
+    """Typed submissions of one profile, submission, segment and range of days; None doesn't restrict.
+
+    The stored table is partitioned by trade date, so only the folders of the requested days are read. Matching is exact;
+    a null segment matches no given one. Adjoining ranges together give the whole range.
+    """
+    for column, value in (("loadprofile", profile), ("submission", submission), ("segment", segment)):
+        typed = typed if value is None else typed.where(F.col(column) == value)
+    typed = typed if date_from is None else typed.where(F.col("tradedate") >= F.lit(str(date_from)).cast("date"))
+    return typed if date_to is None else typed.where(F.col("tradedate") <= F.lit(str(date_to)).cast("date"))
+
+
 def ingest_readings(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
     """Write the typed submissions table (partitioned by tradedate) and the quarantine table.
 

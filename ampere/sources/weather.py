@@ -15,11 +15,8 @@ ALL_VARIABLES = WEATHER_VARIABLES + OPTIONAL_VARIABLES
 HOURLY_WEATHER_COLUMNS = ["site_id", "kind", "datetime", "fetched_at", *ALL_VARIABLES]
 
 
-def expand_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per site, kind and local hour.
-
-    For each UTC hour the latest fetch wins, then the earliest start. Where two UTC hours share a local
-    hour, as when clocks go back, the earlier one wins. An empty payload has no hours.
+def payload_hours(payloads: DataFrame) -> DataFrame:
+    """One row per payload and element, with its UTC hour ``_utc`` and local hour ``datetime``; empty payloads have none.
 
     Element ``i`` of each array belongs to ``start_utc + i * interval``; the
     instant is converted to naive local time with the payload's IANA zone. A
@@ -36,6 +33,16 @@ def expand_payloads(payloads: DataFrame) -> DataFrame:
         *[F.try_element_at(F.col(v), F.col("_i") + 1).cast("double").alias(v) for v in present],
         *[F.lit(None).cast("double").alias(v) for v in ALL_VARIABLES if v not in present],
     )
+    return rows
+
+
+def expand_payloads(payloads: DataFrame) -> DataFrame:
+    """One row per site, kind and local hour.
+
+    For each UTC hour the latest fetch wins, then the earliest start. Where two UTC hours share a local
+    hour, as when clocks go back, the earlier one wins.
+    """
+    rows = payload_hours(payloads)
     rank = F.struct("fetched_at", -F.unix_micros(F.col("start_utc").cast("timestamp")))
     by_utc = rows.groupBy("site_id", "kind", "datetime", "_utc").agg(
         F.max_by(F.struct("fetched_at", *ALL_VARIABLES), rank).alias("_r")

@@ -86,19 +86,38 @@ def _fill(v: str, keys: str) -> str:
 
 
 # Series hours joined to their site's observed weather, then filled per series.
-WEATHER_JOIN_SQL = "WITH " + HOURLY_SERIES_CTE + ", " + HOURLY_WEATHER_CTE + """,
+WEATHER_JOIN_CTE = HOURLY_SERIES_CTE + ", " + HOURLY_WEATHER_CTE + """,
 series_weather AS (
   SELECT h.service_area, h.loadprofile, h.segment, h.datetime, s.site_id, h.lossadjustedload,
     """ + ", ".join(f"w.{v}" for v in _CORE) + """
   FROM hourly h
   LEFT JOIN service_areas s ON s.area_code = h.service_area
   LEFT JOIN hourly_weather w ON w.site_id = s.site_id AND w.datetime = h.datetime AND w.kind = 'archive'
-)
-SELECT service_area, loadprofile, segment, datetime, site_id, lossadjustedload,
-  """ + ",\n  ".join(_fill(v, "service_area, loadprofile, segment") for v in _CORE) + """
-FROM series_weather"""
+),
+filled_weather AS (
+  SELECT service_area, loadprofile, segment, datetime, site_id, lossadjustedload,
+    """ + ",\n    ".join(_fill(v, "service_area, loadprofile, segment") for v in _CORE) + """
+  FROM series_weather
+)"""
+
+WEATHER_JOIN_SQL = "WITH " + WEATHER_JOIN_CTE + """
+SELECT * FROM filled_weather"""
 
 
+WEATHER_FORECAST_ACCURACY_SQL = "WITH " + HOURLY_WEATHER_CTE + """,
+forecast AS (
+  SELECT * FROM hours WHERE kind = 'forecast'
+  QUALIFY row_number() OVER (PARTITION BY site_id, fetched_at, start_utc, datetime ORDER BY utc) = 1
+),
+pairs AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT f.site_id, '{v}' AS variable, f.datetime, f.fetched_at, f.{v} - o.{v} AS d FROM forecast f "
+    "JOIN hourly_weather o ON o.site_id = f.site_id AND o.datetime = f.datetime AND o.kind = 'archive'" for v in _CORE) + """
+)
+SELECT site_id, variable, CAST(date_diff('day', CAST(fetched_at AS DATE), CAST(datetime AS DATE)) AS INTEGER) AS lead_days,
+  count(*) AS n, avg(d) AS bias, avg(abs(d)) AS mae, sqrt(avg(d * d)) AS rmse
+FROM pairs WHERE d IS NOT NULL AND NOT isnan(d) GROUP BY ALL"""
+
 WEATHER_AVERAGE_FALLBACK_SQL = "WITH " + HOURLY_WEATHER_CTE + """,
 means AS (
   SELECT site_id, datetime, """ + ", ".join(_CORE) + """,

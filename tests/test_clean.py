@@ -5,6 +5,7 @@ from ampere.plans import jobs
 from tests.compare import assert_same
 
 CASES = [
+    ("meter_scan", clean_sql.METER_SCAN_SQL),
     ("duck_curve_profile", clean_sql.DUCK_CURVE_PROFILE_SQL),
     ("meter_threshold", clean_sql.METER_THRESHOLD_SQL),
     ("data_coverage", clean_sql.DATA_COVERAGE_SQL),

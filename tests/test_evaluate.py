@@ -8,7 +8,7 @@ CASES = [
     "error_metrics", "scaled_error", "transition_weighted_error", "metrics_by_period", "metrics_by_day_type",
     "metrics_by_load_level", "time_weighted_metrics", "commercial_metrics", "ramp_errors", "solar_metrics",
     "duck_curve_hourly_metrics", "evening_peak_accuracy", "midday_stability", "weighted_score",
-    "hourly_error_profile", "error_heatmap", "recent_residuals", "ensemble_blend", "performance_tier",
+    "hourly_error_profile", "error_heatmap", "recent_residuals", "ensemble_blend", "model_version_choice", "performance_tier",
 ]
 
 

@@ -2,11 +2,13 @@ import datetime as dt
 
 import pytest
 
-from ampere.operators import quality, quality_sql
+from ampere.operators import drift_sql, quality, quality_sql
 from ampere.plans import jobs
 from tests.compare import assert_same
 
 CASES = [
+    ("feature_drift", drift_sql.FEATURE_DRIFT_SQL),
+    ("retraining_review", drift_sql.RETRAINING_REVIEW_SQL),
     ("incomplete_days", quality_sql.INCOMPLETE_DAYS_SQL),
     ("spike_days", quality_sql.SPIKE_DAYS_SQL),
     ("final_revision_delta", quality_sql.FINAL_REVISION_DELTA_SQL),

@@ -5,6 +5,7 @@ from ampere.sources import weather_sql
 from tests.compare import assert_same
 
 CASES = [
+    ("weather_forecast_accuracy", weather_sql.WEATHER_FORECAST_ACCURACY_SQL),
     ("weather_ingest", weather_sql.WEATHER_INGEST_SQL),
     ("weather_splice", weather_sql.WEATHER_SPLICE_SQL),
     ("weather_fill", weather_sql.WEATHER_FILL_SQL),
