@@ -161,8 +161,13 @@ def daily_duck_ratio(df: DataFrame, delay_days: int = 14, keys=SERIES_KEYS) -> D
     return staged.join(dates, [*keys, "_date"], "left").drop("_date")
 
 
-def solar_generation_ratios(df: DataFrame, keys=SERIES_KEYS, delay_hours: int = DELAY_HOURS) -> DataFrame:
-    """Generation-to-consumption ratios on values ``delay_hours`` earlier, capped at series percentiles."""
+def solar_generation_ratios(df: DataFrame, keys=SERIES_KEYS, delay_hours: int = DELAY_HOURS,
+                            caps_from: F.Column | None = None) -> DataFrame:
+    """Generation-to-consumption ratios on values ``delay_hours`` earlier, capped at series percentiles.
+
+    With ``caps_from``, only rows that meet it decide the percentiles.
+    """
+    counted = F.lit(True) if caps_from is None else caps_from
     staged = df.withColumns({"_g": hours_back("genlal", delay_hours, keys), "_l": hours_back("loadlal", delay_hours, keys)})
     staged = staged.withColumns(
         {
@@ -172,8 +177,8 @@ def solar_generation_ratios(df: DataFrame, keys=SERIES_KEYS, delay_hours: int =
         }
     )
     caps = staged.groupBy(*keys).agg(
-        F.percentile("_glr", 0.99).alias("_glr99"),
-        F.percentile("_cgr", 0.99).alias("_cgr99"),
+        F.percentile(F.when(counted, F.col("_glr")), 0.99).alias("_glr99"),
+        F.percentile(F.when(counted, F.col("_cgr")), 0.99).alias("_cgr99"),
         F.count(F.lit(1)).alias("_n"),
     )
     j = staged.join(caps, list(keys), "left").withColumns(
@@ -182,7 +187,7 @@ def solar_generation_ratios(df: DataFrame, keys=SERIES_KEYS, delay_hours: int =
             "cons_to_gen_ratio": F.least(F.col("_cgr"), F.col("_cgr99")),
         }
     )
-    p75 = j.groupBy(*keys).agg(F.percentile("gen_load_ratio", 0.75).alias("_p75"))
+    p75 = j.groupBy(*keys).agg(F.percentile(F.when(counted, F.col("gen_load_ratio")), 0.75).alias("_p75"))
     j = j.join(p75, list(keys), "left")
     j = j.withColumn("is_high_gen_period", flag((F.col("_n") > 3) & (F.col("gen_load_ratio") > F.col("_p75"))))
     return j.drop("_g", "_l", "_glr", "_cgr", "_glr99", "_cgr99", "_n", "_p75")

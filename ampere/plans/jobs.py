@@ -592,6 +592,15 @@ def train_load_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return training.train_load_models(spark, table, target, params)
 
 
+def select_and_train(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: dict | None = None) -> DataFrame:
+    """Train each group's load model on its forty most important features and score the held-out hours."""
+    target = run_dir(spark, "select_and_train", out_dir)
+    table = training_feature_table(spark, data_dir, f"{target}/table")
+    hourly = spark.read.parquet(f"{target}/table/hourly")
+    table = training.with_known_patterns(table, hourly, training.floored_readings(spark, data_dir))
+    return training.select_and_train(table, target, params=params)
+
+
 def _train_split(spark, data_dir, out_dir=None):
     target = run_dir(spark, "feature_selection", out_dir)
     table = training_feature_table(spark, data_dir, target)

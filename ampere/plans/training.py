@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ampere import SERIES_KEYS, TARGET
 from ampere.functions.expr import clip
 from ampere.functions.metrics import metric_aggs
-from ampere.operators import calendar, clean, features, history, sampling, solar, weather
+from ampere.operators import calendar, clean, features, history, point_in_time, sampling, selection, solar, weather
 from ampere.sources import meter
 from ampere.sources import weather as weather_store
 from ampere.sources.tables import read_table
@@ -92,16 +92,17 @@ def known_before(table: DataFrame, arrival: str, instant: str | None) -> DataFra
     return table if instant is None else table.where(F.col(arrival) < F.lit(instant).cast("timestamp_ntz"))
 
 
-def floored_series(spark: SparkSession, data_dir: str, as_of=clean.DEFAULT_AS_OF,
-                   before: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Hourly series and cutoffs that models learn from and are served with: the meter floor is applied first.
-
-    Only readings that arrived before ``before`` count, if it is given.
-    """
+def floored_readings(spark: SparkSession, data_dir: str, before: str | None = None) -> DataFrame:
+    """Typed readings at or above the meter floor, only those that arrived before ``before`` if it is given."""
     raw = known_before(read_table(spark, data_dir, "meter_readings"), "created", before)
     thresholds = clean.meter_threshold(meter.valid_readings(raw))
-    floored = clean.meter_floor_filter(meter.valid_rows(raw), read_table(spark, data_dir, "service_areas"), thresholds)
-    return clean.build_hourly_series(floored.drop("floor"), as_of)
+    return clean.meter_floor_filter(meter.valid_rows(raw), read_table(spark, data_dir, "service_areas"), thresholds).drop("floor")
+
+
+def floored_series(spark: SparkSession, data_dir: str, as_of=clean.DEFAULT_AS_OF,
+                   before: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Hourly series and cutoffs that models learn from and are served with: the meter floor is applied first."""
+    return clean.build_hourly_series(floored_readings(spark, data_dir, before), as_of)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, work_dir: str, as_of=clean.DEFAULT_AS_OF,
@@ -247,8 +248,12 @@ def train_load_models(spark: SparkSession, table: DataFrame, out_dir: str, param
     Saves each model with its ordered feature list, and a holdout metrics table.
     """
     feature_map = usable_features(table, model_features(table))
-    staged = holdout_split(complete_rows(table, feature_map))
-    staged = staged.checkpoint()
+    return fit_and_hold_out(holdout_split(complete_rows(table, feature_map)).checkpoint(), feature_map, out_dir, params)
+
+
+def fit_and_hold_out(staged: DataFrame, feature_map: dict[tuple, list[str]], out_dir: str, params: dict | None = None) -> DataFrame:
+    """Fit and save each group's model on the rows not marked ``_holdout``, then score and measure the marked ones."""
+    spark = staged.sparkSession
     models = fit_groups(staged, feature_map, params, train_filter=~F.col("_holdout"))
     rows = []
     for (profile, segment), model in models.items():
@@ -275,6 +280,46 @@ def load_models(spark: SparkSession, out_dir: str) -> tuple[dict[tuple, Pipeline
     return models, feats
 
 
+# ---------------------------------------------------------------- training on selected features
+
+PROBE = {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1}
+KNOWN_PATTERNS = [f for f in point_in_time.FEATURES if f.startswith(("dow_", "historical_"))]
+SOLAR_RATIOS = ["gen_load_ratio", "is_high_gen_period", "cons_to_gen_ratio", "generation_ratio"]
+
+
+def with_known_patterns(table: DataFrame, hourly: DataFrame, typed: DataFrame) -> DataFrame:
+    """Add meter-count, export, transition and solar patterns to the feature table, each from data 15 days old or older.
+
+    The patterns are those known the day before each hour. Held-out hours have no part in the caps of the solar ratios.
+    """
+    hour = [*SERIES_KEYS, "datetime"]
+    known = point_in_time.point_in_time_features(hourly, typed).select(*hour, *KNOWN_PATTERNS)
+    solar_rows = history.solar_generation_ratios(
+        holdout_split(hourly), delay_hours=SERVED_LAG_HOURS, caps_from=~F.col("_holdout")).select(*hour, *SOLAR_RATIOS)
+    return table.drop(*KNOWN_PATTERNS, *SOLAR_RATIOS).join(known, hour, "left").join(solar_rows, hour, "left")
+
+
+def select_and_train(table: DataFrame, out_dir: str, top_n: int = 40, ranking: DataFrame | None = None,
+                     params: dict | None = None, probe: dict | None = None) -> DataFrame:
+    """Rank each group's features on the rows that are not held out, and train its model on the best ``top_n`` alone.
+
+    Saves the ranking with its scores, the models with their ordered features and the holdout metrics under ``out_dir``.
+    A saved ``ranking`` given as input is used as it is. Returns the held-out hours with their predictions.
+    """
+    spark = table.sparkSession
+    staged = holdout_split(table.where(F.col(TARGET).isNotNull())).checkpoint()
+    if ranking is None:
+        learned = staged.where(~F.col("_holdout"))
+        candidates = usable_features(learned, model_features(table))
+        models = fit_groups(learned, candidates, probe or PROBE)
+        ranking = selection.importance_selection(models, candidates, spark, top_n)
+    ranking.write.mode("overwrite").parquet(f"{out_dir}/ranking")
+    kept: dict[tuple, list[str]] = {}
+    for r in spark.read.parquet(f"{out_dir}/ranking").where(F.col("rank") <= top_n).orderBy("rank").collect():
+        kept.setdefault((r["loadprofile"], r["segment"]), []).append(r["feature"])
+    return fit_and_hold_out(complete_rows(staged, kept), kept, out_dir, params)
+
+
 # ---------------------------------------------------------------- folds, cross-validation and search
 
 def fold_filters(table: DataFrame, gap_days: int = 7, **fold_kw) -> dict[tuple, tuple[F.Column, F.Column]]:
