@@ -14,7 +14,7 @@ from ampere.llm.worker_memory import held
 
 LONGEST_PIECE = 6
 LONGEST_WORD = 32  # a longer run of letters is scored in parts of this length
-CACHE_WORDS = 400_000
+CACHE_WORDS = 100_000  # words whose scores a Python worker remembers
 SAMPLE_DOCS = 300  # expected number of training documents per language
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")

@@ -9,7 +9,7 @@ import numpy as np
 
 from ampere.llm.worker_memory import held
 
-CACHE_PIECES = 1_000_000  # pieces held per Python worker before the cache starts anew
+CACHE_PIECES = 400_000  # pieces held per Python worker before the cache starts anew
 BATCH_PIECES = 2_000
 END_ID = 0
 STOPS = ".,;:!?"  # never merged with the letters before them
