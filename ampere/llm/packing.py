@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ampere.llm.tables import stored
 from ampere.llm.token_ids import END_ID, encoder
+from ampere.llm.worker_memory import release
 
 
 def cut_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
@@ -121,6 +122,7 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 2048) ->
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+        release()  # the tokenizer that cut the pieces is not needed here
         out = np.zeros((len(lengths), 2), np.int64)
         length, rank = lengths.to_numpy(), ranks.to_numpy()
         for one in np.unique(length):

@@ -13,3 +13,8 @@ def held(name: tuple, make: Callable):
         _held.clear()
         _held[name] = make()
     return _held[name]
+
+
+def release() -> None:
+    """Drop what the worker holds: for steps that need none of it and follow ones that do."""
+    _held.clear()
