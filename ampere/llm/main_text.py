@@ -11,7 +11,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^"'>])*+)>""", re.S)
+# A quote counts only right after an equals sign. A tag that never ends reaches to the end of the page.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')?|[^=>])*+)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
@@ -27,6 +29,9 @@ MARKS = frozenset(
     "popup modal overlay newsletter subscribe signup sidebar nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer "
     "header masthead topbar toolbar comment comments disqus reply replies respond share sharing social related recommended widget "
     "search login complementary contentinfo".split())
+REMARKS = frozenset("comment comments disqus reply replies respond".split())
+LOOSE = frozenset("banner complementary form header widget".split())  # also usual on the article's own elements
+LAYOUT = frozenset("container content has layout main no page site with without wrap wrapper".split())  # "has-sidebar" is no sidebar
 LITTLE = 1 / 3  # share of the page's text
 TEASER = 1 / 10  # an article element with less of the page's text says nothing about the rest
 CONTENT = frozenset({"article", "main"})
@@ -34,15 +39,20 @@ CONTENT = frozenset({"article", "main"})
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article main section div body td th blockquote".split())
+STOPS = SCOPES | frozenset("p li dt dd tr option".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "tags", "link_chars", "link_tags", "density", "total", "skip", "marks")
+    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "tags", "link_chars", "link_tags", "density", "total", "skip", "marks",
+                 "firm", "content", "stop")
 
-    def __init__(self, tag: str, parent: "Node | None", begin: int, skip: bool, marks: frozenset[str] = frozenset()):
-        self.tag, self.parent, self.begin, self.end, self.skip, self.marks = tag, parent, begin, begin, skip, marks
+    def __init__(self, tag: str, parent: "Node | None", begin: int, skip: bool = False):
+        self.tag, self.parent, self.begin, self.end, self.skip = tag, parent, begin, begin, skip
         self.children, self.chars, self.tags, self.link_chars, self.link_tags = [], 0, 0, 0, 0
         self.density = self.total = 0.0
+        self.marks = self.firm = frozenset()
+        self.content = tag in CONTENT or parent is not None and parent.content  # in an article or main element
+        self.stop = self if tag in STOPS or parent is None else parent.stop  # the nearest element that may end, or keeps others from it
 
 
 def _outside(tag: str, attributes: str, content: bool) -> bool:
@@ -51,27 +61,37 @@ def _outside(tag: str, attributes: str, content: bool) -> bool:
     return bool(attributes) and tag not in CONTENT and tag not in ("html", "body") and bool(_HIDDEN.search(attributes))
 
 
-def _marks(tag: str, attributes: str, content: bool) -> frozenset[str]:
-    """What speaks for an element lying outside the article: words of its names, and being a form."""
-    if tag in CONTENT or tag in ("html", "body"):
-        return frozenset()
-    found = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
-    return (MARKS - {"header"} if content else MARKS) & found | ({"form"} if tag == "form" else set())
+def _mark(node: Node, attributes: str) -> None:
+    """Note what speaks for an element lying outside the article: words of its names, and being a form.
+
+    Marks are firm if the name says what the element is, and not how the page around it is laid out.
+    """
+    if node.tag in CONTENT or node.tag in ("html", "body"):
+        return
+    marks, firm = {"form"} if node.tag == "form" else set(), set()
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            words = {w.lower() for w in _WORD.findall(name)}
+            found = words & MARKS
+            marks |= found
+            if not words & LAYOUT:
+                firm |= found - LOOSE
+    node.marks, node.firm = frozenset(marks - {"header"} if node.content else marks), frozenset(firm)
 
 
 def drop_marked(root: Node, runs: list[str]) -> None:
     """Take out the marked elements and their text, unless the page's text is in them.
 
-    Themes also put such names on what wraps the article ("has-sidebar") or on each of its blocks
-    ("widget"). So a mark counts only where all elements that have it, at the same depth among their like,
-    hold little of the page's text together, or where the page has an article or main element elsewhere that
-    is more than a teaser. What the longest such element lies in always stays.
+    Reader comments go whenever the page has other text, and elements with other firm marks if enough is left
+    without them, however long they are. Themes also put such names on what wraps the article ("has-sidebar") or
+    on each of its blocks ("widget"). So any other mark counts only where all elements that have it, at the same
+    depth among their like, hold little of the page's text together, or where the page has an article or main
+    element elsewhere that is more than a teaser. What the longest such element lies in always stays.
     """
     order = [root]
     for node in order:
         order.extend(node.children)
-    marked = [n for n in order if n.marks]
-    if not marked:
+    if not any(n.marks for n in order):
         return
     chars = {id(n): n.chars for n in order}
     for node in reversed(order[1:]):
@@ -81,23 +101,40 @@ def drop_marked(root: Node, runs: list[str]) -> None:
     while node is not None:
         around.add(id(node))
         node = node.parent
-    depths, together = {}, Counter()
-    for node in marked:
-        above, up = Counter(), node.parent
-        while up is not None and not up.marks:
-            up = up.parent
-        if up is not None:
-            above.update(depths[id(up)])
-        above.update(node.marks)
-        depths[id(node)] = above
-        together.update({(m, above[m]): chars[id(node)] for m in node.marks})
-    for node in marked:
-        if id(node) in around:
-            continue
-        elsewhere = known and not article.begin <= node.begin < article.end
-        if elsewhere or any(together[m, depths[id(node)][m]] <= LITTLE * chars[id(root)] for m in node.marks):
-            node.parent.children.remove(node)
-            runs[node.begin : node.end] = [r if r == " " else "" for r in runs[node.begin : node.end]]
+
+    gone, left = set(), chars[id(root)]
+    for marks, least in ((REMARKS, 0.0), (MARKS, TEASER)):
+        inside, outermost = set(gone), []
+        for node in order:
+            if node.parent is not None and id(node.parent) in inside:
+                inside.add(id(node))
+            elif node.firm & marks and id(node) not in around and id(node) not in gone:
+                inside.add(id(node))
+                outermost.append(node)
+        rest = left - sum(chars[id(n)] for n in outermost)
+        if rest > least * left:
+            gone, left = inside, rest
+
+    above, together = {id(root): Counter()}, Counter()
+    for node in order[1:]:
+        depths = above[id(node.parent)]
+        if node.marks:
+            depths = depths + Counter(node.marks)
+            together.update({(m, depths[m]): chars[id(node)] for m in node.marks})
+        above[id(node)] = depths
+    for node in order[1:]:
+        if id(node.parent) in gone:
+            gone.add(id(node))
+        elif node.marks and id(node) not in around and id(node) not in gone:
+            elsewhere = known and not article.begin <= node.begin < article.end
+            if elsewhere or any(together[m, above[id(node)][m]] <= LITTLE * chars[id(root)] for m in node.marks):
+                gone.add(id(node))
+    for node in order:
+        if id(node) in gone:
+            if id(node.parent) not in gone:
+                runs[node.begin : node.end] = [r if r == " " else "" for r in runs[node.begin : node.end]]
+        elif node.children:
+            node.children = [c for c in node.children if id(c) not in gone]
 
 
 def parse(page: str) -> tuple[Node, list[str]]:
@@ -106,13 +143,14 @@ def parse(page: str) -> tuple[Node, list[str]]:
     Unclosed and stray tags are tolerated. Elements outside the article (menus, adverts, comments and the
     like) keep no text.
     """
-    root = Node("html", None, 0, False)
-    node, runs, at, size = root, [], 0, len(page)
+    root = Node("html", None, 0)
+    node, runs, at, size, opened_tags = root, [], 0, len(page), Counter()
 
     def close(upto: Node) -> Node:
         nonlocal node
         while node is not upto.parent:
             node.end = len(runs)
+            opened_tags[node.tag] -= 1
             node = node.parent
         return node
 
@@ -129,32 +167,33 @@ def parse(page: str) -> tuple[Node, list[str]]:
             break
         if found.start() > at:
             text(page[at : found.start()])
+        if found.end() == size and page[-1] != ">" and not found[0].startswith("<!--"):
+            text(found[0])
+            break
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
         if tag in BLOCKS:
             runs.append(" ")
         if found[1]:
-            opened = node
-            while opened is not root and opened.tag != tag:
-                opened = opened.parent
-            if opened is not root:
+            if opened_tags[tag] > 0:
+                opened = node
+                while opened.tag != tag:
+                    opened = opened.parent
                 close(opened)
             continue
         if tag in BLOCKS and tag != "br":
-            opened = node
+            opened = node.stop
             ends = ENDS.get(tag, set()) | {"p"}
             while opened is not root and opened.tag not in ends and opened.tag not in SCOPES:
-                opened = opened.parent
+                opened = opened.parent.stop
             if opened is not root and opened.tag in ends:
                 close(opened)
         if tag in ("html", "body") and node is root:
             continue
-        content = node
-        while content is not None and content.tag not in CONTENT:
-            content = content.parent
-        skip = node.skip or _outside(tag, found[3], content is not None)
-        child = Node(tag, node, len(runs), skip, frozenset() if skip else _marks(tag, found[3], content is not None))
+        child = Node(tag, node, len(runs), node.skip or _outside(tag, found[3], node.content))
+        if not child.skip:
+            _mark(child, found[3])
         if child.skip and not node.skip and tag == "head":
             child.skip = False  # an unclosed head must not swallow the page; what it holds is skipped by itself
         if not child.skip:
@@ -163,6 +202,7 @@ def parse(page: str) -> tuple[Node, list[str]]:
             end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
             at = end.start() if end else size
         if tag not in VOID:
+            opened_tags[tag] += 1
             node = child
     close(root)
     root.end = len(runs)

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -65,6 +66,14 @@ def test_packing_keeps_every_token_without_gaps(docs, none):
     assert packing.pack(packing.cut_documents(none, "doc_id", "text", tokenizer_file())).count() == 0
 
 
+def test_packing_leaves_other_columns_alone(spark):
+    rows = spark.createDataFrame([(k, k % 7 + 1, "x" * k, k, None) for k in range(200)], "_row long, length long, _part string, _length long, _n string")
+    found = packing.pack(rows.repartition(5), capacity=16)
+    assert sorted(found.select(*rows.columns).collect()) == sorted(rows.collect())
+    for _, one in found.toPandas().sort_values("offset").groupby("sequence_id"):
+        assert list(one["offset"]) == [0, *np.cumsum(one["length"])[:-1]] and one["length"].sum() <= 16
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     token_files.write_tokens(docs, "doc_id", "text", tokenizer_file(), f"{tmp_path}/tokens")
     rows = token_files.read_tokens(spark, f"{tmp_path}/tokens").orderBy("start").collect()
@@ -150,6 +159,15 @@ def test_edited_benchmark_items_are_found(spark, docs, none):
     assert decontamination.benchmark_leaks(docs, "doc_id", "text", tests.where("false"), "item", "text").count() == 0
 
 
+def test_benchmark_items_with_every_fourth_word_changed_are_found(spark):
+    items = [words(500 + k, 40).split() for k in range(50)]
+    edited = [" ".join(f"edit{n}" if n % 4 == 3 else w for n, w in enumerate(item)) for item in items]  # made up for the test
+    rows = [(k, f"{words(600 + k, 50)} {text} {words(700 + k, 50)}") for k, text in enumerate(edited)]
+    tests = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item long, text string")
+    found = decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", tests, "item", "text")
+    assert sorted((r["id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(50)]
+
+
 def test_frequent_edited_copies_of_an_item_are_all_found(spark):
     item = words(41, 60).split()
     edited = [f"edit{k}" if k % 7 == 3 else w for k, w in enumerate(item)]  # made up: every seventh word differs
@@ -228,11 +246,26 @@ def test_licence_phrases_and_expressions():
     ("<div class=ad>a long notice that says more than the text does</div><article><p>one short text</p></article>", "one short text"),
     ("<article><p>one text of some length, and more</p></article><div id=comments><article>not this</article></div>",
      "one text of some length, and more"),
+    ("<div class=post><p>one short post</p></div><div id=comments>" + "<div class=comment><p>a remark, longer than the post</p></div>" * 20 + "</div>",
+     "one short post"),
+    ("<div class='cookie-notice'><p>a notice that is longer than the text of the page itself</p></div><div><p>one text of some length</p></div>",
+     "one text of some length"),
+    ("<div><p>one text of some length</p></div><div class=sidebar><p>other texts, and what else there is to be read</p></div>",
+     "one text of some length"),
+    ("<div class='right-sidebar'><div><p>one text of a page whose theme has a sidebar</p></div></div><p>2024", "one text of a page whose theme has a sidebar"),
+    ("<p title=Bob's>one text</p><p>and it's more</p>", "one text and it's more"),
 ])
 def test_main_text(page, text):
     assert main_text.extract(page) == text
 
 
+@pytest.mark.parametrize("part", ["<a ", '<a b=">" ', "<!", "<b>x", "<div class=ad>x", "<b></i>", "<h1>x<b>"])
+def test_broken_pages_take_time_in_proportion_to_their_length(part):
+    began = time.perf_counter()
+    main_text.extract("<p><table>" + part * 40_000)
+    assert time.perf_counter() - began < 20
+
+
 def test_edit_fingerprints(docs, none):
     rows = {r["id"]: r for r in edit_embedding.compare_with_edits(docs, "doc_id", "text").collect()}
     for k, text in enumerate(TEXTS):
