@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ampere.llm.words import plain_words, shingle_hashes, word_hashes
 
-SEED_WORDS = 4
+SEED_WORDS = 3
 BLOCK_WORDS = 2_000_000  # benchmark words that one pass over the documents carries
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST = 0.5  # alignment score of a leak, as a share of the full score
@@ -94,14 +94,14 @@ class Seeds:
 def benchmark_leaks(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFrame, item_col: str, item_text_col: str) -> DataFrame:
     """Documents that hold benchmark items: (id, item_id, score, last_word), a row per pair.
 
-    Words are compared without case and ASCII punctuation. Around each run of four words that
+    Words are compared without case and ASCII punctuation. Around each run of three words that
     a document shares with an item, however frequent the run is, the two are aligned; a pair counts from half
     of the item's full alignment score on, so edited and partly quoted items are found. Items that cannot
     reach this score with the document's words are passed over. What is found in a document doesn't depend on the others.
 
     The benchmark goes to the tasks in blocks of about ``BLOCK_WORDS`` words, with one pass over the
     documents for each block, and no document is ever shuffled. Null and short texts, and items of fewer
-    than four words, have no runs and never match. Repeated rows are reported each.
+    than three words, have no runs and never match. Repeated rows are reported each.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, id_col), (benchmark, item_col)))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
