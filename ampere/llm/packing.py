@@ -106,16 +106,17 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 2048) ->
 
     Only the number of pieces of each length (at most ``capacity`` numbers) reaches Spark's driver. A
     piece's place follows from its rank among the pieces of its length; ranks are counted per stored
-    partition and added up, so a length that most pieces share is still ranked by many tasks. Lengths
+    partition and added up, so a length that most pieces share is still ranked by many tasks. Only row
+    numbers and lengths are ranked; the other columns, such as token ids, are joined to the places. Lengths
     must be between 1 and ``capacity``. An empty table stays empty.
     """
-    rows = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "packing")
-    rows = rows.withColumn("_part", F.shiftright("_row", 33))
-    sizes = rows.groupBy(F.col(length_col).alias("_length"), "_part").agg(F.count("*").alias("_n"))
-    before = sizes.withColumn("_before", F.coalesce(
-        F.sum("_n").over(Window.partitionBy("_length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0))).drop("_n")
-    counts = {r[0]: r[1] for r in sizes.groupBy("_length").agg(F.sum("_n")).collect()}
+    row = F.struct(F.monotonically_increasing_id().alias("row"), F.col(length_col).cast("long").alias("length"))
+    whole = stored(pieces.select(row.alias("key"), F.struct(*pieces.columns).alias("piece")), "packing")
+    rows = whole.select("key.row", "key.length", F.shiftright("key.row", 33).alias("part"))
+    sizes = rows.groupBy("length", "part").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    counts = {r[0]: r[1] for r in sizes.groupBy("length").agg(F.sum("n")).collect()}
     if counts and not 1 <= min(counts) <= max(counts) <= capacity:
         raise ValueError(f"piece lengths must be between 1 and {capacity}")
     places = _places(plan_sequences(counts, capacity), capacity)
@@ -132,8 +133,8 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 2048) ->
             out[at, 0], out[at, 1] = row[:, 1] + copy, row[:, 3] + nth * one
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    nth = F.row_number().over(Window.partitionBy(length_col, "_part").orderBy("_row")) - 1
-    ranked = rows.withColumn("_nth", nth).join(
-        before, (F.col(length_col) == F.col("_length")) & (rows["_part"] == before["_part"]))
-    return ranked.withColumn("_at", place(length_col, F.col("_nth") + F.col("_before"))).select(
-        *[c for c in pieces.columns if c not in ("sequence_id", "offset")], "_at.sequence_id", "_at.offset")
+    nth = F.row_number().over(Window.partitionBy("length", "part").orderBy("row")) - 1
+    ranked = rows.withColumn("nth", nth).join(before, ["length", "part"])
+    placed = ranked.select("row", place("length", F.col("nth") + F.col("before")).alias("at"))
+    return whole.join(placed, whole["key.row"] == placed["row"]).select(
+        *[F.col(f"piece.`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")], "at.sequence_id", "at.offset")
