@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ampere import MEASURES, SERIES_KEYS, TARGET
 from ampere import FORECAST_KEYS, SET_KEYS
-from ampere.operators import (calendar, clean, drift, evaluate, features, history, point_in_time, quality, report, sampling,
-                              selection, solar, weather)
+from ampere.operators import (attribution, calendar, clean, drift, evaluate, features, history, point_in_time, quality, report,
+                              sampling, selection, solar, weather)
 from ampere.plans import forecast, refresh, training
 from ampere.session import run_dir
 from ampere.sources import forecasts as forecast_store
@@ -733,7 +733,7 @@ def tune_and_train(spark: SparkSession, data_dir: str, n_trials: int = 50, space
 
 
 def shapley_selection(spark: SparkSession, data_dir: str, top_n: int = 40, params: dict | None = None) -> DataFrame:
-    """Rank features by estimated mean |Shapley value| of each group's load model on sampled training rows."""
+    """Rank features by the mean absolute Shapley value that each group's load model gives them on sampled training rows."""
     target = run_dir(spark, "shapley_selection")
     table = training_feature_table(spark, data_dir, f"{target}/table")
     training.train_load_models(spark, table, target, params)
@@ -742,7 +742,7 @@ def shapley_selection(spark: SparkSession, data_dir: str, top_n: int = 40, param
     parts = []
     for (profile, segment), model in models.items():
         rows = train.where((F.col("loadprofile") == profile) & (F.col("segment") == segment))
-        vals = training.shapley_values(rows, model, feature_map[(profile, segment)])
+        vals = attribution.shapley_values(rows, model.stages[-1], feature_map[(profile, segment)], [*SERIES_KEYS, "datetime"])
         parts.append(vals.withColumns({"loadprofile": F.lit(profile), "segment": F.lit(segment)}))
     out = parts[0]
     for p in parts[1:]:

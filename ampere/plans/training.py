@@ -452,49 +452,3 @@ def tune_and_train(table: DataFrame, out_dir: str, n_trials: int = 4, space: dic
     schema = ("loadprofile string, segment string, best_trial int, params string, cv_score double, test_n bigint, "
               "test_rmse double, test_mae double, test_mape double, test_r2 double")
     return spark.createDataFrame(rows, schema)
-
-
-# ---------------------------------------------------------------- Shapley attribution
-
-def shapley_values(rows: DataFrame, model: PipelineModel, cols: list[str], max_rows: int = 2000,
-                   n_perms: int = 16, seed: int = 42) -> DataFrame:
-    """Mean absolute Shapley value per feature, estimated by sampling feature orders.
-
-    Up to ``max_rows`` rows are drawn by a seeded hash and median-filled. For
-    each drawn row and each of ``n_perms`` orders, every time with another
-    drawn row as the background, features are switched from background to row
-    values one at a time; each feature's contribution is the change in
-    prediction at its switch, averaged over the orders. All coalitions are scored in one distributed ``transform``.
-    """
-    from pyspark.ml.functions import array_to_vector
-
-    gbt = model.stages[-1]
-    n = rows.count()
-    frac = min(1.0, 3.0 * max_rows / max(n, 1))
-    order = F.xxhash64(F.lit(seed), *[F.col(k) for k in SERIES_KEYS], F.col("datetime"))
-    drawn = rows.withColumn("_o", order).where((F.abs(F.col("_o")) % 1000003) < frac * 1000003)
-    drawn = drawn.withColumn("_rid", F.row_number().over(Window.orderBy("_o")) - 1).where(F.col("_rid") < max_rows)
-    meds = drawn.agg(*[F.percentile(c, 0.5).alias(c) for c in cols]).first().asDict()
-    filled = drawn.select("_rid", F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(meds[c] or 0.0)) for c in cols]).alias("x"))
-    filled = filled.checkpoint()
-    m = filled.count()
-    background = filled.select(F.col("_rid").alias("_bid"), F.col("x").alias("z"))
-    pairs = filled.withColumn("_perm", F.explode(F.sequence(F.lit(0), F.lit(n_perms - 1))))
-    pairs = pairs.withColumn("_bid", F.pmod(F.xxhash64(F.lit(seed), "_rid", "_perm"), F.lit(m))).join(background, "_bid")
-    k = len(cols)
-    idx = F.sequence(F.lit(0), F.lit(k - 1))
-    keyed = F.transform(idx, lambda i: F.struct(F.xxhash64(F.lit(seed), F.col("_rid"), F.col("_perm"), i).alias("h"), i.alias("f")))
-    ordered = F.transform(F.array_sort(keyed), lambda s: s["f"])
-    pairs = pairs.withColumn("_order", ordered)
-    ranks = F.transform(idx, lambda f: F.array_position(F.col("_order"), f) - 1)
-    pairs = pairs.withColumn("_rank", ranks).withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(k))))
-    vec = F.transform(idx, lambda f: F.when(F.col("_rank")[f] < F.col("_j"), F.col("x")[f]).otherwise(F.col("z")[f]))
-    coalitions = pairs.select("_rid", "_perm", "_j", "_order", array_to_vector(vec).alias("features"))
-    scored = gbt.transform(coalitions)
-    w = Window.partitionBy("_rid", "_perm").orderBy("_j")
-    deltas = scored.withColumn("_d", F.col("prediction") - F.lag("prediction").over(w)).where(F.col("_j") > 0)
-    deltas = deltas.withColumn("_f", F.col("_order")[F.col("_j") - 1])
-    per_row = deltas.groupBy("_rid", "_f").agg(F.avg("_d").alias("_phi"))
-    names = F.array(*[F.lit(c) for c in cols])
-    return per_row.groupBy("_f").agg(F.avg(F.abs("_phi")).alias("mean_abs_shap")).select(
-        F.element_at(names, F.col("_f") + 1).alias("feature"), "mean_abs_shap")

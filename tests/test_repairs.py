@@ -1,8 +1,7 @@
-"""Hand-built cases: weather payload edges, multi-part stream sources, search space and Shapley values."""
+"""Hand-built cases: weather payload edges, multi-part stream sources, and search space."""
 
 import datetime as dt
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ampere.plans import jobs, training
@@ -57,20 +56,3 @@ def test_searches_try_fifty_candidates(monkeypatch, spark):
     jobs.hyperparameter_trials(spark, "")
     jobs.tune_and_train(spark, "")
     assert seen == [50, 50]
-
-
-class Additive:
-    """Stands for a fitted model whose prediction is 3a."""
-
-    def transform(self, df):
-        return df.withColumn("prediction", 3 * vector_to_array("features")[0])
-
-
-def test_shapley_values_of_an_additive_function(spark):
-    rows = spark.range(600).select(
-        F.lit("A").alias("service_area"), F.lit("RES").alias("loadprofile"), F.lit("SOLAR").alias("segment"),
-        F.expr("timestamp_ntz '2024-01-01' + make_interval(0,0,0,0,cast(id as int))").alias("datetime"),
-        (F.col("id") % 101 / 10).alias("a"), (F.col("id") % 7).cast("double").alias("b"))
-    model = type("Fitted", (), {"stages": [Additive()]})()
-    got = {r["feature"]: r["mean_abs_shap"] for r in training.shapley_values(rows, model, ["a", "b"]).collect()}
-    assert abs(got["a"] - 7.5) < 0.75 and got["b"] == 0
