@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ampere import MEASURES, SERIES_KEYS, TARGET
 from ampere import FORECAST_KEYS, SET_KEYS
-from ampere.operators import (attribution, calendar, clean, drift, evaluate, features, history, point_in_time, quality, report,
+from ampere.operators import (attribution, audit, calendar, clean, drift, evaluate, features, history, point_in_time, quality, report,
                               sampling, selection, solar, weather)
 from ampere.plans import forecast, refresh, training
 from ampere.session import run_dir
@@ -254,6 +254,24 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_in_time.point_in_time_features(target_series(spark, data_dir), typed)
 
 
+def reading_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every value each reading has had, with the time in which it was the best known one, by trade date."""
+    target = run_dir(spark, "reading_history", out_dir)
+    found = audit.reading_history(meter.valid_rows(read_table(spark, data_dir, "meter_readings")))
+    found.write.mode("overwrite").partitionBy("tradedate").parquet(f"{target}/history")
+    return spark.read.schema(found.schema).parquet(f"{target}/history").select(*found.columns)
+
+
+def missing_finals(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Readings that the hourly series loses because their Final never came, to be requested again."""
+    return audit.missing_finals(meter.valid_rows(read_table(spark, data_dir, "meter_readings")), as_of)
+
+
+def coincident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's portfolio peak hour and every series' part in it, which decides who pays for capacity."""
+    return audit.coincident_peaks(target_series(spark, data_dir), read_table(spark, data_dir, "service_areas"))
+
+
 # ---------------------------------------------------------------- forecast evaluation
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
