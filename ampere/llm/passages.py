@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 from os.path import commonprefix
 
 import numpy as np
@@ -17,8 +18,7 @@ from ampere.llm.words import MIX, shingle_hashes, word_hashes, words_of
 SHINGLE = 5
 LENGTH = 16  # words of a paragraph
 REACH = 35  # one paragraph is picked from each run of so many starts
-BANDS, ROWS = 3, 3
-SIMILAR = 0.8
+TURN = 3  # words of the shortest repeat that lets a paragraph's shingles stand in another order
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -35,53 +35,37 @@ def picked(shingles: np.ndarray) -> np.ndarray:
     return np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def band_keys(sketches: pd.Series) -> pd.Series:
-    """MinHash bands of shingle sets.
-
-    At a Jaccard similarity of 11/13, the lowest above ``SIMILAR`` for twelve shingles, 3 bands of 3 rows
-    make 94 % of pairs meet.
-    """
-    data = np.frombuffer(b"".join(sketches), "<u4").reshape(len(sketches), -1).astype(np.uint64)
-    keys = np.zeros((len(data), BANDS), np.uint64)
-    for band in range(BANDS):
-        for row in range(ROWS):
-            salt = np.uint64((band * ROWS + row + 1) * 0x632BE59BD9B4E019 & (1 << 64) - 1)
-            mixed = (data ^ salt) * MIX
-            keys[:, band] = (keys[:, band] ^ (mixed ^ mixed >> np.uint64(32)).min(axis=1)) * MIX
-        keys[:, band] ^= np.uint64(band + 1)
-    return pd.Series([*keys.view(np.int64)], dtype=object)
-
-
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """All paragraphs: (key, id, start, node, runs, sketch).
 
     ``key`` stands for the id and the text, ``node`` is a hash of the paragraph's words, so equal
     paragraphs share it everywhere. ``runs`` has the hashes of all words but the last and of all but the
-    first, ``sketch`` the twelve shingle hashes if some are equal. Only the first of equal paragraphs in a
+    first, ``sketch`` the twelve shingle hashes if a run of ``TURN`` words is repeated in the paragraph. Only the first of equal paragraphs in a
     batch carries these two: a passage that a third of all documents share is compared once per batch.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches):
         for batch in batches:
-            at, starts, sketches = [], [], []
+            at, starts, sketches, turns = [], [], [], []
             for row, text in enumerate(batch["text"]):
-                shingles = shingle_hashes(word_hashes(words_of(text)), SHINGLE)
+                words = word_hashes(words_of(text))
+                shingles = shingle_hashes(words, SHINGLE)
                 found = picked(shingles)
                 if len(found):
                     at.append(np.full(len(found), row))
                     starts.append(found)
                     sketches.append((shingles[found[:, None] + np.arange(LENGTH - SHINGLE + 1)] >> np.uint64(32)).astype("<u4"))
+                    turns.append(shingle_hashes(words, TURN)[found[:, None] + np.arange(LENGTH - TURN + 1)])
             if not at:
                 continue
-            at, starts, sketches = map(np.concatenate, (at, starts, sketches))
+            at, starts, sketches, turns = map(np.concatenate, (at, starts, sketches, turns))
             nodes = shingle_hashes(sketches.astype(np.uint64).reshape(-1), sketches.shape[1])[:: sketches.shape[1]].view(np.int64)
             first, runs, data = np.unique(nodes, return_index=True)[1], np.full(len(at), None, object), np.full(len(at), None, object)
             own = sketches[first]
             ends = shingle_hashes(own.astype(np.uint64).reshape(-1), own.shape[1] - 1).view(np.int64)
             runs[first] = [*map(list, zip(ends[:: own.shape[1]].tolist(), ends[1 :: own.shape[1]].tolist()))]
-            again = (np.diff(np.sort(own, axis=1), axis=1) == 0).any(axis=1)
+            again = (np.diff(np.sort(turns[first], axis=1), axis=1) == 0).any(axis=1)
             data[first[again]] = [s.tobytes() for s in own[again]]
             yield pd.DataFrame({"key": batch["key"].to_numpy()[at], "id": batch["id"].array[at], "start": starts,
                                 "node": nodes, "runs": runs, "sketch": data})
@@ -91,40 +75,51 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         cut, f"key long, id {kind}, start int, node long, runs array<long>, sketch binary")
 
 
-@F.pandas_udf(T.BooleanType())
-def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Exact Jaccard similarity of two shingle sets of at least ``SIMILAR``."""
-    out = []
-    for x, y in zip(a, b):
-        left, right = ({d[k : k + 4] for k in range(0, len(d), 4)} for d in (x, y))
-        out.append(len(left & right) >= SIMILAR * len(left | right))
-    return pd.Series(out, dtype=bool)
-
-
 def run_links(nodes: DataFrame) -> DataFrame:
     """Links (node, low) that join all paragraphs which are equal but for a word at an end.
 
-    Two sets of twelve different shingles are similar if eleven are common, and these stand in a row: an inner
-    word is in more than one shingle. So all paragraphs with the same run are similar, and each is linked to the first.
+    Two sets of twelve different shingles are similar if eleven are common. These stand in a row, as an inner word is
+    in more than one shingle, unless words repeat; ``similar_links`` has those paragraphs. So all paragraphs with the
+    same run are similar, and each is linked to the first.
     """
     keyed = nodes.select("node", F.explode("runs").alias("run"))
     first = keyed.groupBy("run").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").drop("high")
     return keyed.join(first, "run").where("node > low").select("node", "low").distinct()
 
 
+def common_parts(frames):
+    """Every part of a paragraph's shingle set that a similar set can have in common with it: (node, part, size, extra).
+
+    ``part`` is a hash of the set without ``extra`` of its shingles, ``size`` the number left.
+    """
+    for frame in frames:
+        sets = np.sort(np.frombuffer(b"".join(frame["sketch"]), "<u4").reshape(len(frame), -1).astype(np.uint64), axis=1)
+        mixed = (sets + np.uint64(1)) * MIX
+        mixed = (mixed ^ mixed >> np.uint64(29)) * MIX
+        new = np.concatenate([np.ones((len(sets), 1), bool), sets[:, 1:] != sets[:, :-1]], axis=1)
+        whole, size, nodes = np.where(new, mixed, np.uint64(0)).sum(axis=1), new.sum(axis=1), frame["node"].to_numpy()
+        for extra in range(3):
+            for left_out in map(list, combinations(range(sets.shape[1]), extra)):
+                use = new[:, left_out].all(axis=1) & (size - extra >= 4 * extra)
+                part = whole[use] - mixed[use][:, left_out].sum(axis=1, dtype=np.uint64)
+                yield pd.DataFrame({"node": nodes[use], "part": part.view(np.int64), "size": size[use] - extra, "extra": extra})
+
+
 def similar_links(nodes: DataFrame) -> DataFrame:
-    """Links (node, low) between different paragraphs with repeated shingles that share a band and are similar.
+    """Links (node, low) that join all paragraphs with a Jaccard similarity of 0.8 or more between their shingle sets.
 
-    Every paragraph is verified against the first of its band, so the pairs grow with the number of
-    paragraphs and not with the square of a band's size.
+    Sets that have ``size`` shingles in common, and ``a`` and ``b`` more of their own, are similar if a + b is at most
+    size / 4. With twelve shingles at most, that leaves 0 + 0, 0 + 1, 1 + 1 and 0 + 2. So sets with the same part are
+    similar if each has at most one more (from 8 common ones on), or if one of them is the part itself. Each is linked
+    to the first such set: no similar pair is left out, and the links grow with the number of paragraphs.
     """
-    banded = nodes.select("node", F.explode(band_keys("sketch")).alias("band")).repartition("band")
-    first = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").drop("high")
-    pairs = stored(banded.join(first, "band").where("node > low").select("node", "low").distinct(), "passage_pairs")
-    wanted = pairs.select("node").union(pairs.select("low")).distinct()
-    sketches = stored(nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("sketch").alias("sketch")), "passage_sketches")
-    other = sketches.select(F.col("node").alias("low"), F.col("sketch").alias("other"))
-    return pairs.join(sketches, "node").join(other, "low").where(similar("sketch", "other")).select("node", "low")
+    parts = stored(nodes.dropDuplicates(["node"]).mapInPandas(common_parts, "node long, part long, size int, extra int"), "passage_parts")
+    near = (F.col("extra") == 0) | ((F.col("extra") == 1) & (F.col("size") >= 8))
+    first = parts.groupBy("part").agg(
+        F.min("node").alias("least"), F.max("node").alias("most"), F.min(F.when(near, F.col("node"))).alias("near"),
+        F.min(F.when(F.col("extra") == 0, F.col("node"))).alias("same")).where("least < most").drop("least", "most")
+    linked = parts.join(first, "part").select("node", F.when(near, F.col("near")).otherwise(F.col("same")).alias("low"))
+    return linked.where("node <> low").distinct()
 
 
 def words_beyond(docs: DataFrame, id_col: str, text_col: str, ends: DataFrame) -> DataFrame:

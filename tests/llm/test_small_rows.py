@@ -149,6 +149,27 @@ def test_paragraphs_that_differ_at_an_end_are_all_linked(spark):
     assert sorted((r["id"], r["kept_id"]) for r in found.collect()) == [(1_000 + k, k) for k in range(400)]
 
 
+def test_all_similar_paragraphs_of_repeating_words_are_linked(spark):
+    rng, texts = random.Random(5), []
+    for _ in range(60):
+        period = words(rng.random(), rng.randint(6, 13)).split()
+        for _ in range(6):  # made up: the same words going round, begun anywhere, some with one word changed
+            turn = rng.randrange(len(period))
+            text = ((period[turn:] + period[:turn]) * 3)[:16]
+            if rng.random() < 0.3:
+                text[rng.choice([0, 15])] = "changed"
+            texts.append(text)
+    sets = [{tuple(t[k : k + 5]) for k in range(12)} for t in texts]
+    rows = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = passages.paragraphs(rows, "doc_id", "text").checkpoint()
+    links = passages.run_links(found).union(passages.similar_links(found.where("sketch is not null").select("node", "sketch")))
+    node = {r["id"]: r["node"] for r in found.collect()}
+    root = {r["node"]: r["root"] for r in components(links, "node", "low").collect()}
+    place = [root.get(node[k], node[k]) for k in range(len(texts))]
+    similar = [(a, b) for a in range(len(texts)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert len(similar) > 300 and all(place[a] == place[b] for a, b in similar)
+
+
 def test_edited_benchmark_items_are_found(spark, docs, none):
     item = words(50, 40).split()
     edited = " ".join(w if k % 9 else "other" for k, w in enumerate(item))
