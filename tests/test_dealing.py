@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ampere.operators import clean
+from ampere.operators import clean, point_in_time
 from ampere.operators.dealing import by_series
 from ampere.sources import meter
 from tests.test_units import RAW_SCHEMA, raw_row
@@ -22,6 +22,13 @@ def test_tasks_of_the_hourly_series_grow_with_the_number_of_series(raw):
     assert hourly.rdd.getNumPartitions() == 20
 
 
+def test_tasks_of_known_ends_grow_with_the_number_of_series(raw):
+    typed = meter.valid_rows(raw)
+    readings = point_in_time.counting_days(typed)
+    days = typed.select("service_area", "loadprofile", "segment", F.col("tradedate").alias("t"))
+    assert point_in_time.known_ends(readings, days, typed).rdd.getNumPartitions() == 20
+
+
 def test_series_stay_whole(raw):
     typed = meter.valid_rows(raw)
     dealt = by_series(typed.union(typed), typed).withColumn("task", F.spark_partition_id())
