@@ -1,6 +1,8 @@
 """Tasks hold a few series or readings each, however small the tables are on disk. All readings are made up."""
 
 import datetime as dt
+import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from ampere.operators import clean, point_in_time
 from ampere.operators.dealing import by_series
 from ampere.sources import meter
+from ampere.streaming import upsert
 from tests.test_units import RAW_SCHEMA, raw_row
 
 
@@ -34,3 +37,14 @@ def test_series_stay_whole(raw):
     dealt = by_series(typed.union(typed), typed).withColumn("task", F.spark_partition_id())
     assert dealt.count() == 80
     assert dealt.groupBy("service_area").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
+
+
+def test_merged_readings_of_a_day_are_written_to_one_file(spark, raw):
+    table = tempfile.mkdtemp(prefix="run-table-", dir="/tmp")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with more readings than one task takes
+    try:
+        upsert.merge_batch(raw, 0, table)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(Path(table, "log").rglob("*.parquet"))) == 1
+    assert upsert.current_table(spark, table).count() == 40
