@@ -1,11 +1,13 @@
-"""Score texts with a bigram model held in a log-frequency Bloom filter."""
+"""Score texts with a bigram model held in a log-frequency Bloom filter that is spread over the cluster."""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,8 @@ from ampere.llm.words import MIX, word_hashes, words_of
 
 END = np.uint64(0x1D8AF066)  # the token after the last word
 BUCKET_CHARS = 16_000_000  # text per bucket of counted n-grams
-FILTER_BYTES = 24 << 20  # size bound of the broadcast filter
+PORTION_CHARS = 4_000_000  # text per portion, which asks for each of its n-grams once
 BITS_PER_ENTRY, PROBES = 12, 4
-COMMON_TOKENS = 400_000  # size bound of the broadcast table of the most frequent tokens
-BATCH_DOCS = 2_000
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -37,7 +37,8 @@ def levels(counts: np.ndarray) -> np.ndarray:
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+    """Buckets are ranges of hashes, so sorted hashes are sorted by bucket too."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
 def _bits(hashes: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
@@ -56,8 +57,8 @@ def build_part(hashes: np.ndarray, counts: np.ndarray, size_bytes: int) -> np.nd
     return np.packbits(bits)
 
 
-def look_up(parts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Estimated counts: the level is raised as long as the filter holds the next one."""
+def heights(parts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Levels of n-grams, 0 for unknown ones: the level is raised as long as the filter holds the next one."""
     buckets, width = parts.shape
     height = np.zeros(len(hashes), np.int64)
     alive = np.arange(len(hashes))
@@ -69,58 +70,86 @@ def look_up(parts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
             alive = alive[flat[base[alive] + (at >> 3)] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1]
         height[alive] = level
         level += 1
+    return height
+
+
+def estimates(height: np.ndarray) -> np.ndarray:
+    """The count that a level stands for."""
     return np.where(height > 0, 1.5 * 2.0 ** (height - 1), 0) - (height == 1) * 0.5
 
 
-def count_ngrams(rows: DataFrame, buckets: int) -> DataFrame:
-    """Counts of tokens (kind 1) and token pairs (kind 2): (kind, bucket, hashes, trained, seen).
+def look_up(parts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return estimates(heights(parts, hashes))
+
+
+def in_portions(rows: DataFrame) -> DataFrame:
+    """Rows (id, text, learn) gathered in portions of bounded text: (portion, ids, texts, learn), the last three as arrays."""
+
+    def gather(batches):
+        portion = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            place = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)) // PORTION_CHARS
+            cuts = [0, *(np.nonzero(np.diff(place))[0] + 1).tolist(), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:]):
+                if b > a:
+                    lists = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), column.slice(a, b - a)) for column in batch.columns]
+                    yield pa.record_batch([pa.array([portion], pa.int64()), *lists], ["portion", "ids", "texts", "learn"])
+                    portion += 1
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.select("id", "text", "learn").mapInArrow(
+        gather, f"portion long, ids array<{kind}>, texts array<string>, learn array<boolean>")
+
+
+def asked(texts: list) -> tuple[np.ndarray, list]:
+    """Tokens per text, and for tokens (kind 1) and token pairs (kind 2): the sorted different hashes and each place's index."""
+    texts = [tokens(t) for t in texts]
+    pairs = [pair_hashes(t) for t in texts]
+    return np.array([len(t) for t in texts]), [np.unique(np.concatenate(x), return_inverse=True) for x in (texts, pairs)]
+
+
+def count_ngrams(portions: DataFrame, buckets: int) -> DataFrame:
+    """What the model knows of the n-grams of each portion: (portion, kind, bucket, found, total, different).
 
-    ``rows`` has text and learn. Counts are packed as byte arrays, a few per bucket: first summed over
-    each batch of documents, then over each bucket. Pairs are counted over rows to learn from, and
-    only those seen at least twice are returned; tokens are counted over all rows as well.
+    Each portion sends its different n-grams, with their counts in the texts to learn from, to the buckets of their
+    hashes. There they are summed, and the answers go back in the order of the hashes: exact counts of tokens as
+    64-bit numbers, levels of pairs from the bucket's part of the filter as single bytes. All pairs are in the filter.
+    ``total`` and ``different`` have a bucket's learned n-grams in one of its rows and 0 in the others.
     """
 
-    def batches(frames):
-        for frame in frames:
-            for k in range(0, len(frame), BATCH_DOCS):
-                part = frame[k : k + BATCH_DOCS]
-                learn = part["learn"].to_numpy()
-                texts = [tokens(t) for t in part["text"]]
-                yield from summed(1, [np.concatenate(texts)], [np.repeat(learn, [len(t) for t in texts])])
-                pairs = [pair_hashes(t) for t, use in zip(texts, learn) if use]
-                if pairs:
-                    yield from summed(2, pairs, None)
-
-    def summed(kind, hashes, learn):
-        hashes = np.concatenate(hashes)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        first = np.nonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))[0]
-        seen = np.diff(np.append(first, len(hashes)))
-        trained = np.add.reduceat(learn[0][order].astype(np.int64), first) if learn else seen
-        hashes = hashes[first]
-        bucket = bucket_of(hashes, buckets)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        yield pd.DataFrame([
-            (kind, b, hashes[o].tobytes(), trained[o].astype("<u4").tobytes(), seen[o].astype("<u4").tobytes() if learn else b"")
-            for b, o in ((b, order[cuts[b] : cuts[b + 1]]) for b in range(buckets) if cuts[b + 1] > cuts[b])],
-            columns=["kind", "bucket", "hashes", "trained", "seen"])
-
-    def total(group: pd.DataFrame) -> pd.DataFrame:
-        kind = group["kind"].iloc[0]
-        hashes, at = np.unique(np.frombuffer(b"".join(group["hashes"]), "<u8"), return_inverse=True)
-        trained = np.bincount(at, np.frombuffer(b"".join(group["trained"]), "<u4"), len(hashes)).astype(np.int64)
+    def ask(batches):
+        for batch in batches:
+            for portion, texts, learn in zip(*(batch.column(c) for c in ("portion", "texts", "learn"))):
+                sizes, kinds = asked(texts.as_py())
+                use = np.repeat(np.array(learn.as_py(), float), sizes)
+                for kind, (hashes, at) in enumerate(kinds, 1):
+                    trained = np.bincount(at, use, len(hashes)).astype("<u4")
+                    cuts = np.searchsorted(bucket_of(hashes, buckets), np.arange(buckets + 1)).tolist()
+                    rows = [(portion.as_py(), kind, b, hashes[i:j].tobytes(), trained[i:j].tobytes())
+                            for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds_of)],
+                                          ["portion", "kind", "bucket", "hashes", "trained"])
+
+    def answer(group: pa.Table) -> pa.Table:
+        kind = group["kind"][0].as_py()
+        asking = [np.frombuffer(h, "<u8") for h in group["hashes"].to_pylist()]
+        hashes, at = np.unique(np.concatenate(asking), return_inverse=True)
+        trained = np.bincount(at, np.frombuffer(b"".join(group["trained"].to_pylist()), "<u4"), len(hashes)).astype("<i8")
+        learned, found = trained > 0, trained
         if kind == 2:
-            keep = trained > 1
-            hashes, trained, seen = hashes[keep], trained[keep], b""
-        else:
-            seen = np.bincount(at, np.frombuffer(b"".join(group["seen"]), "<u4"), len(hashes)).astype("<i8").tobytes()
-        return pd.DataFrame([(kind, group["bucket"].iloc[0], hashes.tobytes(), trained.astype("<i8").tobytes(), seen)],
-                            columns=["kind", "bucket", "hashes", "trained", "seen"])
+            size = int(levels(trained[learned]).sum()) * BITS_PER_ENTRY // 8
+            found = heights(build_part(hashes[learned], trained[learned], max(64, size))[None, :], hashes).astype("i1")
+        ends = np.cumsum([len(h) for h in asking]).tolist()
+        first = np.arange(len(asking)) == 0
+        return pa.table({
+            "portion": group["portion"], "kind": group["kind"], "bucket": group["bucket"],
+            "found": pa.array([found[at[i:j]].tobytes() for i, j in zip([0, *ends], ends)], pa.binary()),
+            "total": first * int(trained.sum()), "different": first * int(learned.sum())})
 
-    schema = "kind int, bucket int, hashes binary, trained binary, seen binary"
-    return rows.select("learn", "text").mapInPandas(batches, schema).groupBy("kind", "bucket").applyInPandas(total, schema)
+    kinds_of = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+    sent = portions.mapInArrow(ask, "portion long, kind int, bucket int, hashes binary, trained binary")
+    return sent.groupBy("kind", "bucket").applyInArrow(
+        answer, "portion long, kind int, bucket int, found binary, total long, different long")
 
 
 def score_documents(docs: DataFrame, id_col: str, text_col: str, learn) -> DataFrame:
@@ -130,103 +159,39 @@ def score_documents(docs: DataFrame, id_col: str, text_col: str, learn) -> DataF
     base_score (add-one unigram log10 probability with exact counts) and score (the bigram model's log10
     probability). Null and empty texts consist of the end alone.
 
-    Counts of all n-grams are gathered in hash buckets, so a frequent one is summed before the shuffle.
-    Two things are broadcast, both of bounded size: the most frequent tokens with their exact counts (at
-    most ``COMMON_TOKENS``) and the filter (at most ``FILTER_BYTES``). Pairs seen once are left to the
-    smoothing; if the others outgrow the filter, the least frequent ones follow. Exact counts of all
-    rarer tokens are joined.
+    The model is spread over hash buckets and never gathered: texts ask for their n-grams in portions, and each
+    bucket answers from exact token counts and its own part of the filter. So neither rare tokens nor
+    rare pairs are left out, however large the corpus is.
 
     A pair's relative frequency is mixed with the unigram probability; its weight is the share of training
     tokens whose pair had been seen before.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(8, math.ceil(chars / BUCKET_CHARS))
-    counted = stored(count_ngrams(rows, buckets), "ngram_counts")
-
-    def unpacked(frames):
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                yield pd.DataFrame({"token": np.frombuffer(row.hashes, "<i8"), "trained": np.frombuffer(row.trained, "<i8"),
-                                    "seen": np.frombuffer(row.seen, "<i8")})
-
-    known = counted.where("kind = 1").select("hashes", "trained", "seen").mapInPandas(unpacked, "token long, trained long, seen long")
-    by_count = known.groupBy("seen").agg(F.count("*").alias("n"), F.sum("trained").alias("total"), F.sum(F.expr("int(trained > 0)")).alias("distinct")).collect()
-    total, distinct = (sum(r[k] for r in by_count) for k in ("total", "distinct"))
-    least, room = 1 << 62, COMMON_TOKENS
-    for r in sorted(by_count, key=lambda r: -r["seen"]):
-        room -= r["n"]
-        if room < 0:
-            break
-        least = r["seen"]
-    common = known.where(F.col("seen") >= least).select("token", "trained").toPandas()
-    common_ids = common["token"].to_numpy().view(np.uint64)
-    order = np.argsort(common_ids)
-
-    def heights(frames):
-        for frame in frames:
-            for data in frame["trained"]:
-                counts = np.frombuffer(data, "<i8")
-                n, again = np.bincount(levels(counts)), np.bincount(levels(counts), counts - 1)
-                yield pd.DataFrame({"level": np.arange(len(n)), "n": n, "again": again.astype(np.int64)})
-
-    pairs = counted.where("kind = 2")
-    stats = pairs.select("trained").mapInPandas(heights, "level int, n long, again long").groupBy("level").agg(
-        F.sum("n").alias("n"), F.sum("again").alias("again")).collect()
-    by_level = {r["level"]: r["n"] for r in stats}
-    lowest, entries = max(by_level, default=1) + 1, 0
-    while lowest > 1 and entries + by_level.get(lowest - 1, 0) * (lowest - 1) <= FILTER_BYTES * 8 // BITS_PER_ENTRY:
-        lowest -= 1
-        entries += by_level.get(lowest, 0) * lowest
-    width = max(64, entries * BITS_PER_ENTRY // 8 // buckets)
-    trust = min(0.99, sum(r["again"] for r in stats if r["level"] >= lowest) / max(total, 1))
-
-    def filters(frames):
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                hashes, n = np.frombuffer(row.hashes, "<u8"), np.frombuffer(row.trained, "<i8")
-                keep = levels(n) >= lowest
-                yield pd.DataFrame({"bucket": [row.bucket], "bits": [build_part(hashes[keep], n[keep], width).tobytes()]})
-
-    bits = np.zeros((buckets, width), np.uint8)
-    for bucket, data in pairs.select("bucket", "hashes", "trained").mapInPandas(filters, "bucket int, bits binary").collect():
-        bits[bucket] = np.frombuffer(data, np.uint8)
-    shared = spark.sparkContext.broadcast((bits, common_ids[order], common["trained"].to_numpy()[order]))
-    del bits, common, common_ids
-
-    def score(frames):
-        bits, ids, counts = shared.value
-        for frame in frames:
-            for k in range(0, len(frame), BATCH_DOCS):
-                part = frame[k : k + BATCH_DOCS]
-                texts = [tokens(t) for t in part["text"]]
-                sizes = np.array([len(t) for t in texts])
-                starts = np.cumsum(sizes) - sizes
-                flat = np.concatenate(texts)
-                at = np.minimum(np.searchsorted(ids, flat), max(len(ids) - 1, 0))
-                found = ids[at] == flat if len(ids) else np.zeros(len(flat), bool)
-                n = np.where(found, counts[at] if len(ids) else 0, 0)
-                both = look_up(bits, np.concatenate([pair_hashes(t) for t in texts]))
-                before = np.concatenate([[0], n[:-1]])
-                before[starts] = counts[np.searchsorted(ids, END)] if END in ids else 0
-                single = (n + 1) / (total + distinct + 1)
-                chance = trust * np.minimum(both, before) / np.maximum(before, 1) + (1 - trust) * single
-                yield pd.DataFrame({
-                    "id": part["id"], "n_tokens": sizes, "n_known": np.add.reduceat((n > 0).astype(np.int64), starts),
-                    "base": np.add.reduceat(np.where(found, np.log10(n + 1.0), 0), starts),
-                    "score": np.add.reduceat(np.log10(chance), starts),
-                    "rare": [t[~f].view(np.int64) for t, f in zip(texts, np.split(found, starts[1:]))]})
+    portions = stored(in_portions(rows), "ngram_portions")
+    answers = stored(count_ngrams(portions, max(8, math.ceil(chars / BUCKET_CHARS))), "ngram_answers")
+    sums = {r["kind"]: r for r in answers.groupBy("kind").agg(F.sum("total").alias("total"), F.sum("different").alias("different")).collect()}
+    total, distinct = (sums[1]["total"], sums[1]["different"]) if sums else (0, 0)
+    trust = min(0.99, (total - sums[2]["different"]) / max(total, 1)) if sums else 0.0
+
+    def score(portion: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by([("kind", "ascending"), ("bucket", "ascending")])
+        counts, known = (np.frombuffer(b"".join(answers.filter(pc.field("kind") == kind)["found"].to_pylist()), form)
+                         for kind, form in ((1, "<i8"), (2, "i1")))
+        sizes, ((_, at), (_, pair_at)) = asked(portion["texts"][0].as_py())
+        starts = np.cumsum(sizes) - sizes
+        n, both = counts[at], estimates(known.astype(np.int64))[pair_at]
+        before = np.concatenate([[0], n[:-1]])
+        before[starts] = n[-1]  # every text ends with the token that stands before the first ones
+        single = (n + 1) / (total + distinct + 1)
+        chance = trust * np.minimum(both, before) / np.maximum(before, 1) + (1 - trust) * single
+        return pa.table({
+            "id": portion["ids"].combine_chunks().flatten(), "n_tokens": sizes, "n_known": np.add.reduceat((n > 0).astype(np.int64), starts),
+            "train_tokens": np.full(len(sizes), total), "base_score": np.add.reduceat(np.log10(single), starts),
+            "score": np.add.reduceat(np.log10(chance), starts)})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = rows.select("id", "text").mapInPandas(
-        score, f"id {kind}, n_tokens long, n_known long, base double, score double, rare array<long>")
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "ngram_scores")
-    rest = known.where((F.col("seen") < least) & (F.col("trained") > 0))
-    added = (scored.select("row", F.explode("rare").alias("token")).join(rest, "token")
-             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("trained") + 1)).alias("logs")))
-    per_token = math.log10(total + distinct + 1)
-    return scored.drop("rare").join(added, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * per_token).alias("base_score"), "score")
+    scored = portions.select("portion", "ids", "texts").groupBy("portion").cogroup(
+        answers.select("portion", "kind", "bucket", "found").groupBy("portion")).applyInArrow(
+        score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumnRenamed("id", id_col)

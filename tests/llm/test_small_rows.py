@@ -224,6 +224,23 @@ def test_base_scores_equal_exact_counts(docs, none):
     assert ngram_filter.score_documents(none, "doc_id", "text", learn).count() == 0
 
 
+def test_pairs_seen_once_and_rare_tokens_count_in_the_score(spark):
+    rng, common = random.Random(3), words(90, 40).split()
+    texts = [" ".join(rng.choice(common) if rng.random() < 0.5 else f"rare{rng.randrange(400)}" for _ in range(60)) for _ in range(80)]
+    big = 2**60 + 1  # ids that a 64-bit float can't tell apart
+    rows = spark.createDataFrame([(big + k, t) for k, t in enumerate(texts)] + [(None, "a")], "doc_id long, text string")
+    learned = [[None, *t.split(), None] for t in texts]
+    single, pairs = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in zip(t, t[1:]))
+    total, level = sum(single.values()), {n: max(1, 1.5 * 2 ** (n.bit_length() - 1)) if n > 1 else n for n in range(999)}
+    trust = min(0.99, (total - len(pairs)) / total)
+    found = {r["doc_id"]: r["score"] for r in ngram_filter.score_documents(rows, "doc_id", "text", F.col("doc_id").isNotNull()).collect()}
+    assert len(found) == 81 and None in found
+    for k, t in enumerate(learned):
+        want = sum(math.log10(trust * min(level[pairs[a, b]], single[a]) / single[a] + (1 - trust) * (single[b] + 1) / (total + len(single) + 1))
+                   for a, b in zip(t, t[1:]))
+        assert abs(found[big + k] - want) < 1  # the filter may take a pair for a more frequent one now and then
+
+
 def test_filter_returns_quantised_counts():
     hashes = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
     counts = np.arange(5000) % 40 + 1
