@@ -15,6 +15,7 @@ from ampere.llm.worker_memory import held
 LONGEST_PIECE = 6
 LONGEST_WORD = 32  # a longer run of letters is scored in parts of this length
 CACHE_WORDS = 100_000  # words whose scores a Python worker remembers
+SCORED_WORDS = 2_000  # words scored at once, so that a worker needs little memory beside the cache
 SAMPLE_DOCS = 300  # expected number of training documents per language
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -73,11 +74,12 @@ def forward(lattice, probs: np.ndarray) -> list[np.ndarray]:
     return sums
 
 
-def by_length(words) -> list[list[str]]:
+def by_length(words, most: int = 20_000) -> list[list[str]]:
+    """Groups of equally long words, at most ``most`` in each: the memory of a lattice grows with its words."""
     groups: dict[int, list[str]] = {}
     for w in words:
         groups.setdefault(len(w), []).append(w)
-    return [g[k : k + 20_000] for g in groups.values() for k in range(0, len(g), 20_000)]
+    return [g[k : k + most] for g in groups.values() for k in range(0, len(g), most)]
 
 
 def fit(counts: pd.DataFrame, languages: list[str], pieces: list[str], rounds: int = 4) -> np.ndarray:
@@ -151,7 +153,7 @@ def predict(model: dict, text_col):
                      if t and languages else [] for t in texts.iloc[k : k + 500]]
             if len(state["rows"]) > CACHE_WORDS:
                 state["rows"], state["logs"] = {}, state["logs"][:0]
-            groups = by_length(set().union(*words) - state["rows"].keys())
+            groups = by_length(set().union(*words) - state["rows"].keys(), SCORED_WORDS)
             logs = [state["logs"]]
             for g in groups:
                 state["rows"].update(zip(g, range(len(state["rows"]), len(state["rows"]) + len(g))))
