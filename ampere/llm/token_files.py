@@ -35,7 +35,7 @@ def pack_ids(ids: np.ndarray) -> bytes:
     large = padded >= ESCAPE
     grid[:, :BLOCK] = np.where(large, ESCAPE, padded)
     flat = grid.reshape(-1)
-    width = np.frexp(flat.astype(np.float32))[1].astype(np.uint8)  # bits of each id
+    width = (np.maximum(flat.astype(np.float32).view(np.uint32) >> 23, 126) - 126).astype(np.uint8)  # bits of each id, from its exponent
     widest, size = {1: width}, 1  # most bits among so many ids from each place on
     while 2 * size <= min(PACKS[0][0], len(flat)):
         widest[2 * size] = np.maximum(widest[size][:-size], widest[size][size:])
@@ -61,8 +61,10 @@ def pack_ids(ids: np.ndarray) -> bytes:
     words = chosen.astype(np.uint64) << np.uint64(60)
     for k, (n, bits) in enumerate(PACKS):
         rows = np.nonzero(chosen == k)[0]
+        at, packed = starts[rows], words[rows]
         for j in range(n if len(rows) else 0):
-            words[rows] |= flat[np.minimum(starts[rows] + j, len(flat) - 1)] << np.uint64(j * bits)
+            packed |= flat[at + j] << np.uint64(j * bits)
+        words[rows] = packed
     escapes = np.concatenate([[0], np.cumsum(large.sum(axis=1))])
     head = np.array([MAGIC, len(ids), blocks, len(words), escapes[-1], *first, *escapes[:-1]], "<u4")
     return head.tobytes() + words.astype("<u8").tobytes() + padded[large].astype("<u4").tobytes()
@@ -88,8 +90,9 @@ def unpack_ids(data: bytes, first_block: int = 0, last_block: int | None = None)
     grid = np.zeros((last - first_block) * (BLOCK + PACKS[0][0]), np.uint32)
     for k, (n, bits) in enumerate(PACKS):
         rows = np.nonzero(chosen == k)[0]
+        at, packed = starts[rows], words[rows]
         for j in range(n if len(rows) else 0):
-            grid[starts[rows] + j] = words[rows] >> np.uint64(j * bits) & np.uint64((1 << bits) - 1)
+            grid[at + j] = packed >> np.uint64(j * bits) & np.uint64((1 << bits) - 1)
     ids = grid.reshape(-1, BLOCK + PACKS[0][0])[:, :BLOCK].reshape(-1)[: total - first_block * BLOCK]
     ids[ids == ESCAPE] = escapes
     return ids

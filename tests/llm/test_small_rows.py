@@ -54,6 +54,13 @@ def test_piecewise_ids_equal_those_of_whole_texts():
     assert one.encode(mixed) == [one._ids(t or "").tobytes() for t in mixed]
 
 
+def test_ids_around_line_ends_and_punctuation_equal_those_of_whole_texts():
+    rng, one = random.Random(5), encoder(tokenizer_file())
+    parts = ["a", "The", " ", " ", "\n", "\n", "\n\n", "\t", "\r\n", ".", "***", "'s", "'", "é", "日本", "12", "_", "\x1c", "\u00a0"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5_000)]
+    assert one.encode(texts) == [one._ids(t).tobytes() for t in texts]
+
+
 def test_packing_keeps_every_token_without_gaps(docs, none):
     pieces = packing.cut_documents(docs, "doc_id", "text", tokenizer_file(), 100)
     rows = packing.pack(pieces, capacity=100).toPandas().sort_values(["id", "piece"])
