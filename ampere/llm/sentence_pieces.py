@@ -17,14 +17,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampere.llm.worker_memory import held
+from ampere.llm.worker_memory import Remembered, held
 
 SPACE = "▁"  # stands for a space inside the vocabulary
 CACHE_BYTES = 64 << 20  # most memory that remembered words, and remembered pairs, may take in a Python worker
 ENTRY_BYTES = 300  # of a dictionary entry with its short key and value
 BATCH_DOCS = 128  # documents handed back at once
 NEVER = float("-inf")  # score of two neighbours that don't form a piece
-LONGEST_KEPT = 48  # characters; longer words seldom come back
+
+
+def parts_apart(pieces) -> re.Pattern:
+    """Finds the parts of a text that can be encoded one by one, as no piece reaches from one into the next.
+
+    They are words with the spaces before them, with letters apart from other characters. Letters that share a piece with
+    others count as such. If that is not enough, whole words are tried, then the text as a whole.
+    """
+    def apart(others=""):
+        return re.compile(f"{SPACE}*[^\\W\\d_{others}]+|{SPACE}*(?:[^{SPACE}\\w]|[\\d_{others}])+|{SPACE}+")
+
+    others = {c for p in pieces if not apart().fullmatch(p) for c in p if c.isalnum()}
+    choices = [apart("".join(sorted(others))), re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")]
+    return next((c for c in choices if all(map(c.fullmatch, pieces))), re.compile(".+", re.DOTALL))
 
 
 class PieceEncoder:
@@ -48,11 +61,9 @@ class PieceEncoder:
         self.automaton.make_automaton()
         # Length of the next shorter piece that a piece begins with; 0 if there is none.
         self.shorter = {p: next((n for n in range(len(p) - 1, 0, -1) if p[:n] in ids), 0) for p in ids}
-        # If no piece goes on after a word with a space, words can be encoded one by one.
-        inside = any(SPACE in p.lstrip(SPACE) for p in ids)
-        self.words = re.compile(".+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
-        self.known: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.words = parts_apart(ids)
+        self.known = Remembered(self._ids, CACHE_BYTES // ENTRY_BYTES)
+        self.pairs = Remembered(self._fit, CACHE_BYTES // ENTRY_BYTES)
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging: the best score first, the leftmost among equals."""
@@ -68,12 +79,9 @@ class PieceEncoder:
                 scores[k] = score(parts[k] + parts[k + 1], NEVER)
         return parts
 
-    def _fit(self, left: str, right: str) -> bool:
-        """Whether two pieces stay as they are when merged side by side; ``left`` may be empty."""
-        if len(self.pairs) * ENTRY_BYTES > CACHE_BYTES:
-            self.pairs.clear()
-        fit = self.pairs[left, right] = self.merged(left + right) == ([left, right] if left else [right])
-        return fit
+    def _fit(self, pair: tuple[str, str]) -> bool:
+        """Whether two pieces stay as they are when merged side by side; the left one may be empty."""
+        return self.merged("".join(pair)) == [p for p in pair if p]
 
     def pieces(self, text: str) -> list[str]:
         """Pieces of a text in which spaces are already written as the vocabulary writes them."""
@@ -81,11 +89,11 @@ class PieceEncoder:
         longest = [1] * length
         for end, size in self.automaton.iter(text):  # ends ascend, so the longest piece of a place comes last
             longest[end - size + 1] = size
-        dead, fits, shorter = bytearray(length + 1), self.pairs.get, self.shorter.get
+        dead, fits, shorter = bytearray(length + 1), self.pairs, self.shorter.get
         found, left, at, size = [], "", 0, longest[0] if text else 0
         while at < length:
             piece = text[at : at + size]
-            while size and (dead[at + size] or not (self._fit(left, piece) if (ok := fits((left, piece))) is None else ok)):
+            while size and (dead[at + size] or not fits[left, piece]):
                 size = shorter(piece, 0)
                 piece = piece[:size]
             if size:
@@ -102,7 +110,7 @@ class PieceEncoder:
     def _ids(self, word: str) -> bytes:
         """Ids of a word, four bytes each."""
         codes = self.codes
-        if word in codes and self._fit("", word):
+        if word in codes and self.pairs["", word]:
             return codes[word]
         return b"".join([codes[p] if p in codes else self._unknown(p) for p in self.pieces(word)])
 
@@ -112,17 +120,7 @@ class PieceEncoder:
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; a null text has none."""
         words = self.words.findall(self.model.normalize(text)) if text else []
-        out = []
-        for word in words:
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self._ids(word)
-                if len(word) <= LONGEST_KEPT:
-                    if len(self.known) * ENTRY_BYTES > CACHE_BYTES:
-                        self.known.clear()
-                    self.known[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return self.model.decode(ids.tolist())

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from ampere.llm.queries import language_vocabulary
-from ampere.llm.sentence_pieces import SPACE, PieceEncoder, encoded_documents
+from ampere.llm.sentence_pieces import SPACE, PieceEncoder, encoded_documents, parts_apart
+from ampere.llm.worker_memory import Remembered
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,19 @@ def test_documents_with_odd_rows(spark):
     assert found[3] == (None, [], "") and found[0] == (2**60 + 1, [], "")
     assert found[1] == found[2] and found[1][2] == "Hi  there"
     assert encoded_documents(rows.where("id2 < 0"), "id2", "text", language_vocabulary()).count() == 0
+
+
+def test_texts_are_cut_where_no_piece_reaches_across():
+    text = "▁one.▁two²,3"
+    assert parts_apart(["▁one", "t", "."]).findall(text) == ["▁one", ".", "▁two²", ",3"]
+    assert parts_apart(["▁one", "².", "."]).findall(text) == ["▁one", ".", "▁two", "²,3"]
+    assert parts_apart(["▁one", "one▁two"]).findall(text) == [text]
+
+
+def test_frequent_keys_stay_remembered():
+    found = []
+    known = Remembered(lambda key: found.append(key) or key.upper(), 100)
+    for k in range(1_000):
+        assert known[f"rare {k}"] == f"RARE {k}" and known["often"] == "OFTEN"
+        assert len(known) + len(known.older) <= 100
+    assert found.count("often") == 1
