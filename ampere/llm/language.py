@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,14 +144,14 @@ def predict(model: dict, text_col):
     """
     languages = model["languages"]
 
-    @F.pandas_udf("lang_pred string, score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(texts: pa.Array) -> pa.Array:
         state = held(("language", model["name"]), lambda: {
             "finder": Pieces(model["pieces"]), "rows": {}, "logs": np.empty((0, len(languages)))})
         out = []
         for k in range(0, len(texts), 500):
             words = [[w[a : a + LONGEST_WORD] for w in letter_words(t) for a in range(0, len(w), LONGEST_WORD)]
-                     if t and languages else [] for t in texts.iloc[k : k + 500]]
+                     if t and languages else [] for t in texts[k : k + 500].to_pylist()]
             if len(state["rows"]) > CACHE_WORDS:
                 state["rows"], state["logs"] = {}, state["logs"][:0]
             groups = by_length(set().union(*words) - state["rows"].keys(), SCORED_WORDS)
@@ -167,6 +168,7 @@ def predict(model: dict, text_col):
                 best = int(total.argmax())
                 even = np.exp((total - total[best]) / sum(map(len, ws)))
                 out.append((languages[best], float(1 / even.sum())))
-        return pd.DataFrame(out, columns=["lang_pred", "score"])
+        found, scores = zip(*out) if out else ((), ())
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return identify(text_col)

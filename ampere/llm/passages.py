@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ampere.llm.tables import components, stored
+from ampere.llm.worker_memory import release
 from ampere.llm.words import MIX, shingle_hashes, word_hashes, words_of
 
 SHINGLE = 5
@@ -46,6 +47,7 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches):
+        release()
         for batch in batches:
             at, starts, sketches, turns = [], [], [], []
             for row, text in enumerate(batch["text"]):
