@@ -30,6 +30,22 @@ def test_areas_of_a_group_share_fold_boundaries(spark):
         assert (checked - trained).days >= 7
 
 
+def test_features_are_computed_once_for_all_folds(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        seen.add(1)
+        return float(day)
+
+    days = spark.sql("select explode(sequence(timestamp_ntz'2024-01-01', timestamp_ntz'2025-06-01', interval 1 day)) datetime")
+    table = days.select(
+        F.lit("A").alias("service_area"), F.lit("RES").alias("loadprofile"), F.lit("SOLAR").alias("segment"), "datetime",
+        F.udf(counted, "double").asNondeterministic()(F.dayofmonth("datetime")).alias("day"), (F.dayofmonth("datetime") * 2.0).alias(TARGET))
+    scores = training.cross_validate(table, {"maxIter": 2, "maxDepth": 3, "stepSize": 0.9}).collect()
+    assert len(scores) == 3 and all(r["r2"] > 0.8 for r in scores)
+    assert seen.value <= 3 * days.count()  # to choose the features, to count complete rows and to store them
+
+
 def test_search_scores_every_trial_and_refits_the_best(spark, tmp_path):
     days = spark.sql("select explode(sequence(timestamp_ntz'2024-01-01', timestamp_ntz'2025-06-01', interval 1 day)) datetime")
     table = days.select(
